@@ -40,7 +40,7 @@ def open_rows(history: DataFrame) -> DataFrame:
 
 def _changed(spec: ScdSpec, run_ts: Column) -> Column:
     if spec.effective_time:
-        return F.col("_effective").isNotNull() & (F.col("_effective") > F.col("o_valid_from"))
+        return F.col("n__effective").isNotNull() & (F.col("n__effective") > F.col("o_valid_from"))
     if spec.compare == "values":
         same = F.lit(True)
         for c in spec.tracked:

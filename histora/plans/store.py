@@ -147,6 +147,9 @@ class HistoryStore:
     def applied(self) -> list:
         return [r for r in self.log() if r["status"] in (APPLIED, SEEDED)]
 
+    def applied_runs(self) -> list[dt.datetime]:
+        return [r["run_ts"] for r in self.log() if r["status"] == APPLIED]
+
     def last_applied(self) -> dt.datetime | None:
         runs = [r["run_ts"] for r in self.applied() if r["status"] == APPLIED]
         return max(runs) if runs else None
@@ -172,16 +175,25 @@ class HistoryStore:
         paths = [applied[-1]["open_path"]] if applied and applied[-1]["open_path"] else []
         return self._read(paths, self.schema())
 
-    def history(self) -> DataFrame:
-        """Every version: committed closed parts plus the latest open part."""
+    def history(self, upto: dt.datetime | None = None) -> DataFrame:
+        """Every version: committed closed parts plus the latest open part.
+
+        With ``upto``, the history as it stood right after that run.
+        """
         applied = self.applied()
+        if upto is not None:
+            applied = [r for r in applied if r["status"] == SEEDED or r["run_ts"] <= upto]
         paths = [r["closed_path"] for r in applied if r["closed_path"]]
         if applied and applied[-1]["open_path"]:
             paths.append(applied[-1]["open_path"])
         return self._read(paths, self.schema()).select(*self.spec.history_columns())
 
-    def change_sets(self) -> DataFrame:
-        paths = [r["changes_path"] for r in self.applied() if r["changes_path"]]
+    def change_sets(self, upto: dt.datetime | None = None) -> DataFrame:
+        paths = [
+            r["changes_path"]
+            for r in self.applied()
+            if r["changes_path"] and (upto is None or r["run_ts"] <= upto)
+        ]
         return self._read(paths, change_schema(self.spec, self.types))
 
     # ------------------------------------------------------------ seeding
