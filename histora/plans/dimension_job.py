@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 
 from histora.operators import dimension as dim_ops
 from histora.operators.checks import check_primary_key
+from histora.functions.timestamps import ts_lit
 from histora.plans.store import HistoryStore, RunResult, stamp
 from histora.spec import ScdSpec
 
@@ -65,20 +66,34 @@ class DimensionStore:
             raise LookupError(f"no dimension version at or before {run_ts}")
         return self.spark.read.parquet(rows[-1]["path"])
 
-    def _write(self, run_ts, df: DataFrame, mode: str, mark, delta_rows: int) -> None:
+    def _write(self, run_ts, df: DataFrame, mode: str, mark, delta_rows: int, checked: DataFrame | None = None) -> None:
+        """Write a dimension version, check its key, then commit it.
+
+        ``checked`` is the part whose keys need checking: the whole dimension
+        after a full build; only the delta after an upsert, since the upsert
+        keeps every other key as it was (unique and not NULL).
+        """
         path = f"{self.path}/dim/run={stamp(run_ts)}"
         df.write.mode("overwrite").parquet(path)
-        written = self.spark.read.parquet(path)
-        bad = check_primary_key(written, self.spec.surrogate_key).limit(1).collect()
+        target = self.spark.read.parquet(path) if checked is None else checked
+        bad = check_primary_key(target, self.spec.surrogate_key).limit(1).collect()
         if bad:
             raise KeyViolation(f"dimension key {bad[0][0]} is NULL or repeated")
-        self.spark.createDataFrame([(run_ts, mode, mark, int(delta_rows), path)], DIM_LOG).coalesce(
-            1
+        values = (run_ts, mode, mark, int(delta_rows), path)
+        self.spark.range(1).select(
+            *[
+                (ts_lit(v) if isinstance(v, dt.datetime) else F.lit(v)).cast(f.dataType).alias(f.name)
+                for v, f in zip(values, DIM_LOG.fields)
+            ]
         ).write.mode("overwrite").parquet(f"{self.path}/dim_log/run={stamp(run_ts)}")
         self._log = None
 
-    def refresh(self, history: DataFrame, run_ts: dt.datetime) -> None:
-        """Full build the first time, incremental upsert afterwards."""
+    def refresh(self, history: DataFrame, run_ts: dt.datetime, changed_rows: int | None = None) -> None:
+        """Full build the first time, incremental upsert afterwards.
+
+        ``changed_rows`` (versions opened plus closed by the run, known from its
+        counts) bounds the delta; without it the delta is counted.
+        """
         if any(r["run_ts"] == run_ts for r in self.log()):
             return
         if not self.log():
@@ -93,13 +108,13 @@ class DimensionStore:
         if mark is None:
             # An empty dimension (only the unknown member) calls for a full build.
             delta = dim_ops.dimension_rows(history, self.spec)
-        delta = delta.checkpoint(eager=True)
-        n = delta.count()
+        n = delta.count() if changed_rows is None or mark is None else changed_rows
         limit = BROADCAST_DELTA_KEYS if n <= BROADCAST_DELTA_KEYS else None
         refreshed = dim_ops.upsert(current, delta, self.spec, broadcast_limit=limit)
-        self._write(run_ts, refreshed, "incremental", mark, n)
+        self._write(run_ts, refreshed, "incremental", mark, n, checked=delta)
 
     def after_run(self, store: HistoryStore, result: RunResult) -> None:
         """Hook for ``run_snapshot``: refresh after every accepted run."""
         if result.status == "applied":
-            self.refresh(store.history(), result.run_ts)
+            changed = result.inserts + result.updates + result.deletes
+            self.refresh(store.history(), result.run_ts, changed_rows=changed)

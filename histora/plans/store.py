@@ -134,14 +134,15 @@ class HistoryStore:
         seq = (log[-1]["seq"] + 1) if log else 0
         if max_key is None:
             max_key = self.max_key()
-        row = (seq, run_ts, status, reason, int(max_key), *[int(c) for c in counts], *paths)
+        values = (seq, run_ts, status, reason, int(max_key), *[int(c) for c in counts], *paths)
         label = "seed" if status == SEEDED else stamp(run_ts)
-        (
-            self.spark.createDataFrame([row], LOG_SCHEMA)
-            .coalesce(1)
-            .write.mode("overwrite")
-            .parquet(f"{self.path}/log/run={label}")
+        row = self.spark.range(1).select(
+            *[
+                (ts_lit(v) if isinstance(v, dt.datetime) else F.lit(v)).cast(f.dataType).alias(f.name)
+                for v, f in zip(values, LOG_SCHEMA.fields)
+            ]
         )
+        row.write.mode("overwrite").parquet(f"{self.path}/log/run={label}")
         self._log_cache = None
 
     def applied(self) -> list:
@@ -271,17 +272,30 @@ class HistoryStore:
         label = stamp(run_ts)
         changes_path = closed_path = None
         open_path = self.applied()[-1]["open_path"] if self.applied() else None
-        if n_ins or n_upd or n_del:
-            changes_path = f"{self.path}/changes/run={label}"
-            change_rows(numbered, spec, run_ts, self.types).write.mode("overwrite").parquet(changes_path)
+        if n_ins or n_upd or n_del or open_path is None:
+            # One write for the run: change set, closed versions and open
+            # versions share a schema and land in part=<name> sub-folders.
+            run_path = f"{self.path}/runs/run={label}"
+            cs_schema = change_schema(spec, self.types)
+            parts = change_rows(numbered, spec, run_ts, self.types).withColumn("part", F.lit("changes"))
+            for name, df in (
+                ("closed", closed_versions(numbered, spec)),
+                ("open", open_versions_after(numbered, spec)),
+            ):
+                parts = parts.unionByName(
+                    df.select(
+                        ts_lit(run_ts).alias("run_ts"),
+                        F.lit(None).cast("string").alias("change_type"),
+                        *df.columns,
+                        F.lit(name).alias("part"),
+                    )
+                )
+            parts.select(*cs_schema.fieldNames(), "part").write.mode("overwrite").partitionBy("part").parquet(run_path)
+            if n_ins or n_upd or n_del:
+                changes_path = f"{run_path}/part=changes"
             if n_upd or n_del:
-                closed_path = f"{self.path}/closed/run={label}"
-                closed_versions(numbered, spec).write.mode("overwrite").parquet(closed_path)
-            open_path = f"{self.path}/open/run={label}"
-            open_versions_after(numbered, spec).write.mode("overwrite").parquet(open_path)
-        elif open_path is None:
-            open_path = f"{self.path}/open/run={label}"
-            open_versions_after(numbered, spec).write.mode("overwrite").parquet(open_path)
+                closed_path = f"{run_path}/part=closed"
+            open_path = f"{run_path}/part=open" if n_open else None
         self._commit(
             run_ts,
             APPLIED,

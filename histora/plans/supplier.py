@@ -209,12 +209,13 @@ def check_not_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------- reference SQL
-# The supplier history derived in one pass (DuckDB dialect, views named after
-# the source tables): accepted runs are numbered, a version starts where a key
-# appears after an absence or its fingerprint differs from the previous run,
-# and ends at the run after its last run. Independent of the run-by-run merge.
-SUPPLIER_HISTORY_SQL = """
-WITH runs AS (
+# Reference SQL (DuckDB dialect, views named after the source tables). The
+# supplier history is derived in one pass, independently of the run-by-run
+# merge: accepted runs are numbered, a version starts where a key appears after
+# an absence or its fingerprint differs from the previous run, and ends at the
+# run after its last run. DuckDB's upper() keeps 'ß', so it is replaced first.
+_SUPPLIER_HISTORY_CTE = """
+runs AS (
   SELECT run_ts, count(*) - count(supplier_id) AS null_keys,
          count(supplier_id) - count(DISTINCT supplier_id) AS repeats
   FROM supplier_extract GROUP BY run_ts
@@ -237,13 +238,141 @@ WITH runs AS (
   SELECT supplier_id, min(r) AS r0, max(r) AS r1,
          arg_min(supplier_name, r) AS supplier_name, arg_min(row_hash, r) AS row_hash
   FROM grouped GROUP BY supplier_id, g
+), history AS (
+  SELECT row_number() OVER (ORDER BY a0.run_ts, v.supplier_id) AS supplier_key,
+         v.supplier_id,
+         upper(replace(v.supplier_name, 'ß', 'SS')) AS supplier_name,
+         v.row_hash,
+         md5(CAST(v.supplier_id AS VARCHAR) || '|' || strftime(a0.run_ts, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id,
+         a0.run_ts AS updated_at, a0.run_ts AS valid_from, a1.run_ts AS valid_to,
+         CASE WHEN a1.run_ts IS NULL THEN 'Y' ELSE 'N' END AS current_flag
+  FROM versions v JOIN acc a0 ON a0.r = v.r0 LEFT JOIN acc a1 ON a1.r = v.r1 + 1
+)"""
+
+SUPPLIER_HISTORY_SQL = "WITH" + _SUPPLIER_HISTORY_CTE + "\nSELECT * FROM history"
+
+SUPPLIER_INITIAL_LOAD_SQL = "WITH" + _SUPPLIER_HISTORY_CTE + """
+SELECT row_number() OVER (ORDER BY supplier_id) AS supplier_key, supplier_id, supplier_name, row_hash,
+       scd_id, updated_at, valid_from, NULL::TIMESTAMP AS valid_to, 'Y' AS current_flag
+FROM history WHERE valid_from = (SELECT run_ts FROM acc WHERE r = 1)"""
+
+# Change sets follow from the history: versions starting at T are inserts;
+# versions ending at T are updates when the key starts a new version at T,
+# deletes otherwise.
+_SUPPLIER_CHANGES_CTE = _SUPPLIER_HISTORY_CTE + """, changes AS (
+  SELECT valid_from AS run_ts, 'insert' AS change_type, supplier_key, supplier_id, supplier_name, row_hash,
+         scd_id, updated_at, valid_from, NULL::TIMESTAMP AS valid_to, 'Y' AS current_flag
+  FROM history
+  UNION ALL
+  SELECT o.valid_to, CASE WHEN n.supplier_id IS NULL THEN 'delete' ELSE 'update' END, o.supplier_key,
+         o.supplier_id, n.supplier_name, n.row_hash, o.scd_id, o.valid_to, o.valid_from, o.valid_to, 'N'
+  FROM history o LEFT JOIN history n ON n.supplier_id = o.supplier_id AND n.valid_from = o.valid_to
+  WHERE o.valid_to IS NOT NULL
+)"""
+
+SUPPLIER_CHANGE_SET_SQL = "WITH" + _SUPPLIER_CHANGES_CTE + "\nSELECT * FROM changes"
+SUPPLIER_DETECT_INSERTS_SQL = "WITH" + _SUPPLIER_CHANGES_CTE + """
+SELECT run_ts, supplier_id, supplier_name, row_hash FROM changes WHERE change_type = 'insert'"""
+SUPPLIER_DETECT_UPDATES_SQL = "WITH" + _SUPPLIER_CHANGES_CTE + """
+SELECT run_ts, supplier_key, supplier_id, supplier_name, row_hash, scd_id, valid_from, valid_to
+FROM changes WHERE change_type = 'update'"""
+SUPPLIER_DETECT_DELETES_SQL = "WITH" + _SUPPLIER_CHANGES_CTE + """
+SELECT run_ts, supplier_key, supplier_id, scd_id, valid_from, valid_to FROM changes WHERE change_type = 'delete'"""
+
+# Partial extracts: absences are ignored, so a version starts where the
+# fingerprint differs from the key's previous appearance.
+SUPPLIER_CHANGE_SET_NO_DELETES_SQL = """
+WITH runs AS (
+  SELECT run_ts, count(*) - count(supplier_id) AS null_keys,
+         count(supplier_id) - count(DISTINCT supplier_id) AS repeats
+  FROM supplier_extract GROUP BY run_ts
+), acc AS (
+  SELECT run_ts FROM runs WHERE null_keys = 0 AND repeats = 0
+), staged AS (
+  SELECT e.supplier_id, e.supplier_name, e.run_ts,
+         md5(length(CAST(e.supplier_id AS VARCHAR)) || ':' || CAST(e.supplier_id AS VARCHAR) || '|' ||
+             CASE WHEN e.supplier_name IS NULL THEN '~'
+                  ELSE length(e.supplier_name) || ':' || e.supplier_name END) AS row_hash
+  FROM supplier_extract e JOIN acc USING (run_ts)
+), starts AS (
+  SELECT * FROM (
+    SELECT *, lag(row_hash) OVER (PARTITION BY supplier_id ORDER BY run_ts) AS prev_hash FROM staged
+  ) WHERE prev_hash IS NULL OR prev_hash <> row_hash
+), history AS (
+  SELECT row_number() OVER (ORDER BY run_ts, supplier_id) AS supplier_key, supplier_id,
+         upper(replace(supplier_name, 'ß', 'SS')) AS supplier_name, row_hash,
+         md5(CAST(supplier_id AS VARCHAR) || '|' || strftime(run_ts, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id,
+         run_ts AS valid_from, lead(run_ts) OVER (PARTITION BY supplier_id ORDER BY run_ts) AS valid_to
+  FROM starts
 )
-SELECT row_number() OVER (ORDER BY a0.run_ts, v.supplier_id) AS supplier_key,
-       v.supplier_id,
-       upper(replace(v.supplier_name, 'ß', 'SS')) AS supplier_name,
-       v.row_hash,
-       md5(CAST(v.supplier_id AS VARCHAR) || '|' || strftime(a0.run_ts, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id,
-       a0.run_ts AS updated_at, a0.run_ts AS valid_from, a1.run_ts AS valid_to,
-       CASE WHEN a1.run_ts IS NULL THEN 'Y' ELSE 'N' END AS current_flag
-FROM versions v JOIN acc a0 ON a0.r = v.r0 LEFT JOIN acc a1 ON a1.r = v.r1 + 1
-"""
+SELECT valid_from AS run_ts, 'insert' AS change_type, supplier_key, supplier_id, supplier_name, row_hash, scd_id,
+       valid_from AS updated_at, valid_from, NULL::TIMESTAMP AS valid_to, 'Y' AS current_flag
+FROM history
+UNION ALL
+SELECT o.valid_to, 'update', o.supplier_key, o.supplier_id, n.supplier_name, n.row_hash, o.scd_id, o.valid_to,
+       o.valid_from, o.valid_to, 'N'
+FROM history o JOIN history n ON n.supplier_id = o.supplier_id AND n.valid_from = o.valid_to"""
+
+SUPPLIER_AS_OF_SQL = "WITH" + _SUPPLIER_HISTORY_CTE + """
+SELECT supplier_id, supplier_key, supplier_name FROM history
+WHERE valid_from <= TIMESTAMP '2024-02-01 00:00:00'
+  AND (valid_to IS NULL OR TIMESTAMP '2024-02-01 00:00:00' < valid_to)"""
+
+SUPPLIER_ENDED_KEYS_SQL = "WITH" + _SUPPLIER_HISTORY_CTE + """
+SELECT supplier_id, arg_max(supplier_key, valid_from) AS last_key, arg_max(valid_to, valid_from) AS closed_at
+FROM history GROUP BY supplier_id HAVING count(*) = count(valid_to)"""
+
+SUPPLIER_GAPS_SQL = "WITH" + _SUPPLIER_HISTORY_CTE + """
+SELECT supplier_id, gap_start, valid_from AS gap_end FROM (
+  SELECT supplier_id, valid_from, lag(valid_to) OVER (PARTITION BY supplier_id ORDER BY valid_from) AS gap_start
+  FROM history) WHERE gap_start < valid_from"""
+
+SUPPLIER_VERSION_COUNTS_SQL = "WITH" + _SUPPLIER_HISTORY_CTE + """
+SELECT versions, count(*) AS suppliers FROM (
+  SELECT supplier_id, count(*) AS versions FROM history GROUP BY supplier_id) GROUP BY versions"""
+
+_SUPPLIER_DIM_CTE = _SUPPLIER_HISTORY_CTE + """, dim_rows AS (
+  SELECT supplier_key, supplier_id, supplier_name, updated_at, valid_from,
+         coalesce(valid_to - INTERVAL 1 MILLISECOND, TIMESTAMP '9999-12-31 23:59:59.999') AS valid_to, current_flag
+  FROM history
+), base_history AS (
+  SELECT supplier_key, supplier_id, supplier_name, updated_at, valid_from,
+         CASE WHEN valid_to <= TIMESTAMP '2024-01-22 00:00:00' THEN valid_to END AS valid_to
+  FROM history WHERE valid_from <= TIMESTAMP '2024-01-22 00:00:00'
+), base_dim AS (
+  SELECT supplier_key, supplier_id, supplier_name, updated_at, valid_from,
+         coalesce(valid_to - INTERVAL 1 MILLISECOND, TIMESTAMP '9999-12-31 23:59:59.999') AS valid_to,
+         CASE WHEN valid_to IS NULL THEN 'Y' ELSE 'N' END AS current_flag
+  FROM base_history
+  UNION ALL
+  SELECT 0, 0, 'N/A', TIMESTAMP '2024-01-01 00:00:00', TIMESTAMP '2024-01-01 00:00:00',
+         TIMESTAMP '9999-12-31 23:59:59.999', 'Y'
+), mark AS (
+  SELECT max(coalesce(nullif(valid_to, TIMESTAMP '9999-12-31 23:59:59.999'), valid_from)) AS m
+  FROM base_dim WHERE supplier_key <> 0
+), delta AS (
+  SELECT d.* FROM dim_rows d JOIN history h USING (supplier_key), mark
+  WHERE coalesce(h.valid_to, h.valid_from) > mark.m
+)"""
+
+SUPPLIER_DIMENSION_SQL = "WITH" + _SUPPLIER_DIM_CTE + """
+SELECT * FROM dim_rows
+UNION ALL
+SELECT 0, 0, 'N/A', TIMESTAMP '2024-01-01 00:00:00', TIMESTAMP '2024-01-01 00:00:00',
+       TIMESTAMP '9999-12-31 23:59:59.999', 'Y'"""
+SUPPLIER_HIGH_WATER_MARK_SQL = "WITH" + _SUPPLIER_DIM_CTE + "\nSELECT m AS high_water_mark FROM mark"
+SUPPLIER_DIMENSION_DELTA_SQL = "WITH" + _SUPPLIER_DIM_CTE + "\nSELECT * FROM delta"
+SUPPLIER_DIMENSION_UPSERT_SQL = "WITH" + _SUPPLIER_DIM_CTE + """
+SELECT * FROM base_dim WHERE supplier_key NOT IN (SELECT supplier_key FROM delta)
+UNION ALL SELECT * FROM delta"""
+SUPPLIER_CURRENT_ROWS_SQL = "WITH" + _SUPPLIER_DIM_CTE + """
+SELECT supplier_key, supplier_id, supplier_name, valid_from FROM dim_rows WHERE current_flag = 'Y'"""
+
+SUPPLIER_SOURCE_SCAN_SQL = """
+SELECT supplier_id, supplier_name, run_ts FROM supplier_extract
+WHERE run_ts = (SELECT max(run_ts) FROM supplier_extract)"""
+SUPPLIER_CHECK_UNIQUE_SQL = """
+SELECT run_ts, supplier_id, count(*) AS row_count FROM supplier_extract
+WHERE supplier_id IS NOT NULL GROUP BY run_ts, supplier_id HAVING count(*) > 1"""
+SUPPLIER_CHECK_NOT_NULL_SQL = """
+SELECT supplier_id, supplier_name, run_ts FROM supplier_extract WHERE supplier_id IS NULL"""
