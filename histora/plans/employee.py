@@ -364,3 +364,254 @@ def surrogate_key_continue(spark: SparkSession, source_dir: str) -> DataFrame:
 def employee_dimension_from_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employee dimension over the continued imported history."""
     return build_migration(spark, source_dir).dims.version().select(*DIM_COLUMNS)
+
+
+# ------------------------------------------------------- reference SQL
+# Reference SQL (DuckDB dialect, views named after the source tables),
+# derived in one pass and independent of the run-by-run merge. DuckDB's
+# upper() keeps 'ß', so it is replaced first.
+def _enc(col: str) -> str:
+    return f"CASE WHEN {col} IS NULL THEN '~' ELSE length({col}) || ':' || {col} END"
+
+
+def _up(col: str) -> str:
+    return f"upper(replace({col}, 'ß', 'SS'))"
+
+
+_EMP_HASH = (
+    "md5(length(CAST(e.employee_id AS VARCHAR)) || ':' || CAST(e.employee_id AS VARCHAR) || '|' || "
+    + _enc("e.employee_first_name") + " || '|' || " + _enc("e.employee_last_name") + ")"
+)
+_EMP_HASH4 = _EMP_HASH[:-1] + " || '|' || " + _enc("e.department") + ")"
+_SCD_ID = "md5(CAST({id} AS VARCHAR) || '|' || strftime({ts}, '%Y-%m-%d %H:%M:%S.%f'))"
+
+_EMP_ACC_CTE = """
+e_runs AS (
+  SELECT run_ts, count(*) - count(employee_id) AS null_keys,
+         count(employee_id) - count(DISTINCT employee_id) AS repeats
+  FROM employee_extract GROUP BY run_ts
+), e_acc AS (
+  SELECT run_ts, row_number() OVER (ORDER BY run_ts) AS r
+  FROM e_runs WHERE null_keys = 0 AND repeats = 0
+)"""
+
+_EMP_HISTORY_CTE = _EMP_ACC_CTE + """, e_staged AS (
+  SELECT e.employee_id, e.employee_first_name, e.employee_last_name, a.r, """ + _EMP_HASH + """ AS row_hash
+  FROM employee_extract e JOIN e_acc a USING (run_ts)
+), e_marked AS (
+  SELECT *, CASE WHEN lag(r) OVER w = r - 1 AND lag(row_hash) OVER w = row_hash THEN 0 ELSE 1 END AS is_start
+  FROM e_staged WINDOW w AS (PARTITION BY employee_id ORDER BY r)
+), e_grouped AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY employee_id ORDER BY r) AS g FROM e_marked
+), e_versions AS (
+  SELECT employee_id, min(r) AS r0, max(r) AS r1, arg_min(employee_first_name, r) AS f,
+         arg_min(employee_last_name, r) AS l, arg_min(row_hash, r) AS row_hash
+  FROM e_grouped GROUP BY employee_id, g
+), e_history AS (
+  SELECT row_number() OVER (ORDER BY a0.run_ts, v.employee_id) AS employee_key, v.employee_id,
+         """ + _up("v.f") + """ AS employee_first_name, """ + _up("v.l") + """ AS employee_last_name,
+         v.row_hash, """ + _SCD_ID.format(id="v.employee_id", ts="a0.run_ts") + """ AS scd_id,
+         a0.run_ts AS updated_at, a0.run_ts AS valid_from, a1.run_ts AS valid_to,
+         CASE WHEN a1.run_ts IS NULL THEN 'Y' ELSE 'N' END AS current_flag
+  FROM e_versions v JOIN e_acc a0 ON a0.r = v.r0 LEFT JOIN e_acc a1 ON a1.r = v.r1 + 1
+)"""
+
+_UNKNOWN_EMPLOYEE = """
+SELECT 0, 0, 'N/A', 'N/A', TIMESTAMP '2024-01-01 00:00:00', TIMESTAMP '2024-01-01 00:00:00',
+       TIMESTAMP '9999-12-31 23:59:59.999', 'Y'"""
+_INCLUSIVE_END = "coalesce(valid_to - INTERVAL 1 MILLISECOND, TIMESTAMP '9999-12-31 23:59:59.999')"
+
+EMPLOYEE_HISTORY_SQL = "WITH" + _EMP_HISTORY_CTE + "\nSELECT * FROM e_history"
+EMPLOYEE_DIMENSION_SQL = "WITH" + _EMP_HISTORY_CTE + """
+SELECT employee_key, employee_id, employee_first_name, employee_last_name, updated_at, valid_from,
+       """ + _INCLUSIVE_END + """ AS valid_to, current_flag FROM e_history
+UNION ALL""" + _UNKNOWN_EMPLOYEE
+
+_LATEST_RUN = "(SELECT * FROM employee_extract WHERE run_ts = (SELECT max(run_ts) FROM employee_extract)) e"
+EMPLOYEE_STAGE_NORMALIZE_SQL = (
+    "SELECT employee_id, " + _up("employee_first_name") + " AS employee_first_name, "
+    + _up("employee_last_name") + " AS employee_last_name FROM " + _LATEST_RUN
+)
+EMPLOYEE_STAGE_ROW_HASH_SQL = "SELECT employee_id, " + _EMP_HASH + " AS row_hash FROM " + _LATEST_RUN
+EMPLOYEE_VERSION_STAMP_SQL = "WITH" + _EMP_ACC_CTE + """
+SELECT e.employee_id, """ + _up("e.employee_first_name") + """ AS employee_first_name,
+       """ + _up("e.employee_last_name") + """ AS employee_last_name, """ + _EMP_HASH + """ AS row_hash,
+       """ + _SCD_ID.format(id="e.employee_id", ts="e.run_ts") + """ AS scd_id, e.run_ts AS updated_at,
+       e.run_ts AS valid_from, NULL::TIMESTAMP AS valid_to, 'Y' AS current_flag
+FROM employee_extract e JOIN e_acc a USING (run_ts) WHERE a.r = 1"""
+EMPLOYEE_SURROGATE_KEY_INITIAL_SQL = "WITH" + _EMP_ACC_CTE + """
+SELECT employee_id, row_number() OVER (ORDER BY employee_id) AS employee_key
+FROM employee_extract e JOIN e_acc a USING (run_ts) WHERE a.r = 1"""
+
+_EMP_PAIRS = "WITH" + _EMP_ACC_CTE + """, pairs AS (
+  SELECT n.run_ts, n.employee_id,
+         n.employee_first_name AS nf, o.employee_first_name AS of_, n.employee_last_name AS nl,
+         o.employee_last_name AS ol, n.department AS nd, o.department AS od, n.updated_at AS nu, o.updated_at AS ou
+  FROM employee_extract n JOIN e_acc an ON an.run_ts = n.run_ts
+  JOIN e_acc ao ON ao.r = an.r - 1
+  JOIN employee_extract o ON o.run_ts = ao.run_ts AND o.employee_id = n.employee_id
+)"""
+EMPLOYEE_CHANGED_LISTED_SQL = _EMP_PAIRS + """
+SELECT run_ts, employee_id FROM pairs WHERE nf IS DISTINCT FROM of_ OR nl IS DISTINCT FROM ol"""
+EMPLOYEE_CHANGED_ALL_SQL = _EMP_PAIRS + """
+SELECT run_ts, employee_id FROM pairs
+WHERE nf IS DISTINCT FROM of_ OR nl IS DISTINCT FROM ol OR nd IS DISTINCT FROM od OR nu IS DISTINCT FROM ou"""
+
+# Timestamp mode: within a streak of consecutive accepted runs, a version starts
+# at the streak's first row (at updated_at, else the run time) and wherever
+# updated_at passes the running maximum of the streak's earlier starts.
+_EMP_BY_TIME_CTE = _EMP_ACC_CTE + """, t_staged AS (
+  SELECT e.employee_id, e.employee_first_name, e.employee_last_name, e.updated_at AS eff, a.r, a.run_ts,
+         """ + _EMP_HASH + """ AS row_hash, a.r - row_number() OVER (PARTITION BY e.employee_id ORDER BY a.r) AS streak
+  FROM employee_extract e JOIN e_acc a USING (run_ts)
+), t_numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY employee_id, streak ORDER BY r) AS k,
+         max(r) OVER (PARTITION BY employee_id, streak) AS last_r FROM t_staged
+), t_valued AS (
+  SELECT *, CASE WHEN k = 1 THEN coalesce(eff, run_ts) ELSE eff END AS v FROM t_numbered
+), t_marked AS (
+  SELECT *, max(v) OVER (PARTITION BY employee_id, streak ORDER BY r
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max FROM t_valued
+), t_starts AS (
+  SELECT * FROM t_marked WHERE k = 1 OR eff > prev_max
+), t_history AS (
+  SELECT row_number() OVER (ORDER BY s.run_ts, s.employee_id) AS employee_key, s.employee_id,
+         """ + _up("s.employee_first_name") + """ AS employee_first_name,
+         """ + _up("s.employee_last_name") + """ AS employee_last_name, s.row_hash,
+         """ + _SCD_ID.format(id="s.employee_id", ts="s.v") + """ AS scd_id, s.v AS updated_at, s.v AS valid_from,
+         coalesce(lead(s.v) OVER (PARTITION BY s.employee_id, s.streak ORDER BY s.r), a1.run_ts) AS valid_to,
+         s.run_ts, s.k
+  FROM t_starts s LEFT JOIN e_acc a1 ON a1.r = s.last_r + 1
+)"""
+EMPLOYEE_BY_TIMESTAMP_SQL = "WITH" + _EMP_BY_TIME_CTE + """
+SELECT employee_key, employee_id, employee_first_name, employee_last_name, row_hash, scd_id, updated_at,
+       valid_from, valid_to, CASE WHEN valid_to IS NULL THEN 'Y' ELSE 'N' END AS current_flag FROM t_history"""
+EMPLOYEE_CHANGED_BY_TIMESTAMP_SQL = "WITH" + _EMP_BY_TIME_CTE + """
+SELECT run_ts, employee_id, lag(valid_from) OVER (PARTITION BY employee_id ORDER BY employee_key) AS old_valid_from,
+       valid_from AS new_valid_from
+FROM t_history QUALIFY k > 1"""
+
+# Tracked department: department is NULL before the run it becomes tracked,
+# so comparing the raw (first, last, department) triple equals comparing
+# fingerprints across the two generations.
+EMPLOYEE_ADD_TRACKED_COLUMN_SQL = "WITH" + _EMP_ACC_CTE + """, d_from AS (
+  SELECT min(run_ts) AS t FROM employee_extract WHERE department IS NOT NULL
+), d_staged AS (
+  SELECT e.employee_id, e.employee_first_name AS f, e.employee_last_name AS l, e.department AS d, a.r,
+         CASE WHEN e.run_ts >= (SELECT t FROM d_from) THEN """ + _EMP_HASH4 + """ ELSE """ + _EMP_HASH + """ END AS row_hash
+  FROM employee_extract e JOIN e_acc a USING (run_ts)
+), d_marked AS (
+  SELECT *, CASE WHEN lag(r) OVER w = r - 1 AND lag(f) OVER w IS NOT DISTINCT FROM f
+                      AND lag(l) OVER w IS NOT DISTINCT FROM l AND lag(d) OVER w IS NOT DISTINCT FROM d
+                 THEN 0 ELSE 1 END AS is_start
+  FROM d_staged WINDOW w AS (PARTITION BY employee_id ORDER BY r)
+), d_grouped AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY employee_id ORDER BY r) AS g FROM d_marked
+), d_versions AS (
+  SELECT employee_id, min(r) AS r0, max(r) AS r1, arg_min(f, r) AS f, arg_min(l, r) AS l, arg_min(d, r) AS d,
+         arg_min(row_hash, r) AS row_hash
+  FROM d_grouped GROUP BY employee_id, g
+)
+SELECT row_number() OVER (ORDER BY a0.run_ts, v.employee_id) AS employee_key, v.employee_id,
+       """ + _up("v.f") + """ AS employee_first_name, """ + _up("v.l") + """ AS employee_last_name, v.row_hash,
+       """ + _SCD_ID.format(id="v.employee_id", ts="a0.run_ts") + """ AS scd_id, a0.run_ts AS updated_at,
+       a0.run_ts AS valid_from, a1.run_ts AS valid_to, CASE WHEN a1.run_ts IS NULL THEN 'Y' ELSE 'N' END AS current_flag,
+       v.d AS department
+FROM d_versions v JOIN e_acc a0 ON a0.r = v.r0 LEFT JOIN e_acc a1 ON a1.r = v.r1 + 1"""
+
+# Imported history.
+EMPLOYEE_SURROGATE_KEY_MAX_SQL = "SELECT coalesce(max(employee_key), 0) AS max_key FROM employee_history"
+EMPLOYEE_CHECK_PRIMARY_KEY_SQL = """
+SELECT employee_key, count(*) AS row_count FROM employee_history GROUP BY employee_key
+HAVING employee_key IS NULL OR count(*) > 1"""
+EMPLOYEE_INTEGRITY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM employee_history),
+w AS (
+  SELECT *, count(*) FILTER (WHERE valid_to IS NULL) OVER (PARTITION BY employee_id) AS n_open,
+         lead(valid_from) OVER (PARTITION BY employee_id ORDER BY valid_from, employee_key) AS next_from
+  FROM d
+)
+SELECT DISTINCT employee_key, employee_id, violation FROM (
+  SELECT employee_key, min(employee_id) AS employee_id, 'repeated_row' AS violation
+  FROM employee_history GROUP BY employee_key HAVING count(*) > 1
+  UNION ALL SELECT employee_key, employee_id, 'several_open' FROM w WHERE valid_to IS NULL AND n_open > 1
+  UNION ALL SELECT employee_key, employee_id, 'overlap' FROM w WHERE valid_to > next_from
+  UNION ALL SELECT employee_key, employee_id, 'inverted' FROM w WHERE valid_to < valid_from
+  UNION ALL SELECT employee_key, employee_id, 'flag_mismatch' FROM w
+    WHERE NOT coalesce(CASE WHEN valid_to IS NULL THEN current_flag = 'Y' ELSE current_flag = 'N' END, false)
+)"""
+EMPLOYEE_OPEN_ROWS_SQL = "SELECT DISTINCT * FROM employee_history WHERE valid_to IS NULL"
+EMPLOYEE_CURRENT_FLAG_SQL = """
+SELECT DISTINCT employee_key, employee_id, valid_from, valid_to,
+       CASE WHEN valid_to IS NULL THEN 'Y' ELSE 'N' END AS current_flag FROM employee_history"""
+EMPLOYEE_DIMENSION_COLUMNS_SQL = """
+SELECT employee_key, employee_id, employee_first_name, employee_last_name
+FROM (SELECT DISTINCT * FROM employee_history)"""
+EMPLOYEE_DIMENSION_VALIDITY_SQL = """
+SELECT employee_key, updated_at, valid_from, """ + _INCLUSIVE_END + """ AS valid_to, current_flag
+FROM (SELECT DISTINCT * FROM employee_history)"""
+EMPLOYEE_DIMENSION_FULL_BUILD_SQL = """
+SELECT employee_key, employee_id, employee_first_name, employee_last_name, updated_at, valid_from,
+       """ + _INCLUSIVE_END + """ AS valid_to, current_flag
+FROM (SELECT DISTINCT * FROM employee_history)
+UNION ALL""" + _UNKNOWN_EMPLOYEE
+EMPLOYEE_UNKNOWN_MEMBER_SQL = _UNKNOWN_EMPLOYEE.strip().replace(
+    "SELECT 0, 0, 'N/A', 'N/A',",
+    "SELECT 0::BIGINT AS employee_key, 0::BIGINT AS employee_id, 'N/A' AS employee_first_name,"
+    " 'N/A' AS employee_last_name,",
+)
+EMPLOYEE_UNKNOWN_MEMBER_OVERRIDES_SQL = EMPLOYEE_UNKNOWN_MEMBER_SQL.replace(
+    "'N/A' AS employee_first_name, 'N/A' AS employee_last_name",
+    "'UNKNOWN' AS employee_first_name, 'NOT KNOWN' AS employee_last_name",
+)
+
+
+def _migration_cte(last_run: int | None = None) -> str:
+    """Imported history continued with accepted runs 1..last_run (all when None)."""
+    upto = "" if last_run is None else f" WHERE r <= {int(last_run)}"
+    return _EMP_ACC_CTE + """, m_acc AS (SELECT * FROM e_acc""" + upto + """
+), m_legacy AS (SELECT DISTINCT * FROM employee_history
+), m_max AS (SELECT coalesce(max(employee_key), 0) AS m FROM employee_history
+), m_state AS (
+  SELECT employee_id, """ + _up("employee_first_name") + """ AS f, """ + _up("employee_last_name") + """ AS l, 0 AS r
+  FROM m_legacy WHERE valid_to IS NULL
+  UNION ALL
+  SELECT e.employee_id, """ + _up("e.employee_first_name") + """, """ + _up("e.employee_last_name") + """, a.r
+  FROM employee_extract e JOIN m_acc a USING (run_ts)
+), m_marked AS (
+  SELECT *, CASE WHEN lag(r) OVER w = r - 1 AND lag(f) OVER w IS NOT DISTINCT FROM f
+                      AND lag(l) OVER w IS NOT DISTINCT FROM l THEN 0 ELSE 1 END AS is_start
+  FROM m_state WINDOW w AS (PARTITION BY employee_id ORDER BY r)
+), m_grouped AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY employee_id ORDER BY r) AS g FROM m_marked
+), m_versions AS (
+  SELECT employee_id, min(r) AS r0, max(r) AS r1, arg_min(f, r) AS f, arg_min(l, r) AS l
+  FROM m_grouped GROUP BY employee_id, g
+), m_new AS (
+  SELECT (SELECT m FROM m_max) + row_number() OVER (ORDER BY a0.run_ts, v.employee_id) AS employee_key,
+         v.employee_id, v.f AS employee_first_name, v.l AS employee_last_name, a0.run_ts AS updated_at,
+         a0.run_ts AS valid_from, a1.run_ts AS valid_to, v.r0
+  FROM m_versions v JOIN m_acc a0 ON a0.r = v.r0 LEFT JOIN m_acc a1 ON a1.r = v.r1 + 1 WHERE v.r0 > 0
+), m_ends AS (
+  SELECT v.employee_id, a1.run_ts AS end_ts FROM m_versions v LEFT JOIN m_acc a1 ON a1.r = v.r1 + 1 WHERE v.r0 = 0
+), m_history AS (
+  SELECT h.employee_key, h.employee_id, h.employee_first_name, h.employee_last_name, h.updated_at, h.valid_from,
+         CASE WHEN h.valid_to IS NULL THEN me.end_ts ELSE h.valid_to END AS valid_to
+  FROM m_legacy h LEFT JOIN m_ends me ON h.valid_to IS NULL AND me.employee_id = h.employee_id
+  UNION ALL
+  SELECT employee_key, employee_id, employee_first_name, employee_last_name, updated_at, valid_from, valid_to
+  FROM m_new
+)"""
+
+
+_MIGRATION_SELECT = """
+SELECT *, CASE WHEN valid_to IS NULL THEN 'Y' ELSE 'N' END AS current_flag FROM m_history"""
+EMPLOYEE_MIGRATION_SQL = "WITH" + _migration_cte() + _MIGRATION_SELECT
+EMPLOYEE_HISTORY_MERGE_SQL = "WITH" + _migration_cte(1) + _MIGRATION_SELECT
+EMPLOYEE_SURROGATE_KEY_CONTINUE_SQL = "WITH" + _migration_cte(1) + """
+SELECT employee_id, employee_key FROM m_new WHERE r0 = 1"""
+EMPLOYEE_DIMENSION_FROM_MIGRATION_SQL = "WITH" + _migration_cte() + """
+SELECT employee_key, employee_id, employee_first_name, employee_last_name, updated_at, valid_from,
+       """ + _INCLUSIVE_END + """ AS valid_to, CASE WHEN valid_to IS NULL THEN 'Y' ELSE 'N' END AS current_flag
+FROM m_history
+UNION ALL""" + _UNKNOWN_EMPLOYEE
