@@ -78,3 +78,49 @@ def receipts_per_supplier_version(spark: SparkSession, source_dir: str) -> DataF
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
         F.sum("amount").cast("decimal(24,2)").alias("amount"),
     )
+
+
+# ------------------------------------------------------- reference SQL
+# Reference SQL (DuckDB dialect), built on the reference SQL of both
+# histories: the version valid at the receipt's time, else key 0.
+def _lookup_cte() -> str:
+    from histora.plans.employee import _migration_cte
+    from histora.plans.supplier import _SUPPLIER_HISTORY_CTE
+
+    return _SUPPLIER_HISTORY_CTE + "," + _migration_cte() + """, rcpt AS (
+  SELECT DISTINCT * FROM receipts
+), s_pick AS (
+  SELECT r.receipt_id, h.supplier_key FROM rcpt r JOIN history h
+    ON h.supplier_id = r.supplier_id AND h.valid_from <= r.received_ts
+   AND (h.valid_to IS NULL OR r.received_ts < h.valid_to)
+  QUALIFY row_number() OVER (PARTITION BY r.receipt_id ORDER BY h.valid_from DESC, h.supplier_key DESC) = 1
+), e_pick AS (
+  SELECT r.receipt_id, h.employee_key FROM rcpt r JOIN m_history h
+    ON h.employee_id = r.employee_id AND h.valid_from <= r.received_ts
+   AND (h.valid_to IS NULL OR r.received_ts < h.valid_to)
+  QUALIFY row_number() OVER (PARTITION BY r.receipt_id ORDER BY h.valid_from DESC, h.employee_key DESC) = 1
+), keyed AS (
+  SELECT r.receipt_id, coalesce(s.supplier_key, 0) AS supplier_key, coalesce(e.employee_key, 0) AS employee_key,
+         r.received_ts, r.quantity, r.amount, r.currency, r.supplier_id, r.employee_id
+  FROM rcpt r LEFT JOIN s_pick s USING (receipt_id) LEFT JOIN e_pick e USING (receipt_id)
+)"""
+
+
+FACT_LOOKUP_SQL = "WITH" + _lookup_cte() + """
+SELECT receipt_id, supplier_key, employee_key, received_ts, quantity, amount, currency FROM keyed"""
+FACT_LOOKUP_MISSES_SQL = "WITH" + _lookup_cte() + """
+SELECT receipt_id, 'supplier' AS side,
+       CASE WHEN supplier_id IS NULL THEN 'null_id'
+            WHEN supplier_id NOT IN (SELECT supplier_id FROM history) THEN 'unknown_id'
+            ELSE 'no_version_at_time' END AS reason
+FROM keyed WHERE supplier_key = 0
+UNION ALL
+SELECT receipt_id, 'employee',
+       CASE WHEN employee_id IS NULL THEN 'null_id'
+            WHEN employee_id NOT IN (SELECT employee_id FROM m_history) THEN 'unknown_id'
+            ELSE 'no_version_at_time' END
+FROM keyed WHERE employee_key = 0"""
+RECEIPTS_PER_SUPPLIER_VERSION_SQL = "WITH" + _lookup_cte() + """
+SELECT supplier_key, upper(trim(currency)) AS currency, count(*) AS receipts,
+       coalesce(sum(quantity), 0) AS quantity, sum(amount) AS amount
+FROM keyed GROUP BY supplier_key, upper(trim(currency))"""

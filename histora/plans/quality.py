@@ -60,3 +60,46 @@ def run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     sup = supplier.build_supplier(spark, source_dir).store
     emp = employee.build_employee(spark, source_dir).store
     return _audit(sup, "supplier").unionByName(_audit(emp, "employee"))
+
+
+# ------------------------------------------------------- reference SQL
+# Reference SQL (DuckDB dialect, views named after the source tables).
+def _validation(table: str, key: str, name: str) -> str:
+    return f"""
+SELECT '{name}' AS source, run_ts, sum(n) AS rows, coalesce(sum(n) FILTER (WHERE {key} IS NULL), 0) AS null_keys,
+       count(*) FILTER (WHERE {key} IS NOT NULL AND n > 1) AS repeated_keys,
+       coalesce(sum(n) FILTER (WHERE {key} IS NULL), 0) = 0
+         AND count(*) FILTER (WHERE {key} IS NOT NULL AND n > 1) = 0 AS accepted
+FROM (SELECT run_ts, {key}, count(*) AS n FROM {table} GROUP BY run_ts, {key}) GROUP BY run_ts"""
+
+
+EXTRACT_RUN_VALIDATION_SQL = (
+    _validation("supplier_extract", "supplier_id", "supplier")
+    + "\nUNION ALL"
+    + _validation("employee_extract", "employee_id", "employee")
+)
+
+
+def _run_audit_sql() -> str:
+    from histora.plans.employee import _EMP_HISTORY_CTE
+    from histora.plans.supplier import _SUPPLIER_HISTORY_CTE
+
+    def per_run(name, hist, acc, key):
+        return f"""
+SELECT '{name}' AS source, a.run_ts,
+       (SELECT count(*) FROM {hist} h WHERE h.valid_from = a.run_ts) AS inserts,
+       (SELECT count(*) FROM {hist} h WHERE h.valid_to = a.run_ts AND EXISTS (
+          SELECT 1 FROM {hist} n WHERE n.{key} = h.{key} AND n.valid_from = a.run_ts)) AS updates,
+       (SELECT count(*) FROM {hist} h WHERE h.valid_to = a.run_ts AND NOT EXISTS (
+          SELECT 1 FROM {hist} n WHERE n.{key} = h.{key} AND n.valid_from = a.run_ts)) AS deletes
+FROM {acc} a"""
+
+    return (
+        "WITH" + _SUPPLIER_HISTORY_CTE + "," + _EMP_HISTORY_CTE
+        + per_run("supplier", "history", "acc", "supplier_id")
+        + "\nUNION ALL"
+        + per_run("employee", "e_history", "e_acc", "employee_id")
+    )
+
+
+RUN_AUDIT_SQL = _run_audit_sql()
