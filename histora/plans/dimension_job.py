@@ -42,8 +42,9 @@ class KeyViolation(RuntimeError):
 
 
 class DimensionStore:
-    def __init__(self, spark: SparkSession, path: str, spec: ScdSpec, built_at: dt.datetime | None = None, overrides=None):
+    def __init__(self, spark: SparkSession, path: str, spec: ScdSpec, built_at: dt.datetime | None = None, overrides=None, history=None):
         self.spark = spark
+        self.history = history
         self.path = path.rstrip("/")
         self.spec = spec
         self.built_at = built_at
@@ -63,7 +64,10 @@ class DimensionStore:
         """The dimension as it stood after ``run_ts`` (default: the latest)."""
         rows = [r for r in self.log() if run_ts is None or r["run_ts"] <= run_ts]
         if not rows:
-            raise LookupError(f"no dimension version at or before {run_ts}")
+            if self.history is None:
+                raise LookupError(f"no dimension version at or before {run_ts}")
+            # Nothing built yet (no accepted run): an empty dimension.
+            return dim_ops.dimension_rows(self.history().limit(0), self.spec)
         return self.spark.read.parquet(rows[-1]["path"])
 
     def _write(self, run_ts, df: DataFrame, mode: str, mark, delta_rows: int, checked: DataFrame | None = None) -> None:

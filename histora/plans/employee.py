@@ -28,7 +28,7 @@ from histora.plans.migration import imported_types, seed_from_import
 from histora.plans.snapshot import run_snapshot, staged_types
 from histora.plans.store import HistoryStore, history_schema
 from histora.session import new_workspace
-from histora.sources.extracts import accepted_runs, latest_run, run_rows, verdicts
+from histora.sources.extracts import accepted_runs, first_accepted, latest_run, run_rows
 from histora.sources.tables import EMPLOYEE_EXTRACT, EMPLOYEE_HISTORY, read_declared
 from histora.spec import ScdSpec
 
@@ -67,7 +67,7 @@ def imported_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _first_accepted(extract: DataFrame):
-    return next(v.run_ts for v in verdicts(extract, EMPLOYEE.key) if v.accepted)
+    return first_accepted(extract, EMPLOYEE.key)
 
 
 # ------------------------------------------------------------ staging
@@ -99,18 +99,20 @@ def version_stamp(spark: SparkSession, source_dir: str) -> DataFrame:
 
     extract = employee_extract(spark, source_dir)
     first = _first_accepted(extract)
-    staged = stage(run_rows(extract, first), EMPLOYEE)
+    run = run_rows(extract, first) if first is not None else extract.limit(0)
+    staged = stage(run, EMPLOYEE)
     spec = ScdSpec(key=EMPLOYEE.key, tracked=NAMES, upper=NAMES)
     empty = spark.createDataFrame([], history_schema(spec, staged_types(extract, spec)))
-    stamped = open_versions_after(classify(staged, empty, spec, first), spec)
+    stamped = open_versions_after(classify(staged, empty, spec, first or dt.datetime.min), spec)
     return stamped.select(*HISTORY_COLUMNS[1:])
 
 
 def surrogate_key_initial(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense keys 1..n in employee_id order for the first accepted run."""
     extract = employee_extract(spark, source_dir)
-    first = run_rows(extract, _first_accepted(extract)).select("employee_id")
-    return dense_number(first, ["employee_id"], "employee_key")
+    first = _first_accepted(extract)
+    run = run_rows(extract, first) if first is not None else extract.limit(0)
+    return dense_number(run.select("employee_id"), ["employee_id"], "employee_key")
 
 
 # ------------------------------------------------------------ histories
@@ -126,8 +128,9 @@ def build_employee(spark: SparkSession, source_dir: str, fresh: bool = False) ->
     def make():
         extract = employee_extract(spark, source_dir)
         root = new_workspace(spark, "employee")
-        dims = DimensionStore(spark, f"{root}/dimension", EMPLOYEE)
-        store = run_snapshot(spark, extract, EMPLOYEE, f"{root}/history", after_run=dims.after_run)
+        store = HistoryStore(spark, f"{root}/history", EMPLOYEE, staged_types(extract, EMPLOYEE))
+        dims = DimensionStore(spark, f"{root}/dimension", EMPLOYEE, history=store.history)
+        run_snapshot(spark, extract, EMPLOYEE, "", after_run=dims.after_run, store=store)
         return EmployeeBuild(store, dims)
 
     return built(spark, "employee", [table_path(source_dir, "employee_extract")], make, fresh)
@@ -321,7 +324,9 @@ def build_migration(spark: SparkSession, source_dir: str, fresh: bool = False) -
         store = HistoryStore(spark, f"{root}/history", EMPLOYEE_IMPORTED, types)
         seed_from_import(spark, store, imported)
         first = _first_accepted(extract)
-        dims = DimensionStore(spark, f"{root}/dimension", EMPLOYEE_IMPORTED, built_at=first)
+        dims = DimensionStore(
+            spark, f"{root}/dimension", EMPLOYEE_IMPORTED, built_at=first, history=store.history
+        )
 
         def refresh(st, result):
             if result.status != "applied":
@@ -346,14 +351,15 @@ def employee_history_migration(spark: SparkSession, source_dir: str) -> DataFram
 def history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Imported history after applying only the first accepted run."""
     store = build_migration(spark, source_dir).store
-    first = store.applied_runs()[0]
-    return store.history(upto=first).select(*IMPORTED_COLUMNS)
+    runs = store.applied_runs()
+    return store.history(upto=runs[0] if runs else None).select(*IMPORTED_COLUMNS)
 
 
 def surrogate_key_continue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys of the first accepted run's new versions, after the imported maximum."""
     store = build_migration(spark, source_dir).store
-    first = store.applied_runs()[0]
+    runs = store.applied_runs()
+    first = runs[0] if runs else dt.datetime.min
     return (
         store.change_sets(upto=first)
         .where(F.col("change_type") == "insert")

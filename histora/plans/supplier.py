@@ -20,10 +20,11 @@ from histora.operators import profile
 from histora.operators.checks import check_not_null, check_unique
 from histora.plans.builds import built, table_path
 from histora.plans.dimension_job import DimensionStore
-from histora.plans.snapshot import run_snapshot
+from histora.operators.stage import stage
+from histora.plans.snapshot import run_snapshot, staged_types
 from histora.plans.store import HistoryStore
 from histora.session import new_workspace
-from histora.sources.extracts import latest_run
+from histora.sources.extracts import first_accepted, latest_run, run_rows
 from histora.sources.tables import SUPPLIER_EXTRACT, read_declared
 from histora.spec import ScdSpec
 
@@ -67,10 +68,14 @@ def build_supplier(spark: SparkSession, source_dir: str, spec: ScdSpec = SUPPLIE
     def make():
         extract = supplier_extract(spark, source_dir)
         root = new_workspace(spark, "supplier")
-        dims = DimensionStore(spark, f"{root}/dimension", spec) if spec.close_missing else None
-        store = run_snapshot(
-            spark, extract, spec, f"{root}/history",
-            after_run=dims.after_run if dims else None,
+        store = HistoryStore(spark, f"{root}/history", spec, staged_types(extract, spec))
+        dims = (
+            DimensionStore(spark, f"{root}/dimension", spec, history=store.history)
+            if spec.close_missing
+            else None
+        )
+        run_snapshot(
+            spark, extract, spec, "", after_run=dims.after_run if dims else None, store=store
         )
         return SupplierBuild(store, dims)
 
@@ -91,13 +96,10 @@ def supplier_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 def history_initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """History created from the first accepted run alone: every row an open version."""
     extract = supplier_extract(spark, source_dir)
-    from histora.sources.extracts import verdicts, run_rows
-    from histora.operators.stage import stage
-    from histora.plans.snapshot import staged_types
-
-    first = next(v.run_ts for v in verdicts(extract, SUPPLIER.key) if v.accepted)
     store = HistoryStore(spark, new_workspace(spark, "supplier-initial"), SUPPLIER, staged_types(extract, SUPPLIER))
-    store.apply(stage(run_rows(extract, first), SUPPLIER), first)
+    first = first_accepted(extract, SUPPLIER.key)
+    if first is not None:
+        store.apply(stage(run_rows(extract, first), SUPPLIER), first)
     return store.history()
 
 

@@ -73,6 +73,11 @@ def accepted_runs(extract: DataFrame, key: Sequence[str], run_col: str = "run_ts
     return [v.run_ts for v in verdicts(extract, key, run_col) if v.accepted]
 
 
+def first_accepted(extract: DataFrame, key: Sequence[str], run_col: str = "run_ts") -> dt.datetime | None:
+    """The earliest accepted run, or None when every run is rejected."""
+    return next((v.run_ts for v in verdicts(extract, key, run_col) if v.accepted), None)
+
+
 def run_rows(extract: DataFrame, run_ts, run_col: str = "run_ts") -> DataFrame:
     """Rows of one run; the equality filter reaches the Parquet scan."""
     return extract.where(F.col(run_col) == ts_lit(run_ts))
