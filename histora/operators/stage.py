@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from histora.functions.fingerprint import row_hash, row_hash32, upper_full
-from histora.spec import HASH_32, ScdSpec
+from histora.spec import HASH_32, SchemaDrift, ScdSpec
 
 
 def fingerprint(spec: ScdSpec, cols=None):
@@ -33,6 +34,13 @@ def stage(df: DataFrame, spec: ScdSpec) -> DataFrame:
     Fingerprints of earlier tracked-column generations are kept as hidden
     ``_hash_<n>`` columns so open versions fingerprinted under them compare right.
     """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    for c in list(spec.key) + list(spec.tracked):
+        if c not in types:
+            raise SchemaDrift(f"tracked column {c} is missing")
+    for c in spec.upper:
+        if not isinstance(types[c], T.StringType):
+            raise SchemaDrift(f"column {c} is {types[c].simpleString()}, expected string")
     stored = [
         (upper_full(c) if c in spec.upper else F.col(c)).alias(c) for c in spec.tracked
     ]

@@ -32,7 +32,7 @@ from histora.operators.changes import (
     closed_versions,
     open_versions_after,
 )
-from histora.spec import ScdSpec
+from histora.spec import SchemaDrift, ScdSpec
 
 LOG_SCHEMA = T.StructType(
     [
@@ -58,10 +58,6 @@ class StaleRun(RuntimeError):
     """A run that would change the history is not later than the last applied one."""
 
 
-class SchemaDrift(ValueError):
-    """A tracked column is missing from a run or changed its type."""
-
-
 def stamp(run_ts: dt.datetime) -> str:
     return run_ts.strftime("%Y%m%dT%H%M%S%f")
 
