@@ -82,8 +82,12 @@ class ExtractStreamHistory:
                 continue
             self.store.apply(stage(run_rows(landed, verdict.run_ts), self.spec), verdict.run_ts)
 
-    def run(self, source: DataFrame, checkpoint: str) -> HistoryStore:
-        """Drain the stream (available-now trigger), then apply the last run."""
+    def run(self, source: DataFrame, checkpoint: str, input_complete: bool = True) -> HistoryStore:
+        """Drain the stream (available-now trigger).
+
+        With ``input_complete`` the input has ended, so the last run seen is
+        complete too and is applied; otherwise it waits for a later run.
+        """
         query = (
             source.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", checkpoint)
@@ -91,5 +95,6 @@ class ExtractStreamHistory:
             .start()
         )
         query.awaitTermination()
-        self.apply_complete(final=True)
+        if input_complete:
+            self.apply_complete(final=True)
         return self.store
