@@ -28,11 +28,12 @@ def normalize(df: DataFrame, key, upper_cols) -> DataFrame:
     return df.select(*key, *[upper_full(c).alias(c) for c in upper_cols])
 
 
-def stage(df: DataFrame, spec: ScdSpec) -> DataFrame:
+def stage(df: DataFrame, spec: ScdSpec, keep=()) -> DataFrame:
     """Key, stored tracked values, ``row_hash`` (and the effective time in timestamp mode).
 
     Fingerprints of earlier tracked-column generations are kept as hidden
     ``_hash_<n>`` columns so open versions fingerprinted under them compare right.
+    ``keep`` names further columns to carry along unchanged.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     for c in list(spec.key) + list(spec.tracked):
@@ -57,4 +58,4 @@ def stage(df: DataFrame, spec: ScdSpec) -> DataFrame:
         extra.append(fingerprint(spec).alias("row_hash"))
     if spec.effective_time:
         extra.append(F.col(spec.effective_time).alias("_effective"))
-    return df.select(*spec.key, *stored, *extra)
+    return df.select(*spec.key, *stored, *extra, *keep)

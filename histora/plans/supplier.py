@@ -93,6 +93,16 @@ def supplier_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return _history(spark, source_dir)
 
 
+def supplier_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier history rebuilt from every accepted run in one pass; equal to
+    the history kept run by run, at the cost of one shuffle."""
+    from histora.operators.backfill import history_from_extracts
+    from histora.sources.extracts import accepted_runs
+
+    extract = supplier_extract(spark, source_dir)
+    return history_from_extracts(extract, SUPPLIER, accepted_runs(extract, SUPPLIER.key))
+
+
 def history_initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """History created from the first accepted run alone: every row an open version."""
     extract = supplier_extract(spark, source_dir)
