@@ -1,11 +1,12 @@
 """A dimension kept next to its history, refreshed after every accepted run.
 
 The first refresh is a full build (every version plus the unknown member);
-later ones upsert only the versions opened or closed after the dimension's
-high-water mark. Every refreshed dimension is written as a new version
-``dim/run=<stamp>`` and committed by a log row, so a stopped job resumes and
-earlier versions stay readable. Each version's surrogate key is checked to be
-unique and not NULL before it is committed.
+later ones upsert, by surrogate key, only the versions opened or closed after
+the dimension's high-water mark, and never delete a row. Each refresh writes
+``dim/run=<stamp>/part=open`` (all open rows) and ``part=closed`` (rows closed
+by it) and is committed by a log row, so a stopped job resumes and every
+earlier version stays readable. The surrogate key of the written parts is
+checked to be unique and not NULL before the commit.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.errors import AnalysisException
 
 from histora.operators import dimension as dim_ops
 from histora.operators.checks import check_primary_key
-from histora.functions.timestamps import ts_lit
+from histora.functions.timestamps import SENTINEL_TEXT, ts_lit
 from histora.plans.store import HistoryStore, RunResult, stamp
 from histora.spec import ScdSpec
 
@@ -29,11 +30,14 @@ DIM_LOG = T.StructType(
         T.StructField("mode", T.StringType()),
         T.StructField("mark", T.TimestampNTZType()),
         T.StructField("delta_rows", T.LongType()),
-        T.StructField("path", T.StringType()),
+        T.StructField("max_key", T.LongType()),
+        T.StructField("mark_after", T.TimestampNTZType()),
+        T.StructField("open_path", T.StringType()),
+        T.StructField("closed_path", T.StringType()),
     ]
 )
 
-# Deltas with at most this many keys are broadcast to the upsert's anti join.
+# Deltas with at most this many rows are broadcast to the upsert's joins.
 BROADCAST_DELTA_KEYS = 2_000_000
 
 
@@ -42,6 +46,15 @@ class KeyViolation(RuntimeError):
 
 
 class DimensionStore:
+    """Dimension versions kept as immutable closed parts plus one open part.
+
+    A closed dimension row (inclusive end before the sentinel) never changes
+    again, so each refresh appends the rows it closes and rewrites only the
+    open rows: the cost follows the number of live versions and the delta,
+    not the whole history. The dimension after run R is every closed part up
+    to R plus R's open part; the unknown member lives in the open part.
+    """
+
     def __init__(self, spark: SparkSession, path: str, spec: ScdSpec, built_at: dt.datetime | None = None, overrides=None, history=None):
         self.spark = spark
         self.history = history
@@ -50,6 +63,7 @@ class DimensionStore:
         self.built_at = built_at
         self.overrides = overrides
         self._log = None
+        self._schema = None
 
     def log(self) -> list:
         if self._log is None:
@@ -60,6 +74,11 @@ class DimensionStore:
             self._log = sorted(rows, key=lambda r: r["run_ts"])
         return self._log
 
+    def _schema_of(self, path: str) -> T.StructType:
+        if self._schema is None:
+            self._schema = self.spark.read.parquet(path).schema
+        return self._schema
+
     def version(self, run_ts: dt.datetime | None = None) -> DataFrame:
         """The dimension as it stood after ``run_ts`` (default: the latest)."""
         rows = [r for r in self.log() if run_ts is None or r["run_ts"] <= run_ts]
@@ -68,30 +87,25 @@ class DimensionStore:
                 raise LookupError(f"no dimension version at or before {run_ts}")
             # Nothing built yet (no accepted run): an empty dimension.
             return dim_ops.dimension_rows(self.history().limit(0), self.spec)
-        return self.spark.read.parquet(rows[-1]["path"])
+        paths = [r["closed_path"] for r in rows if r["closed_path"]] + [rows[-1]["open_path"]]
+        return self.spark.read.schema(self._schema_of(rows[-1]["open_path"])).parquet(*paths)
 
-    def _write(self, run_ts, df: DataFrame, mode: str, mark, delta_rows: int, checked: DataFrame | None = None) -> None:
-        """Write a dimension version, check its key, then commit it.
-
-        ``checked`` is the part whose keys need checking: the whole dimension
-        after a full build; only the delta after an upsert, since the upsert
-        keeps every other key as it was (unique and not NULL).
-        """
-        path = f"{self.path}/dim/run={stamp(run_ts)}"
-        df.write.mode("overwrite").parquet(path)
-        target = self.spark.read.parquet(path) if checked is None else checked
-        bad = check_primary_key(target, self.spec.surrogate_key).limit(1).collect()
-        if bad:
-            raise KeyViolation(f"dimension key {bad[0][0]} is NULL or repeated")
-        values = (run_ts, mode, mark, int(delta_rows), path)
-        self.spark.range(1).select(
+    def _commit(self, run_ts, mode, mark, delta_rows, max_key, mark_after, open_path, closed_path) -> None:
+        values = (run_ts, mode, mark, int(delta_rows), int(max_key), mark_after, open_path, closed_path)
+        row = self.spark.range(1).select(
             *[
                 (ts_lit(v) if isinstance(v, dt.datetime) else F.lit(v)).cast(f.dataType).alias(f.name)
                 for v, f in zip(values, DIM_LOG.fields)
             ]
-        ).write.mode("overwrite").parquet(f"{self.path}/dim_log/run={stamp(run_ts)}")
+        )
+        row.write.mode("overwrite").parquet(f"{self.path}/dim_log/run={stamp(run_ts)}")
         self._log = None
 
+    def _check(self, df: DataFrame) -> None:
+        bad = check_primary_key(df, self.spec.surrogate_key).limit(1).collect()
+        if bad:
+            raise KeyViolation(f"dimension key {bad[0][0]} is NULL or repeated")
+
     def refresh(self, history: DataFrame, run_ts: dt.datetime, changed_rows: int | None = None) -> None:
         """Full build the first time, incremental upsert afterwards.
 
@@ -100,22 +114,67 @@ class DimensionStore:
         """
         if any(r["run_ts"] == run_ts for r in self.log()):
             return
+        sk = self.spec.surrogate_key
+        label = stamp(run_ts)
+        open_path = f"{self.path}/dim/run={label}/part=open"
+        closed_path = f"{self.path}/dim/run={label}/part=closed"
+        is_open = F.col("valid_to") == ts_lit(SENTINEL_TEXT)
         if not self.log():
-            built_at = self.built_at or run_ts
-            self.built_at = built_at
-            dim = dim_ops.build_dimension(history, self.spec, built_at, self.overrides)
-            self._write(run_ts, dim, "full", None, 0)
+            self.built_at = self.built_at or run_ts
+            dim = dim_ops.build_dimension(history, self.spec, self.built_at, self.overrides)
+            parts = dim.withColumn("part", F.when(is_open, "open").otherwise("closed"))
+            parts.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/dim/run={label}")
+            written = self.spark.read.parquet(f"{self.path}/dim/run={label}")
+            self._check(written)
+            top, mark_after, n_closed = self._summary(written)
+            self._commit(run_ts, "full", None, 0, top, mark_after, open_path, closed_path if n_closed else None)
             return
+        last = self.log()[-1]
         current = self.version()
-        mark = dim_ops.mark_of(current, self.spec)
-        delta = dim_ops.delta_rows(history, self.spec, mark)
+        # The mark is kept in the log, so finding it never scans the dimension.
+        mark = last["mark_after"]
         if mark is None:
-            # An empty dimension (only the unknown member) calls for a full build.
+            # Only the unknown member so far: load every version.
             delta = dim_ops.dimension_rows(history, self.spec)
+        else:
+            delta = dim_ops.delta_rows(history, self.spec, mark)
         n = delta.count() if changed_rows is None or mark is None else changed_rows
-        limit = BROADCAST_DELTA_KEYS if n <= BROADCAST_DELTA_KEYS else None
-        refreshed = dim_ops.upsert(current, delta, self.spec, broadcast_limit=limit)
-        self._write(run_ts, refreshed, "incremental", mark, n, checked=delta)
+        small = n <= BROADCAST_DELTA_KEYS
+        previous_open = self.spark.read.schema(current.schema).parquet(last["open_path"])
+        d = delta.select(*current.columns)
+        d_keys = d.select(sk)
+        if small:
+            d_keys = F.broadcast(d_keys)
+        # Open rows: previous open rows not in the delta, plus the delta's open rows.
+        new_open = previous_open.join(d_keys, sk, "left_anti").unionByName(d.where(is_open))
+        # Closed rows to append: delta rows closed now that were open before, or
+        # that the dimension never held (keys above its largest key).
+        open_keys = previous_open.select(sk)
+        closed = d.where(~is_open)
+        appended = closed.join(open_keys, sk, "left_semi").unionByName(
+            closed.where(F.col(sk) > F.lit(int(last["max_key"])))
+        )
+        parts = new_open.withColumn("part", F.lit("open")).unionByName(appended.withColumn("part", F.lit("closed")))
+        parts.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/dim/run={label}")
+        written = self.spark.read.schema(current.schema.add("part", T.StringType())).parquet(
+            f"{self.path}/dim/run={label}"
+        )
+        # The refresh keeps every other key as it was; checking the new parts suffices.
+        self._check(written)
+        top, mark_new, n_closed = self._summary(written)
+        top = max(int(last["max_key"]), top)
+        marks = [m for m in (mark, mark_new) if m is not None]
+        mark_after = max(marks) if marks else None
+        self._commit(run_ts, "incremental", mark, n, top, mark_after, open_path, closed_path if n_closed else None)
+
+    def _summary(self, written: DataFrame):
+        """Largest key, high-water mark and closed-row count of newly written parts."""
+        row = written.agg(
+            F.max(self.spec.surrogate_key).alias("top"),
+            dim_ops.high_water_mark(written, self.spec).alias("mark"),
+            F.count_if(F.col("part") == "closed").alias("closed"),
+        ).first()
+        return int(row["top"] or 0), row["mark"], int(row["closed"])
 
     def after_run(self, store: HistoryStore, result: RunResult) -> None:
         """Hook for ``run_snapshot``: refresh after every accepted run."""

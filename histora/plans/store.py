@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -139,7 +139,8 @@ class HistoryStore:
             ]
         )
         row.write.mode("overwrite").parquet(f"{self.path}/log/run={label}")
-        self._log_cache = None
+        # The committed row is known; keep it instead of reading the log again.
+        self._log_cache = log + [Row(**dict(zip(LOG_SCHEMA.fieldNames(), values)))]
 
     def applied(self) -> list:
         return [r for r in self.log() if r["status"] in (APPLIED, SEEDED)]
