@@ -249,5 +249,5 @@ def test_timestamp_mode_uses_source_times(spark):
     rows = [(1, "a", None, e1, T1), (2, "b", None, None, T1), (1, "a", None, e2, T2), (2, "z", None, None, T2)]
     _, h = history_of(spark, rows, spec=spec, schema=schema)
     assert [(r["id"], r["valid_from"], r["valid_to"], r["a"]) for r in h] == [
-        (1, e1, e2, "A"), (2, T1, None, "B"), (1, e2, None, "A")
+        (1, e1, e2, "a"), (2, T1, None, "b"), (1, e2, None, "a")
     ]
