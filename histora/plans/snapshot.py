@@ -14,6 +14,9 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from histora.functions.timestamps import ts_lit
 
 from histora.operators.stage import stage
 from histora.plans.store import HistoryStore, RunResult
@@ -45,10 +48,18 @@ def run_snapshot(
     """
     if store is None:
         store = HistoryStore(spark, store_path, spec, staged_types(extract, spec))
+    # Only runs the log has not seen are judged, so a weekly job does not
+    # re-read years of extracts; the run filter reaches the Parquet scan.
+    present = sorted(r[0] for r in extract.select("run_ts").distinct().collect())
+    seen = {r["run_ts"] for r in store.log() if r["run_ts"] is not None}
+    pending = [t for t in present if t not in seen]
+    if stop_after is not None:
+        pending = [t for t in present[:stop_after] if t not in seen]
+    if not pending:
+        return store
+    candidates = extract.where(F.col("run_ts").isin(*[ts_lit(t) for t in pending]))
     done = 0
-    for verdict in verdicts(extract, spec.key):
-        if stop_after is not None and done >= stop_after:
-            break
+    for verdict in verdicts(candidates, spec.key):
         done += 1
         if store.has_run(verdict.run_ts):
             continue
