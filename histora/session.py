@@ -2,22 +2,30 @@
 
 Jobs that must survive lost executors write their state as Parquet tables or
 reliable checkpoints in the shared folder the cluster names in
-``spark.checkpoint.dir``. Nothing here falls back to a machine-local folder:
-a session without that setting is an error.
+``spark.checkpoint.dir``. Only a local session (a single machine) may fall
+back to a scratch folder; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A local session (one machine, ``local[...]`` master) without the setting
+    gets a fresh scratch folder; any other session must name one.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="histora-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder all executors share"
