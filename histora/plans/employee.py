@@ -128,7 +128,7 @@ def build_employee(spark: SparkSession, source_dir: str, fresh: bool = False) ->
     def make():
         extract = employee_extract(spark, source_dir)
         root = new_workspace(spark, "employee")
-        store = HistoryStore(spark, f"{root}/history", EMPLOYEE, staged_types(extract, EMPLOYEE))
+        store = HistoryStore(spark, f"{root}/history", EMPLOYEE, staged_types(extract, EMPLOYEE), source="employee")
         dims = DimensionStore(spark, f"{root}/dimension", EMPLOYEE, history=store.history)
         run_snapshot(spark, extract, EMPLOYEE, "", after_run=dims.after_run, store=store)
         return EmployeeBuild(store, dims)
@@ -284,10 +284,11 @@ def dimension_validity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dimension_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Employee dimension built in full from the imported history."""
-    return dim_ops.build_dimension(distinct_imported(spark, source_dir), EMPLOYEE, IMPORT_BUILT_AT).select(
-        *DIM_COLUMNS
-    )
+    """Employee dimension built in full from the imported history, written and
+    its surrogate key checked."""
+    dims = DimensionStore(spark, new_workspace(spark, "employee-full-build"), EMPLOYEE, built_at=IMPORT_BUILT_AT)
+    dims.refresh(distinct_imported(spark, source_dir), IMPORT_BUILT_AT)
+    return dims.version().select(*DIM_COLUMNS)
 
 
 def unknown_member(spark: SparkSession, source_dir: str, overrides: dict | None = None) -> DataFrame:

@@ -40,26 +40,16 @@ def approx_distinct_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def _audit(store, name: str) -> DataFrame:
-    spark = store.spark
-    runs = spark.createDataFrame([(r,) for r in store.applied_runs()], "run_ts timestamp_ntz")
-    counts = store.change_sets().groupBy("run_ts").agg(
-        F.count_if(F.col("change_type") == "insert").alias("inserts"),
-        F.count_if(F.col("change_type") == "update").alias("updates"),
-        F.count_if(F.col("change_type") == "delete").alias("deletes"),
-    )
-    return runs.join(counts, "run_ts", "left").select(
-        F.lit(name).alias("source"),
-        "run_ts",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("inserts", "updates", "deletes")],
-    )
-
-
 def run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per table and accepted run: versions opened, closed by change, closed by deletion."""
-    sup = supplier.build_supplier(spark, source_dir).store
-    emp = employee.build_employee(spark, source_dir).store
-    return _audit(sup, "supplier").unionByName(_audit(emp, "employee"))
+    """Per table and accepted run: versions opened, closed by change, closed by
+    deletion; read from the audit rows each history appends when it commits a run."""
+    out = None
+    for store in (supplier.build_supplier(spark, source_dir).store, employee.build_employee(spark, source_dir).store):
+        rows = store.audit().where(F.col("status") == "applied").select(
+            "source", "run_ts", "inserts", "updates", "deletes"
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 # ------------------------------------------------------- reference SQL

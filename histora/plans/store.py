@@ -8,7 +8,8 @@ Layout under the store's folder::
     log/run=<stamp>/      one row: status, counts, largest key, paths
 
 A run's parts are written first and its log row last, so the log row is the
-commit. After a stop, runs with a log row are skipped and an interrupted run is
+commit; the log doubles as the audit table of the history (one row per run,
+with its counts). After a stop, runs with a log row are skipped and an interrupted run is
 simply recomputed (its parts are overwritten). The history is every committed
 closed part plus the latest open part; a new run reads only the open part, so
 its cost follows the number of live keys, not the length of the history.
@@ -37,6 +38,7 @@ from histora.spec import SchemaDrift, ScdSpec
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.IntegerType()),
+        T.StructField("source", T.StringType()),
         T.StructField("run_ts", T.TimestampNTZType()),
         T.StructField("status", T.StringType()),
         T.StructField("reason", T.StringType()),
@@ -102,8 +104,9 @@ def change_schema(spec: ScdSpec, types: dict[str, T.DataType]) -> T.StructType:
 class HistoryStore:
     """One history's folder, its run log, and the apply step."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: ScdSpec, types: dict[str, T.DataType]):
+    def __init__(self, spark: SparkSession, path: str, spec: ScdSpec, types: dict[str, T.DataType], source: str | None = None):
         self.spark = spark
+        self.source = source
         self.path = path.rstrip("/")
         self.spec = spec
         self.types = dict(types)
@@ -130,7 +133,7 @@ class HistoryStore:
         seq = (log[-1]["seq"] + 1) if log else 0
         if max_key is None:
             max_key = self.max_key()
-        values = (seq, run_ts, status, reason, int(max_key), *[int(c) for c in counts], *paths)
+        values = (seq, self.source, run_ts, status, reason, int(max_key), *[int(c) for c in counts], *paths)
         label = "seed" if status == SEEDED else stamp(run_ts)
         row = self.spark.range(1).select(
             *[
@@ -145,6 +148,17 @@ class HistoryStore:
     def applied(self) -> list:
         return [r for r in self.log() if r["status"] in (APPLIED, SEEDED)]
 
+    def audit(self) -> DataFrame:
+        """The run log as a table: one row per judged run, appended at commit.
+
+        Applied runs carry the counts of versions opened (inserts), closed by a
+        change (updates) and closed by a deletion (deletes).
+        """
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log")
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
     def applied_runs(self) -> list[dt.datetime]:
         return [r["run_ts"] for r in self.log() if r["status"] == APPLIED]
 

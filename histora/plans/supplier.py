@@ -68,7 +68,7 @@ def build_supplier(spark: SparkSession, source_dir: str, spec: ScdSpec = SUPPLIE
     def make():
         extract = supplier_extract(spark, source_dir)
         root = new_workspace(spark, "supplier")
-        store = HistoryStore(spark, f"{root}/history", spec, staged_types(extract, spec))
+        store = HistoryStore(spark, f"{root}/history", spec, staged_types(extract, spec), source="supplier")
         dims = (
             DimensionStore(spark, f"{root}/dimension", spec, history=store.history)
             if spec.close_missing
@@ -194,7 +194,10 @@ def dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """The base dimension refreshed once with the final history's delta."""
     base = _dims(spark, source_dir).version(REFRESH_BASE_RUN)
     delta = dimension_delta(spark, source_dir)
-    return dim_ops.upsert(base.select(*DIM_COLUMNS), delta, SUPPLIER).select(*DIM_COLUMNS)
+    refreshed = dim_ops.upsert(base.select(*DIM_COLUMNS), delta, SUPPLIER).select(*DIM_COLUMNS)
+    path = f"{new_workspace(spark, 'supplier-dimension-upsert')}/dimension"
+    refreshed.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def dimension_current_rows(spark: SparkSession, source_dir: str) -> DataFrame:
