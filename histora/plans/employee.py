@@ -432,7 +432,8 @@ EMPLOYEE_HISTORY_SQL = "WITH" + _EMP_HISTORY_CTE + "\nSELECT * FROM e_history"
 EMPLOYEE_DIMENSION_SQL = "WITH" + _EMP_HISTORY_CTE + """
 SELECT employee_key, employee_id, employee_first_name, employee_last_name, updated_at, valid_from,
        """ + _INCLUSIVE_END + """ AS valid_to, current_flag FROM e_history
-UNION ALL""" + _UNKNOWN_EMPLOYEE
+UNION ALL
+SELECT 0, 0, 'N/A', 'N/A', run_ts, run_ts, TIMESTAMP '9999-12-31 23:59:59.999', 'Y' FROM e_acc WHERE r = 1"""
 
 _LATEST_RUN = "(SELECT * FROM employee_extract WHERE run_ts = (SELECT max(run_ts) FROM employee_extract)) e"
 EMPLOYEE_STAGE_NORMALIZE_SQL = (

@@ -225,7 +225,8 @@ def check_not_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- reference SQL
 # Reference SQL (DuckDB dialect, views named after the source tables). The
-# supplier history is derived in one pass, independently of the run-by-run
+# unknown member is stamped with the first accepted run, so without one there
+# is no dimension at all. The supplier history is derived in one pass, independently of the run-by-run
 # merge: accepted runs are numbered, a version starts where a key appears after
 # an absence or its fingerprint differs from the previous run, and ends at the
 # run after its last run. DuckDB's upper() keeps 'ß', so it is replaced first.
@@ -360,8 +361,8 @@ _SUPPLIER_DIM_CTE = _SUPPLIER_HISTORY_CTE + """, dim_rows AS (
          CASE WHEN valid_to IS NULL THEN 'Y' ELSE 'N' END AS current_flag
   FROM base_history
   UNION ALL
-  SELECT 0, 0, 'N/A', TIMESTAMP '2024-01-01 00:00:00', TIMESTAMP '2024-01-01 00:00:00',
-         TIMESTAMP '9999-12-31 23:59:59.999', 'Y'
+  SELECT 0, 0, 'N/A', run_ts, run_ts, TIMESTAMP '9999-12-31 23:59:59.999', 'Y'
+  FROM acc WHERE r = 1 AND run_ts <= TIMESTAMP '2024-01-22 00:00:00'
 ), mark AS (
   SELECT max(coalesce(nullif(valid_to, TIMESTAMP '9999-12-31 23:59:59.999'), valid_from)) AS m
   FROM base_dim WHERE supplier_key <> 0
@@ -373,8 +374,7 @@ _SUPPLIER_DIM_CTE = _SUPPLIER_HISTORY_CTE + """, dim_rows AS (
 SUPPLIER_DIMENSION_SQL = "WITH" + _SUPPLIER_DIM_CTE + """
 SELECT * FROM dim_rows
 UNION ALL
-SELECT 0, 0, 'N/A', TIMESTAMP '2024-01-01 00:00:00', TIMESTAMP '2024-01-01 00:00:00',
-       TIMESTAMP '9999-12-31 23:59:59.999', 'Y'"""
+SELECT 0, 0, 'N/A', run_ts, run_ts, TIMESTAMP '9999-12-31 23:59:59.999', 'Y' FROM acc WHERE r = 1"""
 SUPPLIER_HIGH_WATER_MARK_SQL = "WITH" + _SUPPLIER_DIM_CTE + "\nSELECT m AS high_water_mark FROM mark"
 SUPPLIER_DIMENSION_DELTA_SQL = "WITH" + _SUPPLIER_DIM_CTE + "\nSELECT * FROM delta"
 SUPPLIER_DIMENSION_UPSERT_SQL = "WITH" + _SUPPLIER_DIM_CTE + """
