@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from histora.operators import dimension as dim_ops
-from histora.operators.checks import check_primary_key
 from histora.functions.timestamps import SENTINEL_TEXT, ts_lit
 from histora.plans.store import HistoryStore, RunResult, stamp
 from histora.spec import ScdSpec
@@ -101,10 +100,24 @@ class DimensionStore:
         row.write.mode("overwrite").parquet(f"{self.path}/dim_log/run={stamp(run_ts)}")
         self._log = None
 
-    def _check(self, df: DataFrame) -> None:
-        bad = check_primary_key(df, self.spec.surrogate_key).limit(1).collect()
-        if bad:
-            raise KeyViolation(f"dimension key {bad[0][0]} is NULL or repeated")
+    def _check_and_summarise(self, written: DataFrame):
+        """One job: surrogate keys unique and not NULL, plus the largest key,
+        the high-water mark and the number of closed rows of new parts."""
+        sk = self.spec.surrogate_key
+        per_key = written.groupBy(sk).agg(
+            F.count(F.lit(1)).alias("_n"),
+            dim_ops.high_water_mark(written, self.spec).alias("_mark"),
+            F.count_if(F.col("part") == "closed").alias("_closed"),
+        )
+        row = per_key.agg(
+            F.count_if(F.col(sk).isNull() | (F.col("_n") > 1)).alias("bad"),
+            F.max(sk).alias("top"),
+            F.max("_mark").alias("mark"),
+            F.sum("_closed").alias("closed"),
+        ).first()
+        if row["bad"]:
+            raise KeyViolation(f"{row['bad']} dimension keys are NULL or repeated")
+        return int(row["top"] or 0), row["mark"], int(row["closed"] or 0)
 
     def refresh(self, history: DataFrame, run_ts: dt.datetime, changed_rows: int | None = None) -> None:
         """Full build the first time, incremental upsert afterwards.
@@ -125,8 +138,7 @@ class DimensionStore:
             parts = dim.withColumn("part", F.when(is_open, "open").otherwise("closed"))
             parts.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/dim/run={label}")
             written = self.spark.read.parquet(f"{self.path}/dim/run={label}")
-            self._check(written)
-            top, mark_after, n_closed = self._summary(written)
+            top, mark_after, n_closed = self._check_and_summarise(written)
             self._commit(run_ts, "full", None, 0, top, mark_after, open_path, closed_path if n_closed else None)
             return
         last = self.log()[-1]
@@ -160,21 +172,26 @@ class DimensionStore:
             f"{self.path}/dim/run={label}"
         )
         # The refresh keeps every other key as it was; checking the new parts suffices.
-        self._check(written)
-        top, mark_new, n_closed = self._summary(written)
+        top, mark_new, n_closed = self._check_and_summarise(written)
         top = max(int(last["max_key"]), top)
         marks = [m for m in (mark, mark_new) if m is not None]
         mark_after = max(marks) if marks else None
         self._commit(run_ts, "incremental", mark, n, top, mark_after, open_path, closed_path if n_closed else None)
 
-    def _summary(self, written: DataFrame):
-        """Largest key, high-water mark and closed-row count of newly written parts."""
-        row = written.agg(
-            F.max(self.spec.surrogate_key).alias("top"),
-            dim_ops.high_water_mark(written, self.spec).alias("mark"),
-            F.count_if(F.col("part") == "closed").alias("closed"),
-        ).first()
-        return int(row["top"] or 0), row["mark"], int(row["closed"])
+    def follow(self, store: HistoryStore) -> "DimensionStore":
+        """Refresh once after every applied run of ``store`` not yet loaded.
+
+        Each refresh sees the history as it stood right after its run, so
+        following a finished history gives the same dimension as refreshing
+        while the history was kept, and a stopped job picks up where it was.
+        """
+        done = {r["run_ts"] for r in self.log()}
+        for row in store.log():
+            if row["status"] != "applied" or row["run_ts"] in done:
+                continue
+            changed = row["inserts"] + row["updates"] + row["deletes"]
+            self.refresh(store.history(upto=row["run_ts"]), row["run_ts"], changed_rows=changed)
+        return self
 
     def after_run(self, store: HistoryStore, result: RunResult) -> None:
         """Hook for ``run_snapshot``: refresh after every accepted run."""

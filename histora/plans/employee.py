@@ -117,25 +117,44 @@ def surrogate_key_initial(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ histories
 class EmployeeBuild:
-    def __init__(self, store: HistoryStore, dims: DimensionStore | None):
+    def __init__(self, store: HistoryStore):
         self.store = store
-        self.dims = dims
 
 
 def build_employee(spark: SparkSession, source_dir: str, fresh: bool = False) -> EmployeeBuild:
-    """History tracking both names, and its dimension, after every accepted run."""
+    """History tracking both names after every accepted run."""
 
     def make():
         extract = employee_extract(spark, source_dir)
         root = new_workspace(spark, "employee")
         store = HistoryStore(spark, f"{root}/history", EMPLOYEE, staged_types(extract, EMPLOYEE), source="employee")
-        dims = DimensionStore(spark, f"{root}/dimension", EMPLOYEE, history=store.history)
-        run_snapshot(spark, extract, EMPLOYEE, "", after_run=dims.after_run, store=store)
-        return EmployeeBuild(store, dims)
+        run_snapshot(spark, extract, EMPLOYEE, "", store=store)
+        return EmployeeBuild(store)
 
     return built(spark, "employee", [table_path(source_dir, "employee_extract")], make, fresh)
 
 
+def build_employee_dimension(spark: SparkSession, source_dir: str, fresh: bool = False) -> DimensionStore:
+    """The employee dimension, refreshed after every accepted run of the history."""
+
+    def make():
+        store = build_employee(spark, source_dir, fresh=fresh).store
+        dims = DimensionStore(spark, new_workspace(spark, "employee-dimension"), EMPLOYEE, history=store.history)
+        return dims.follow(store)
+
+    return built(spark, "employee_dimension", [table_path(source_dir, "employee_extract")], make, fresh)
+
+
+def employee_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employee history rebuilt from every accepted run in one pass; equal to
+    the history kept run by run."""
+    from histora.operators.backfill import history_from_extracts
+
+    extract = employee_extract(spark, source_dir)
+    runs = accepted_runs(extract, EMPLOYEE.key)
+    return history_from_extracts(extract, EMPLOYEE, runs).select(*HISTORY_COLUMNS)
+
+
 def employee_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every employee version after all accepted weekly runs."""
     return build_employee(spark, source_dir).store.history().select(*HISTORY_COLUMNS)
@@ -143,7 +162,7 @@ def employee_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def employee_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employee dimension after the last accepted run, refreshed run by run."""
-    return build_employee(spark, source_dir).dims.version().select(*DIM_COLUMNS)
+    return build_employee_dimension(spark, source_dir).version().select(*DIM_COLUMNS)
 
 
 def build_by_time(spark: SparkSession, source_dir: str, fresh: bool = False) -> HistoryStore:
@@ -304,18 +323,12 @@ def unknown_member_overrides(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ migration
-class MigrationBuild:
-    def __init__(self, store: HistoryStore, dims: DimensionStore):
-        self.store = store
-        self.dims = dims
-
-
 class ReservedKey(ValueError):
     """A history row uses surrogate key 0, which belongs to the unknown member."""
 
 
-def build_migration(spark: SparkSession, source_dir: str, fresh: bool = False) -> MigrationBuild:
-    """Imported history continued by every accepted weekly run, with its dimension."""
+def build_migration(spark: SparkSession, source_dir: str, fresh: bool = False) -> HistoryStore:
+    """Imported history continued by every accepted weekly run."""
 
     def make():
         extract = employee_extract(spark, source_dir)
@@ -324,41 +337,47 @@ def build_migration(spark: SparkSession, source_dir: str, fresh: bool = False) -
         types = imported_types(imported, EMPLOYEE_IMPORTED)
         store = HistoryStore(spark, f"{root}/history", EMPLOYEE_IMPORTED, types)
         seed_from_import(spark, store, imported)
-        first = _first_accepted(extract)
-        dims = DimensionStore(
-            spark, f"{root}/dimension", EMPLOYEE_IMPORTED, built_at=first, history=store.history
-        )
+        run_snapshot(spark, extract, EMPLOYEE_IMPORTED, "", store=store)
+        return store
+
+    inputs = [table_path(source_dir, "employee_extract"), table_path(source_dir, "employee_history")]
+    return built(spark, "employee_migration", inputs, make, fresh)
 
-        def refresh(st, result):
-            if result.status != "applied":
-                return
-            hist = st.history()
-            if hist.where(F.col("employee_key") == dim_ops.UNKNOWN_KEY).limit(1).count():
-                raise ReservedKey("a history version uses surrogate key 0")
-            dims.refresh(hist, result.run_ts)
 
-        run_snapshot(spark, extract, EMPLOYEE_IMPORTED, "", after_run=refresh, store=store)
-        return MigrationBuild(store, dims)
+def build_migration_dimension(spark: SparkSession, source_dir: str, fresh: bool = False) -> DimensionStore:
+    """Dimension over the continued history: full build at the first accepted
+    run (the unknown member stamped with it), incremental afterwards."""
+
+    def make():
+        store = build_migration(spark, source_dir, fresh=fresh)
+        if store.history().where(F.col("employee_key") == dim_ops.UNKNOWN_KEY).limit(1).count():
+            raise ReservedKey("a history version uses surrogate key 0")
+        runs = store.applied_runs()
+        dims = DimensionStore(
+            spark, new_workspace(spark, "employee-migration-dimension"), EMPLOYEE_IMPORTED,
+            built_at=runs[0] if runs else None, history=store.history,
+        )
+        return dims.follow(store)
 
     inputs = [table_path(source_dir, "employee_extract"), table_path(source_dir, "employee_history")]
-    return built(spark, "employee_migration", inputs, make, fresh)
+    return built(spark, "employee_migration_dimension", inputs, make, fresh)
 
 
 def employee_history_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Imported history continued with every accepted weekly run."""
-    return build_migration(spark, source_dir).store.history().select(*IMPORTED_COLUMNS)
+    return build_migration(spark, source_dir).history().select(*IMPORTED_COLUMNS)
 
 
 def history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Imported history after applying only the first accepted run."""
-    store = build_migration(spark, source_dir).store
+    store = build_migration(spark, source_dir)
     runs = store.applied_runs()
     return store.history(upto=runs[0] if runs else None).select(*IMPORTED_COLUMNS)
 
 
 def surrogate_key_continue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys of the first accepted run's new versions, after the imported maximum."""
-    store = build_migration(spark, source_dir).store
+    store = build_migration(spark, source_dir)
     runs = store.applied_runs()
     first = runs[0] if runs else dt.datetime.min
     return (
@@ -370,7 +389,7 @@ def surrogate_key_continue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def employee_dimension_from_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employee dimension over the continued imported history."""
-    return build_migration(spark, source_dir).dims.version().select(*DIM_COLUMNS)
+    return build_migration_dimension(spark, source_dir).version().select(*DIM_COLUMNS)
 
 
 # ------------------------------------------------------- reference SQL

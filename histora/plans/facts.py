@@ -29,7 +29,7 @@ def receipts(spark: SparkSession, source_dir: str) -> DataFrame:
 def _histories(spark, source_dir):
     return (
         supplier.build_supplier(spark, source_dir).store.history(),
-        employee.build_migration(spark, source_dir).store.history(),
+        employee.build_migration(spark, source_dir).history(),
     )
 
 

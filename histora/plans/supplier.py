@@ -57,32 +57,36 @@ def supplier_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 class SupplierBuild:
-    def __init__(self, store: HistoryStore, dims: DimensionStore | None):
+    def __init__(self, store: HistoryStore):
         self.store = store
-        self.dims = dims
 
 
 def build_supplier(spark: SparkSession, source_dir: str, spec: ScdSpec = SUPPLIER, fresh: bool = False) -> SupplierBuild:
-    """History (and, for full extracts, the dimension) after every accepted run."""
+    """The supplier history after every accepted run."""
 
     def make():
         extract = supplier_extract(spark, source_dir)
         root = new_workspace(spark, "supplier")
         store = HistoryStore(spark, f"{root}/history", spec, staged_types(extract, spec), source="supplier")
-        dims = (
-            DimensionStore(spark, f"{root}/dimension", spec, history=store.history)
-            if spec.close_missing
-            else None
-        )
-        run_snapshot(
-            spark, extract, spec, "", after_run=dims.after_run if dims else None, store=store
-        )
-        return SupplierBuild(store, dims)
+        run_snapshot(spark, extract, spec, "", store=store)
+        return SupplierBuild(store)
 
     label = "supplier" if spec.close_missing else "supplier_partial"
     return built(spark, label, [table_path(source_dir, "supplier_extract")], make, fresh)
 
 
+def build_supplier_dimension(spark: SparkSession, source_dir: str, fresh: bool = False) -> DimensionStore:
+    """The supplier dimension, refreshed after every accepted run of the history
+    (a full build at the first, incremental upserts afterwards)."""
+
+    def make():
+        store = build_supplier(spark, source_dir, fresh=fresh).store
+        dims = DimensionStore(spark, new_workspace(spark, "supplier-dimension"), SUPPLIER, history=store.history)
+        return dims.follow(store)
+
+    return built(spark, "supplier_dimension", [table_path(source_dir, "supplier_extract")], make, fresh)
+
+
 def _history(spark, source_dir) -> DataFrame:
     return build_supplier(spark, source_dir).store.history()
 
@@ -168,7 +172,7 @@ def version_count_distribution(spark: SparkSession, source_dir: str) -> DataFram
 
 # ------------------------------------------------------------- dimension
 def _dims(spark, source_dir) -> DimensionStore:
-    return build_supplier(spark, source_dir).dims
+    return build_supplier_dimension(spark, source_dir)
 
 
 def supplier_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,10 +188,10 @@ def dimension_high_water_mark(spark: SparkSession, source_dir: str) -> DataFrame
 
 def dimension_delta(spark: SparkSession, source_dir: str) -> DataFrame:
     """Final-history versions a refresh of the base dimension must load."""
-    build = build_supplier(spark, source_dir)
-    base = build.dims.version(REFRESH_BASE_RUN)
+    base = _dims(spark, source_dir).version(REFRESH_BASE_RUN)
     mark = dim_ops.mark_of(base, SUPPLIER)
-    return dim_ops.delta_rows(build.store.history(), SUPPLIER, mark).select(*DIM_COLUMNS)
+    history = build_supplier(spark, source_dir).store.history()
+    return dim_ops.delta_rows(history, SUPPLIER, mark).select(*DIM_COLUMNS)
 
 
 def dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
