@@ -73,8 +73,10 @@ def _join_side(facts, side: Side, i: int, fact_key: str, ts_col: str, broadcast_
         return facts.join(F.broadcast(v), same_id & in_interval, "left")
     hot = _hot_keys(facts, side.id_col, facts.count(), hot_share)
     is_hot = F.col(side.id_col).isin(hot) if hot else F.lit(False)
+    # NULL ids never match; spreading them by fact key keeps them off one task.
+    spread = F.col(side.id_col).isNull() | F.coalesce(is_hot, F.lit(False))
     salted_facts = facts.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(fact_key)), F.lit(salt_buckets))).otherwise(0)
+        "_salt", F.when(spread, F.pmod(F.xxhash64(F.col(fact_key)), F.lit(salt_buckets))).otherwise(0)
     )
     v_hot = F.col(f"_vid{i}").isin(hot) if hot else F.lit(False)
     salted_versions = v.withColumn(
@@ -111,16 +113,34 @@ def lookup_keys(
     return joined.groupBy(fact_key).agg(*[F.first(c).alias(c) for c in fact_cols], *picks)
 
 
-def miss_reasons(looked_up: DataFrame, versions: DataFrame, fact_key: str, id_col: str, key_col: str, side: str, version_id_col: str) -> DataFrame:
+def miss_reasons(
+    looked_up: DataFrame,
+    versions: DataFrame,
+    fact_key: str,
+    id_col: str,
+    key_col: str,
+    side: str,
+    version_id_col: str,
+    broadcast_rows: int = BROADCAST_VERSIONS,
+) -> DataFrame:
     """Why facts fell back to the unknown member: NULL id, unknown id, or no
-    version valid at the fact's time."""
-    known = versions.select(F.col(version_id_col).alias("_known")).distinct()
+    version valid at the fact's time.
+
+    NULL ids are answered without a join (they would all meet in one task);
+    the distinct known ids are broadcast when counted under the limit.
+    """
     misses = looked_up.where(F.col(key_col) == UNKNOWN_KEY).select(fact_key, id_col)
-    return misses.join(known, F.col(id_col) == F.col("_known"), "left").select(
-        fact_key,
-        F.lit(side).alias("side"),
-        F.when(F.col(id_col).isNull(), "null_id")
-        .when(F.col("_known").isNull(), "unknown_id")
-        .otherwise("no_version_at_time")
-        .alias("reason"),
+    null_ids = misses.where(F.col(id_col).isNull()).select(
+        fact_key, F.lit(side).alias("side"), F.lit("null_id").alias("reason")
+    )
+    known = versions.select(F.col(version_id_col).alias("_known")).distinct()
+    if known.count() <= broadcast_rows:
+        known = F.broadcast(known)
+    with_id = misses.where(F.col(id_col).isNotNull()).join(known, F.col(id_col) == F.col("_known"), "left")
+    return null_ids.unionByName(
+        with_id.select(
+            fact_key,
+            F.lit(side).alias("side"),
+            F.when(F.col("_known").isNull(), "unknown_id").otherwise("no_version_at_time").alias("reason"),
+        )
     )
