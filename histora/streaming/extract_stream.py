@@ -47,10 +47,13 @@ class ExtractStreamHistory:
             return []
         return sorted(r["run_ts"] for r in rows)
 
-    def _landed(self) -> DataFrame:
-        return self.spark.read.schema(
-            T.StructType(self.schema.fields + [T.StructField("run", T.StringType())])
-        ).parquet(self.landing).select(*self.schema.fieldNames())
+    def _landed_runs(self, labels: list[str]) -> DataFrame:
+        return (
+            self.spark.read.schema(T.StructType(self.schema.fields + [T.StructField("run", T.StringType())]))
+            .parquet(self.landing)
+            .where(F.col("run").isin(*labels))
+            .select(*self.schema.fieldNames())
+        )
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` body: land the rows, then apply the runs now complete."""
@@ -72,7 +75,9 @@ class ExtractStreamHistory:
         pending = [r for r in complete if not self.store.has_run(r)]
         if not pending:
             return
-        landed = self._landed().where(F.col("run_ts").isin(*[F.lit(str(r)).cast("timestamp_ntz") for r in pending]))
+        # Filtering on the run folders prunes partitions before any file is read.
+        labels = [r.strftime("%Y%m%d%H%M%S%f") for r in pending]
+        landed = self._landed_runs(labels)
         for verdict in verdicts(landed, self.spec.key):
             if self.store.has_run(verdict.run_ts):
                 continue

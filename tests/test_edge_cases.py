@@ -251,3 +251,18 @@ def test_timestamp_mode_uses_source_times(spark):
     assert [(r["id"], r["valid_from"], r["valid_to"], r["a"]) for r in h] == [
         (1, e1, e2, "a"), (2, T1, None, "b"), (1, e2, None, "a")
     ]
+
+
+def test_dimension_resumes_and_equals_a_full_build(spark):
+    rows = [(1, "a", None, T1), (2, "b", None, T1), (1, "c", None, T2), (3, "d", None, T3), (2, "b", None, T4)]
+    store = run_snapshot(spark, extract(spark, rows), SPEC, new_workspace(spark, "edge"))
+    path = new_workspace(spark, "edge-dim")
+    partial = DimensionStore(spark, path, SPEC, built_at=T1)
+    for row in store.log()[:2]:
+        partial.refresh(store.history(upto=row["run_ts"]), row["run_ts"])
+    resumed = DimensionStore(spark, path, SPEC, built_at=T1).follow(store)
+    full = dim_ops.build_dimension(store.history(), SPEC, T1)
+    assert sorted(resumed.version().collect()) == sorted(full.collect())
+    assert sorted(resumed.version(T2).collect()) == sorted(
+        dim_ops.build_dimension(store.history(upto=T2), SPEC, T1).collect()
+    )
