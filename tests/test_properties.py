@@ -72,3 +72,75 @@ def test_history_matches_model(spark, runs):
             assert t1 is not None and t1 <= f2
     last = timed[-1][1] if timed else {}
     assert sorted(open_keys) == sorted(last)
+
+
+CHANGE = st.tuples(
+    st.sampled_from([1, 2, None]),             # employee id (NULL is quarantined)
+    st.sampled_from(["I", "U", "D", " u", "d", "X", None]),
+    st.integers(0, 6),                         # commit minute (ties happen)
+    st.sampled_from([None, "ann", "Ann", "bo"]),
+)
+
+
+def change_model(rows):
+    """Versions replayed in plain Python from (change_id, id, op, minute, name)."""
+    valid = {}
+    for cid, key, op, minute, name in rows:
+        op = op.strip().upper() if op is not None else None
+        if key is None or op not in ("I", "U", "D"):
+            continue
+        best = valid.get((key, minute))
+        if best is None or cid > best[0]:
+            valid[(key, minute)] = (cid, op, name)
+    versions = []
+    for key in sorted({k for k, _ in valid}):
+        open_version = None
+        for minute in sorted(m for k, m in valid if k == key):
+            _, op, name = valid[(key, minute)]
+            if op == "D":
+                if open_version is not None:
+                    open_version["valid_to"] = minute
+                    open_version = None
+                continue
+            if open_version is not None and open_version["name"] == name:
+                continue
+            if open_version is not None:
+                open_version["valid_to"] = minute
+            open_version = {"id": key, "name": name, "valid_from": minute, "valid_to": None}
+            versions.append(open_version)
+    return sorted(
+        (v["id"], None if v["name"] is None else v["name"].upper(), v["valid_from"], v["valid_to"]) for v in versions
+    )
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(CHANGE, min_size=1, max_size=14))
+def test_change_feed_replay_matches_model(spark, changes):
+    from histora.operators import changelog
+
+    base = dt.datetime(2024, 1, 1)
+    rows = [(cid, key, op, minute, name) for cid, (key, op, minute, name) in enumerate(changes, start=1)]
+    # Every change is delivered twice, as a feed may do.
+    data = [
+        (cid, key, op, base + dt.timedelta(minutes=minute), base + dt.timedelta(days=1), name, "Z", None)
+        for cid, key, op, minute, name in rows + rows
+    ]
+    feed = spark.createDataFrame(
+        data,
+        "change_id bigint, employee_id bigint, op string, changed_at timestamp_ntz, received_at timestamp_ntz, "
+        "employee_first_name string, employee_last_name string, department string",
+    )
+    spec = ScdSpec(key=("employee_id",), tracked=("employee_first_name",), surrogate_key="k",
+                   upper=("employee_first_name",))
+    history = changelog.history_from_changes(changelog.applicable(feed, "employee_id"), spec).collect()
+    got = sorted(
+        (
+            r["employee_id"],
+            r["employee_first_name"],
+            int((r["valid_from"] - base).total_seconds() // 60),
+            None if r["valid_to"] is None else int((r["valid_to"] - base).total_seconds() // 60),
+        )
+        for r in history
+    )
+    assert got == change_model(rows)
+    assert sorted(r["k"] for r in history) == list(range(1, len(history) + 1))
