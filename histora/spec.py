@@ -62,6 +62,13 @@ class ScdSpec:
         if unknown:
             raise ValueError(f"upper-cased columns must be tracked: {sorted(unknown)}")
 
+    @classmethod
+    def all_columns(cls, columns, key, exclude=("run_ts",), **options) -> "ScdSpec":
+        """Track every column that is neither key nor excluded (a run column, say)."""
+        key = (key,) if isinstance(key, str) else tuple(key)
+        tracked = tuple(c for c in columns if c not in key and c not in set(exclude))
+        return cls(key=key, tracked=tracked, **options)
+
     def with_tracked(self, tracked: tuple[str, ...]) -> "ScdSpec":
         return ScdSpec(
             key=self.key,
