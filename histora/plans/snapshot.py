@@ -30,6 +30,12 @@ def staged_types(extract: DataFrame, spec: ScdSpec) -> dict:
     return {f.name: f.dataType for f in stage(extract, spec).schema.fields}
 
 
+def _use_spec(store: HistoryStore, extract: DataFrame, spec: ScdSpec) -> None:
+    if spec != store.spec:
+        store.spec = spec
+        store.types.update(staged_types(extract, spec))
+
+
 def run_snapshot(
     spark: SparkSession,
     extract: DataFrame,
@@ -48,6 +54,9 @@ def run_snapshot(
     """
     if store is None:
         store = HistoryStore(spark, store_path, spec, staged_types(extract, spec))
+    if spec_for_run is not None and store.last_applied() is not None:
+        # Resuming: the tracked columns are those of the last applied run.
+        _use_spec(store, extract, spec_for_run(store.last_applied()))
     # Only runs the log has not seen are judged, so a weekly job does not
     # re-read years of extracts; the run filter reaches the Parquet scan.
     present = sorted(r[0] for r in extract.select("run_ts").distinct().collect())
@@ -68,10 +77,7 @@ def run_snapshot(
             store.reject(verdict.run_ts, verdict.reason)
             continue
         if spec_for_run is not None:
-            run_spec = spec_for_run(verdict.run_ts)
-            if run_spec != store.spec:
-                store.spec = run_spec
-                store.types.update(staged_types(extract, run_spec))
+            _use_spec(store, extract, spec_for_run(verdict.run_ts))
         result = store.apply(stage(run_rows(extract, verdict.run_ts), store.spec), verdict.run_ts)
         if after_run is not None:
             after_run(store, result)

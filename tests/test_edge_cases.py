@@ -266,3 +266,18 @@ def test_dimension_resumes_and_equals_a_full_build(spark):
     assert sorted(resumed.version(T2).collect()) == sorted(
         dim_ops.build_dimension(store.history(upto=T2), SPEC, T1).collect()
     )
+
+
+def test_resumed_store_keeps_an_added_tracked_column(spark):
+    schema = "id bigint, a string, b string, d string, run_ts timestamp_ntz"
+    rows = [(1, "a", "x", None, T1), (1, "a", "x", "D1", T2)]
+    ex = extract(spark, rows, schema)
+    wider = SPEC.with_tracked(("a", "b", "d"))
+    def pick(t):
+        return wider if t >= T2 else SPEC
+
+    path = new_workspace(spark, "edge")
+    run_snapshot(spark, ex, SPEC, path, spec_for_run=pick)
+    resumed = run_snapshot(spark, ex, SPEC, path, spec_for_run=pick)
+    assert "d" in resumed.history().columns
+    assert sorted(r["d"] or "" for r in resumed.history().collect()) == ["", "D1"]
