@@ -273,6 +273,7 @@ def test_resumed_store_keeps_an_added_tracked_column(spark):
     rows = [(1, "a", "x", None, T1), (1, "a", "x", "D1", T2)]
     ex = extract(spark, rows, schema)
     wider = SPEC.with_tracked(("a", "b", "d"))
+
     def pick(t):
         return wider if t >= T2 else SPEC
 
