@@ -282,3 +282,29 @@ def test_resumed_store_keeps_an_added_tracked_column(spark):
     resumed = run_snapshot(spark, ex, SPEC, path, spec_for_run=pick)
     assert "d" in resumed.history().columns
     assert sorted(r["d"] or "" for r in resumed.history().collect()) == ["", "D1"]
+
+
+def test_every_kind_of_broken_version_chain_is_reported(spark):
+    from histora.operators.checks import history_violations
+
+    # Made-up imported versions, one problem each.
+    t = dt.datetime
+    rows = [
+        (1, 10, t(2024, 1, 1), t(2024, 1, 5), "N"),   # fine
+        (1, 10, t(2024, 1, 1), t(2024, 1, 5), "N"),   # exact copy: repeated_row
+        (2, 10, t(2024, 1, 5), None, "Y"),            # fine
+        (3, 20, t(2024, 1, 1), None, "Y"),            # several_open
+        (4, 20, t(2024, 1, 3), None, None),           # several_open, flag_mismatch
+        (5, 30, t(2024, 1, 1), t(2024, 1, 9), "N"),   # overlap with key 6
+        (6, 30, t(2024, 1, 5), None, "Y"),
+        (7, 40, t(2024, 1, 9), t(2024, 1, 2), "N"),   # inverted
+        (8, 50, t(2024, 1, 1), t(2024, 1, 2), "Y"),   # flag_mismatch
+    ]
+    history = spark.createDataFrame(
+        rows, "employee_key bigint, employee_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, current_flag string"
+    )
+    found = sorted(tuple(r) for r in history_violations(history, "employee_id", "employee_key").collect())
+    assert found == [
+        (1, 10, "repeated_row"), (3, 20, "several_open"), (4, 20, "flag_mismatch"), (4, 20, "several_open"),
+        (5, 30, "overlap"), (7, 40, "inverted"), (8, 50, "flag_mismatch"),
+    ]
