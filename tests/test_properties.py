@@ -144,3 +144,37 @@ def test_change_feed_replay_matches_model(spark, changes):
     )
     assert got == change_model(rows)
     assert sorted(r["k"] for r in history) == list(range(1, len(history) + 1))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(CHANGE, min_size=1, max_size=14))
+def test_state_at_cutoffs_matches_model(spark, changes):
+    from histora.operators import changelog
+
+    base = dt.datetime(2024, 1, 1)
+    cutoffs = [base + dt.timedelta(minutes=m) for m in (0, 2, 4, 7)]
+    rows = [(cid, key, op, minute, name) for cid, (key, op, minute, name) in enumerate(changes, start=1)]
+    data = [
+        (cid, key, op, base + dt.timedelta(minutes=minute), base, name, None, None)
+        for cid, key, op, minute, name in rows + rows
+    ]
+    feed = spark.createDataFrame(
+        data,
+        "change_id bigint, employee_id bigint, op string, changed_at timestamp_ntz, received_at timestamp_ntz, "
+        "employee_first_name string, employee_last_name string, department string",
+    )
+    got = sorted(
+        (r["run_ts"], r["employee_id"], r["employee_first_name"])
+        for r in changelog.state_at_cutoffs(changelog.valid_changes(feed, "employee_id"), "employee_id", cutoffs).collect()
+    )
+    want = []
+    for t in cutoffs:
+        latest = {}
+        for cid, key, op, minute, name in rows:
+            op = op.strip().upper() if op is not None else None
+            if key is None or op not in ("I", "U", "D") or base + dt.timedelta(minutes=minute) >= t:
+                continue
+            if key not in latest or (minute, cid) > latest[key][:2]:
+                latest[key] = (minute, cid, op, name)
+        want += [(t, key, v[3]) for key, v in latest.items() if v[2] != "D"]
+    assert got == sorted(want)
