@@ -109,7 +109,8 @@ def change_model(rows):
             open_version = {"id": key, "name": name, "valid_from": minute, "valid_to": None}
             versions.append(open_version)
     return sorted(
-        (v["id"], None if v["name"] is None else v["name"].upper(), v["valid_from"], v["valid_to"]) for v in versions
+        ((v["id"], None if v["name"] is None else v["name"].upper(), v["valid_from"], v["valid_to"]) for v in versions),
+        key=repr,
     )
 
 
@@ -135,12 +136,15 @@ def test_change_feed_replay_matches_model(spark, changes):
     history = changelog.history_from_changes(changelog.applicable(feed, "employee_id"), spec).collect()
     got = sorted(
         (
-            r["employee_id"],
-            r["employee_first_name"],
-            int((r["valid_from"] - base).total_seconds() // 60),
-            None if r["valid_to"] is None else int((r["valid_to"] - base).total_seconds() // 60),
-        )
-        for r in history
+            (
+                r["employee_id"],
+                r["employee_first_name"],
+                int((r["valid_from"] - base).total_seconds() // 60),
+                None if r["valid_to"] is None else int((r["valid_to"] - base).total_seconds() // 60),
+            )
+            for r in history
+        ),
+        key=repr,
     )
     assert got == change_model(rows)
     assert sorted(r["k"] for r in history) == list(range(1, len(history) + 1))
@@ -164,8 +168,9 @@ def test_state_at_cutoffs_matches_model(spark, changes):
         "employee_first_name string, employee_last_name string, department string",
     )
     got = sorted(
-        (r["run_ts"], r["employee_id"], r["employee_first_name"])
-        for r in changelog.state_at_cutoffs(changelog.valid_changes(feed, "employee_id"), "employee_id", cutoffs).collect()
+        ((r["run_ts"], r["employee_id"], r["employee_first_name"])
+         for r in changelog.state_at_cutoffs(changelog.valid_changes(feed, "employee_id"), "employee_id", cutoffs).collect()),
+        key=repr,
     )
     want = []
     for t in cutoffs:
@@ -177,4 +182,4 @@ def test_state_at_cutoffs_matches_model(spark, changes):
             if key not in latest or (minute, cid) > latest[key][:2]:
                 latest[key] = (minute, cid, op, name)
         want += [(t, key, v[3]) for key, v in latest.items() if v[2] != "D"]
-    assert got == sorted(want)
+    assert got == sorted(want, key=repr)
