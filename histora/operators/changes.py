@@ -86,14 +86,16 @@ def classify(staged: DataFrame, open_: DataFrame, spec: ScdSpec, run_ts: dt.date
         start = T_
         close_at = T_
     delete = is_open & ~in_run & F.lit(bool(spec.close_missing))
-    return (
-        joined.withColumn("is_update", changed)
-        .withColumn("is_insert", in_run & (~is_open | changed))
-        .withColumn("is_delete", delete)
-        .withColumn("is_kept", is_open & ~changed & ~delete)
-        .withColumn("start", F.when(in_run, start))
-        .withColumn("close_at", F.when(changed | delete, close_at))
-        .drop("_in_run", "_is_open")
+    # One projection (not a chain of withColumn calls) keeps plan analysis to one pass.
+    kept = [c for c in joined.columns if c not in ("_in_run", "_is_open")]
+    return joined.select(
+        *kept,
+        changed.alias("is_update"),
+        (in_run & (~is_open | changed)).alias("is_insert"),
+        delete.alias("is_delete"),
+        (is_open & ~changed & ~delete).alias("is_kept"),
+        F.when(in_run, start).alias("start"),
+        F.when(changed | delete, close_at).alias("close_at"),
     )
 
 
@@ -108,7 +110,7 @@ def change_rows(classified: DataFrame, spec: ScdSpec, run_ts: dt.datetime, key_t
     sk = spec.surrogate_key
 
     def record(kind, cond, sk_col, tracked_from, hash_col, scd, upd, vfrom, vto, flag):
-        fields = [F.when(cond, F.lit(kind)).alias("change_type")]
+        fields = [T_.alias("run_ts"), F.when(cond, F.lit(kind)).alias("change_type")]
         if sk:
             fields.append(sk_col.cast("long").alias(sk))
         fields += [F.col(k).alias(k) for k in key]
@@ -142,10 +144,8 @@ def change_rows(classified: DataFrame, spec: ScdSpec, run_ts: dt.datetime, key_t
         F.col("o_scd_id"), T_, F.col("o_valid_from"), F.col("close_at"), "N",
     )
     entries = F.filter(F.array(ins, upd, dele), lambda r: r["change_type"].isNotNull())
-    return (
-        classified.where(F.col("is_insert") | F.col("is_update") | F.col("is_delete"))
-        .select(F.inline(entries))
-        .select(ts_lit(run_ts).alias("run_ts"), "*")
+    return classified.where(F.col("is_insert") | F.col("is_update") | F.col("is_delete")).select(
+        F.inline(entries)
     )
 
 
