@@ -61,3 +61,27 @@ def test_classification_has_no_python_udf(spark, small, capsys):
     plan = plan_of(classify(staged, history.where("valid_to IS NULL"), supplier.SUPPLIER, dt.datetime(2024, 2, 26)), capsys)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
+
+
+def test_hot_key_is_spread_and_neighbours_stay_exact(spark):
+    from histora.functions.sequence import with_neighbor
+
+    # One key holds 90% of the rows.
+    df = spark.range(0, 2000).select(
+        F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(F.lit(99)).alias("k"),
+        F.col("id").alias("t"),
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = with_neighbor(df, ["k"], ["t"], ["t"], "prev_", step=-1)
+        hot_parts = out.where("k = 99").select(F.spark_partition_id().alias("p")).distinct().count()
+        rows = out.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert hot_parts > 1
+    by_key = {}
+    for r in sorted(rows, key=lambda r: (r["k"], r["t"])):
+        by_key.setdefault(r["k"], []).append(r)
+    for seq in by_key.values():
+        assert seq[0]["prev_t"] is None
+        assert all(b["prev_t"] == a["t"] for a, b in zip(seq, seq[1:]))
