@@ -37,16 +37,18 @@ from pyspark.sql import functions as F
 from histora.llm.blocks import deal_blocks
 from histora.llm.common import broadcast_if_small, materialise, small_batches, texts_of
 from histora.llm.graph import components
-from histora.llm.shingles import mix, shingle_set
+from histora.llm.shingles import shingle_sets
 
 PERCENT = 80
-GROUPS = 64
+GROUPS = 64  # at least; a power of two
+SHINGLES_PER_POINT = 512
 PIVOTS = 4
 COMMON = 64
 COMMON_HASHES = 500_000
 COUNT_ROWS = 1 << 21
 LEAF = 32
 BLOCK_ROWS = 8192
+PLACES_BROADCAST_ROWS = 1_000_000
 
 
 def needed(sizes: np.ndarray, other: np.ndarray, percent: int = PERCENT) -> np.ndarray:
@@ -54,6 +56,16 @@ def needed(sizes: np.ndarray, other: np.ndarray, percent: int = PERCENT) -> np.n
     return -(-(percent * (sizes + other)) // (100 + percent))
 
 
+def groups_for(size: int) -> int:
+    """Number of groups for a set: the more shingles, the more groups tell sets apart."""
+    return GROUPS << max(0, (size - 1) // SHINGLES_PER_POINT).bit_length()
+
+
+def fold(point: np.ndarray, groups: int) -> np.ndarray:
+    """The point of the same set with fewer groups."""
+    return point.reshape(-1, groups).sum(axis=0)
+
+
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
@@ -76,7 +88,7 @@ def _common_hashes(texts: DataFrame) -> np.ndarray:
             return pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(times[often])], ["hash", "n"])
 
         for batch in small_batches(batches):
-            held += [shingle_set(t) for t in texts_of(batch)]
+            held += shingle_sets(texts_of(batch))
             size += sum(len(h) for h in held[-batch.num_rows :])
             if size >= COUNT_ROWS:
                 yield flush()
@@ -94,19 +106,19 @@ def _describe(texts: DataFrame, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = common.value
-        salts = np.arange(1, PIVOTS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)
+        salts = np.random.default_rng(5).integers(1, 1 << 63, PIVOTS, dtype=np.uint64) | np.uint64(1)
         for batch in small_batches(batches):
             rows: list[list] = [[] for _ in range(5)]
-            for text in texts_of(batch):
-                found = shingle_set(text)
+            for found in shingle_sets(texts_of(batch)):
                 n = len(found)
-                pivots = [int(mix(found ^ s).min().view(np.int64)) for s in salts] if n else []
+                pivots = (found * salts[:, None]).min(axis=1).view(np.int64) if n else found.view(np.int64)
                 at = np.searchsorted(often, found)
                 late = often[np.minimum(at, len(often) - 1)] == found if len(often) else np.zeros(n, bool)
                 ordered = np.concatenate([found[~late], found[late]])
                 first = ordered[: n - -(-percent * n // 100) + 1].view(np.int64) if n else found.view(np.int64)
-                counts = np.bincount((found >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS)
-                values = (n, hashlib.blake2b(found.tobytes(), digest_size=16).digest(), pivots, first, counts.astype("<u4").tobytes())
+                groups = groups_for(n)
+                counts = np.bincount((found >> np.uint64(20)).astype(np.int64) % groups, minlength=groups)
+                values = (n, hashlib.blake2b(found.tobytes(), digest_size=16).digest(), pivots, first, counts.astype("<u2").tobytes())
                 for column, value in zip(rows, values, strict=True):
                     column.append(value)
             kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
@@ -124,7 +136,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = [shingle_set(t).tobytes() for t in texts_of(batch)]
+            found = [s.tobytes() for s in shingle_sets(texts_of(batch))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, pa.binary())], ["id", "found"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,12 +190,15 @@ def search(sizes: np.ndarray, points: np.ndarray, groups: np.ndarray, sides: np.
             continue
         other = (starts[boxes][:, None] + np.arange(LEAF)).ravel()
         other = other[other < len(sizes)]
-        for i in range(start, min(start + LEAF, len(sizes))):
-            near = other[(other > i) & (groups[other] != groups[i])]
-            near = near[(sides[near] != sides[i]) | (sides[i] == 2)]
-            shared = np.minimum(points[i], points[near]).sum(axis=1)
-            near = near[shared >= needed(sizes[i], sizes[near], percent)]
-            found.append(np.column_stack([np.full(len(near), i), near]))
+        own = np.arange(start, min(start + LEAF, len(sizes)))
+        for part in np.array_split(other, -(-len(other) // 1024)):
+            meet = (part > own[:, None]) & (groups[part] != groups[own][:, None])
+            meet &= (sides[part] != sides[own][:, None]) | (sides[part] == 2)
+            a, b = np.nonzero(meet & (100 * sizes[own][:, None] >= percent * sizes[part]))
+            a, b = own[a], part[b]
+            shared = np.minimum(points[a], points[b]).sum(axis=1)
+            passed = shared >= needed(sizes[a], sizes[b], percent)
+            found.append(np.column_stack([a[passed], b[passed]]))
     pairs = np.concatenate([np.zeros((0, 2), np.int64), *found])
     return order[pairs]
 
@@ -191,13 +206,17 @@ def search(sizes: np.ndarray, points: np.ndarray, groups: np.ndarray, sides: np.
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) from different components that share a place and pass the bound.
 
+    Near copies meet at many places; of places with the same visitors one is searched.
     ``sets`` has id, n, first, point and component.
     """
     places = sets.select("id", "component", F.explode("first").alias("place"))
-    busy = places.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-    busy = materialise(busy.where("low < high").select("place", "members"))
-    meeting = places.select("id", "place").join(broadcast_if_small(busy), "place")
-    dealt = deal_blocks(meeting, F.col("members"), F.col("id"), BLOCK_ROWS)
+    busy = places.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    busy = materialise(busy.where("low < high").select("place"))
+    meeting = materialise(places.select("id", "place").join(broadcast_if_small(busy, PLACES_BROADCAST_ROWS), "place"))
+    who = [F.bit_xor(F.xxhash64("id", F.lit(salt))).alias(f"who{salt}") for salt in (1, 2)]
+    met = meeting.groupBy("place").agg(F.count("*").alias("members"), *who)
+    once = materialise(met.groupBy("members", "who1", "who2").agg(F.min("place").alias("place")).select("place", "members"))
+    dealt = deal_blocks(meeting.join(broadcast_if_small(once), "place"), F.col("members"), F.col("id"), BLOCK_ROWS)
     rows = dealt.join(sets.select("id", "n", "component", "point"), "id")
     key = ["place", "left", "right"]
     rows = rows.select(*key, "block", "id", "n", "component", "point").repartition(*key).sortWithinPartitions(*key)
@@ -207,7 +226,8 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
 
         def meet(table: pa.Table) -> pa.RecordBatch:
             place, left, right, block, ids, n, component = (table.column(i).to_numpy() for i in range(7))
-            points = np.frombuffer(b"".join(table.column("point").to_pylist()), "<u4").reshape(len(ids), -1).astype(np.int64)
+            fine = [np.frombuffer(p, "<u2").astype(np.int32) for p in table.column("point").to_pylist()]
+            points = np.array([fold(p, GROUPS) for p in fine])
             change = (place[1:] != place[:-1]) | (left[1:] != left[:-1]) | (right[1:] != right[:-1])
             borders = np.flatnonzero(np.concatenate([[True], change, [True]]))
             sides = np.where(left == right, 2, (block == right).astype(np.int64))
@@ -215,7 +235,12 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
             for start, end in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True):
                 if end - start > 1:
                     pairs.append(start + search(n[start:end], points[start:end], component[start:end], sides[start:end], percent))
-            found = ids[np.concatenate([np.zeros((0, 2), np.int64), *pairs])]
+            pairs = np.concatenate([np.zeros((0, 2), np.int64), *pairs])
+            bound = np.zeros(len(pairs), dtype=np.int64)
+            for row, (i, j) in enumerate(pairs.tolist()):
+                groups = min(len(fine[i]), len(fine[j]))
+                bound[row] = np.minimum(fold(fine[i], groups), fold(fine[j], groups)).sum()
+            found = ids[pairs[bound >= needed(n[pairs[:, 0]], n[pairs[:, 1]], percent)]]
             found = np.unique(np.sort(found, axis=1), axis=0)
             return pa.RecordBatch.from_arrays([pa.array(found[:, 1]), pa.array(found[:, 0])], ["a", "b"])
 
@@ -241,18 +266,19 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id",
     """One row per document: id, n_shingles and component_id, the smallest id reachable by links."""
     texts = _texts(docs, id_col, text_col)
     described = _describe(texts, percent)
-    equal = described.where("n > 0").groupBy("same")
-    sets = materialise(
-        equal.agg(F.min("id").alias("id"), *[F.min(c).alias(c) for c in ("n", "pivots", "first", "point")]).where("id IS NOT NULL")
-    )
+    filled = described.where("n > 0 AND id IS NOT NULL")
+    equal = filled.groupBy("same").agg(F.min("id").alias("kept"), F.max("id").alias("last")).where("kept < last")
+    equal = materialise(equal.select("same", "kept"))
+    copies = filled.select("id", "same").join(broadcast_if_small(equal), "same").where("id > kept")
+    copies = materialise(copies.select(F.col("id").alias("copy"), "kept").distinct())
+    sets = filled.join(broadcast_if_small(copies.select("copy")), F.col("id") == F.col("copy"), "left_anti")
     known = _verify(_pivot_pairs(sets), texts, percent)
-    reached = components(known)
+    reached = broadcast_if_small(components(known))
     joined = sets.join(reached, sets["id"] == reached["node"], "left")
-    joined = materialise(joined.select("id", "n", "first", "point", F.coalesce("component", "id").alias("component")))
+    joined = joined.select("id", "n", "first", "point", F.coalesce("component", "id").alias("component"))
     links = known.unionByName(_verify(_candidates(joined, percent), texts, percent))
-    final = components(links)
-    classes = sets.join(final, sets["id"] == final["node"], "left").select("same", F.coalesce("component", "id").alias("component"))
-    labelled = described.select("id", "n", "same").join(materialise(classes), "same", "left")
+    final = components(links.unionByName(copies.select(F.col("copy").alias("a"), F.col("kept").alias("b"))))
+    labelled = described.select("id", "n").join(broadcast_if_small(final), F.col("id") == F.col("node"), "left")
     return labelled.select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )

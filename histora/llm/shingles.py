@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 WORDS = 5
+CHUNK = 1 << 19  # bytes of text hashed at a time
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 _CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -34,25 +35,52 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """One 64-bit hash for each word, in order."""
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass").translate(_LOWER), dtype=np.uint8)
+def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words."""
+    total = np.full(len(words) - size + 1, size, dtype=np.uint64)
+    for i in range(size):
+        total += words[i : len(words) - size + 1 + i] * _CODES[i]
+    return mix(total)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])]
+
+
+def _sets(texts: list[bytes], words: int) -> list[np.ndarray]:
+    data = np.frombuffer(b"\n".join(texts).translate(_LOWER), dtype=np.uint8)
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = ~_SPACE[data]
     edges = np.diff(inside)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_CODES[data] * _power(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
+    hashes = mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
+    borders = np.cumsum([0, *[len(t) + 1 for t in texts]])
+    first = np.searchsorted(starts, borders).tolist()
+    runs = _shingles(hashes, words) if len(hashes) >= words else hashes[:0]
+    out = []
+    for start, end in zip(first[:-1], first[1:], strict=True):
+        if end - start >= words:
+            out.append(_distinct(runs[start : end - words + 1]))
+        else:
+            out.append(_shingles(hashes[start:end], end - start) if end > start else hashes[:0])
+    return out
 
 
-def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
-    """Sorted distinct shingle hashes; a shorter text is one shingle, an empty one has none."""
-    found = word_hashes(text or "")
-    if not len(found):
-        return found
-    size = min(words, len(found))
-    total = np.full(len(found) - size + 1, size, dtype=np.uint64)
-    for i in range(size):
-        total = mix(total + found[i : len(found) - size + 1 + i])
-    return np.unique(total)
+def shingle_sets(texts: list[str | None], words: int = WORDS) -> list[np.ndarray]:
+    """Sorted distinct shingle hashes of each text.
+
+    A text with fewer words is one shingle; one without words has none.
+    """
+    out: list[np.ndarray] = []
+    held: list[bytes] = []
+    size = 0
+    for text in texts:
+        held.append((text or "").encode("utf-8", "surrogatepass"))
+        size += len(held[-1])
+        if size >= CHUNK:
+            out += _sets(held, words)
+            held, size = [], 0
+    return out + (_sets(held, words) if held else [])
