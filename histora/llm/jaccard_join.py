@@ -101,14 +101,14 @@ def _common_hashes(texts: DataFrame) -> np.ndarray:
 
 
 def _describe(texts: DataFrame, percent: int) -> DataFrame:
-    """id, n, same (a digest of the set), pivots, first (shingles to meet at) and point."""
+    """id, n, rare (shingles that few documents share), same (a digest of the set), pivots, first (shingles to meet at) and point."""
     common = texts.sparkSession.sparkContext.broadcast(_common_hashes(texts))  # at most COMMON_HASHES
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = common.value
         salts = np.random.default_rng(5).integers(1, 1 << 63, PIVOTS, dtype=np.uint64) | np.uint64(1)
         for batch in small_batches(batches):
-            rows: list[list] = [[] for _ in range(5)]
+            rows: list[list] = [[] for _ in range(6)]
             for found in shingle_sets(texts_of(batch)):
                 n = len(found)
                 pivots = (found * salts[:, None]).min(axis=1).view(np.int64) if n else found.view(np.int64)
@@ -118,15 +118,15 @@ def _describe(texts: DataFrame, percent: int) -> DataFrame:
                 first = ordered[: n - -(-percent * n // 100) + 1].view(np.int64) if n else found.view(np.int64)
                 groups = groups_for(n)
                 counts = np.bincount((found >> np.uint64(20)).astype(np.int64) % groups, minlength=groups)
-                values = (n, hashlib.blake2b(found.tobytes(), digest_size=16).digest(), pivots, first, counts.astype("<u2").tobytes())
+                values = (n, int((~late).sum()), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), pivots, first, counts.astype("<u2").tobytes())
                 for column, value in zip(rows, values, strict=True):
                     column.append(value)
-            kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *[pa.array(r, k) for r, k in zip(rows, kinds, strict=True)]], ["id", "n", "same", "pivots", "first", "point"]
+                [batch.column("id"), *[pa.array(r, k) for r, k in zip(rows, kinds, strict=True)]], ["id", "n", "rare", "same", "pivots", "first", "point"]
             )
 
-    fields = "id long, n long, same binary, pivots array<long>, first array<long>, point binary"
+    fields = "id long, n long, rare long, same binary, pivots array<long>, first array<long>, point binary"
     return materialise(texts.mapInArrow(describe, fields))
 
 
@@ -156,13 +156,17 @@ def _verify(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def _pivot_pairs(sets: DataFrame) -> DataFrame:
-    """Each document with the smallest one that shares a smallest hash with it."""
-    slots = sets.select("id", F.posexplode("pivots").alias("slot", "value"))
-    lowest = materialise(
-        slots.groupBy("slot", "value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").drop("high")
-    )
+    """Each document with the most typical one that shares a smallest hash with it.
+
+    The original of many copies has fewer shingles of its own than any copy, so
+    copies that differ from each other still meet at their original.
+    """
+    rank = F.struct("rare", "id").alias("rank")
+    slots = sets.select("id", rank, F.posexplode("pivots").alias("slot", "value"))
+    lowest = slots.groupBy("slot", "value").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+    lowest = materialise(lowest.where("low < high").drop("high"))
     met = slots.join(broadcast_if_small(lowest), ["slot", "value"]).groupBy("id").agg(F.min("low").alias("low"))
-    return materialise(met.where("low < id").select(F.col("id").alias("a"), F.col("low").alias("b")))
+    return materialise(met.where("low.id <> id").select(F.col("id").alias("a"), F.col("low.id").alias("b")))
 
 
 def search(sizes: np.ndarray, points: np.ndarray, groups: np.ndarray, sides: np.ndarray, percent: int = PERCENT) -> np.ndarray:
