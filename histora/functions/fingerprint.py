@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text form of a version's start inside its version id.
-VERSION_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+from histora.functions.timestamps import wall_clock_text
 
 
 def _col(c) -> Column:
@@ -43,7 +42,7 @@ def row_hash32(*cols) -> Column:
 def version_id(key_cols, start) -> Column:
     """MD5 of the business key and the version's start, joined by '|'."""
     parts = [_col(k).cast("string") for k in key_cols]
-    parts.append(F.date_format(_col(start), VERSION_TIME_FORMAT))
+    parts.append(wall_clock_text(_col(start)))
     return F.md5(F.concat_ws("|", *parts))
 
 

@@ -33,3 +33,9 @@ def flag_from_end(valid_to) -> Column:
     """'Y' exactly when the version is open."""
     end = F.col(valid_to) if isinstance(valid_to, str) else valid_to
     return F.when(end.isNull(), F.lit("Y")).otherwise(F.lit("N"))
+
+
+def wall_clock_text(ts) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.ffffff`` of a zoneless time, whatever the session's zone."""
+    text = (F.col(ts) if isinstance(ts, str) else ts).cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))

@@ -1,16 +1,21 @@
-"""Building histories once per session and input, and finding source tables.
+"""Building histories once per source content, and finding source tables.
 
-Several reports read the same history. A built history lives in the shared
-folder, so it is kept per session, keyed by the input file and its
-modification time, and reused. ``fresh=True`` always builds anew.
+Several reports read the same history, and a stopped job must go on where it
+was. So a job's folder is named for the content of its source tables: a digest
+over all rows, read through Spark, so that it works on any file system. The
+same content finds the same folder, also in another session, and resumes there;
+changed content gets a folder of its own. ``fresh=True`` always builds anew.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from histora.session import new_workspace, shared_root
 
 _BUILT: dict = {}
 
@@ -19,18 +24,24 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def _stamp(path: str):
-    try:
-        return os.stat(path).st_mtime_ns
-    except OSError:
-        return None
+def content_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the rows of some tables, whatever their order or files."""
+    parts = []
+    for path in paths:
+        df = spark.read.parquet(path)
+        row = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+        found = df.agg(F.count("*"), F.bit_xor(row), F.sum(row.cast("decimal(38,0)"))).first()
+        parts.append((df.schema.simpleString(), *map(str, found)))
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:20]
 
 
-def built(spark: SparkSession, what: str, inputs: list[str], make: Callable[[], object], fresh: bool = False):
-    """Return the object ``make()`` built for these inputs in this session."""
-    key = (spark.sparkContext.applicationId, what, tuple(inputs), tuple(_stamp(p) for p in inputs))
+def built(spark: SparkSession, what: str, inputs: list[str], make: Callable[[str], object], fresh: bool = False):
+    """Return the object that ``make(folder)`` built for the content of these inputs."""
+    digest = content_digest(spark, inputs)
+    key = (spark.sparkContext.applicationId, what, digest)
     if fresh or key not in _BUILT:
-        _BUILT[key] = make()
+        folder = new_workspace(spark, what) if fresh else f"{shared_root(spark)}/histora/{what}-{digest}"
+        _BUILT[key] = make(folder)
     return _BUILT[key]
 
 

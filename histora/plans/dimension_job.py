@@ -1,8 +1,8 @@
 """A dimension kept next to its history, refreshed after every accepted run.
 
 The first refresh is a full build (every version plus the unknown member);
-later ones upsert, by surrogate key, only the versions opened or closed after
-the dimension's high-water mark, and never delete a row. Each refresh writes
+later ones upsert, by surrogate key, only the versions opened or closed since
+the last one, and never delete a row. Each refresh writes
 ``dim/run=<stamp>/part=open`` (all open rows) and ``part=closed`` (rows closed
 by it) and is committed by a log row, so a stopped job resumes and every
 earlier version stays readable. The surrogate key of the written parts is
@@ -36,9 +36,6 @@ DIM_LOG = T.StructType(
     ]
 )
 
-# Deltas with at most this many rows are broadcast to the upsert's joins.
-BROADCAST_DELTA_KEYS = 2_000_000
-
 
 class KeyViolation(RuntimeError):
     """A dimension's surrogate key is NULL or repeated."""
@@ -119,11 +116,13 @@ class DimensionStore:
             raise KeyViolation(f"{row['bad']} dimension keys are NULL or repeated")
         return int(row["top"] or 0), row["mark"], int(row["closed"] or 0)
 
-    def refresh(self, history: DataFrame, run_ts: dt.datetime, changed_rows: int | None = None) -> None:
+    def refresh(self, history: DataFrame, run_ts: dt.datetime, closed: DataFrame | None = None) -> None:
         """Full build the first time, incremental upsert afterwards.
 
-        ``changed_rows`` (versions opened plus closed by the run, known from its
-        counts) bounds the delta; without it the delta is counted.
+        A refresh loads the versions with new surrogate keys and those that were
+        open in the dimension and are closed now, wherever their times lie.
+        ``closed`` holds the versions closed by the run, so that the others need
+        not be read; without it they are looked for in the whole history.
         """
         if any(r["run_ts"] == run_ts for r in self.log()):
             return
@@ -142,33 +141,20 @@ class DimensionStore:
             self._commit(run_ts, "full", None, 0, top, mark_after, open_path, closed_path if n_closed else None)
             return
         last = self.log()[-1]
-        current = self.version()
-        # The mark is kept in the log, so finding it never scans the dimension.
+        columns = self.version().columns
         mark = last["mark_after"]
-        if mark is None:
-            # Only the unknown member so far: load every version.
-            delta = dim_ops.dimension_rows(history, self.spec)
-        else:
-            delta = dim_ops.delta_rows(history, self.spec, mark)
-        n = delta.count() if changed_rows is None or mark is None else changed_rows
-        small = n <= BROADCAST_DELTA_KEYS
-        previous_open = self.spark.read.schema(current.schema).parquet(last["open_path"])
-        d = delta.select(*current.columns)
-        d_keys = d.select(sk)
-        if small:
-            d_keys = F.broadcast(d_keys)
-        # Open rows: previous open rows not in the delta, plus the delta's open rows.
-        new_open = previous_open.join(d_keys, sk, "left_anti").unionByName(d.where(is_open))
-        # Closed rows to append: delta rows closed now that were open before, or
-        # that the dimension never held (keys above its largest key).
-        open_keys = previous_open.select(sk)
-        closed = d.where(~is_open)
-        appended = closed.join(open_keys, sk, "left_semi").unionByName(
-            closed.where(F.col(sk) > F.lit(int(last["max_key"])))
-        )
+        known = F.col(sk) <= F.lit(int(last["max_key"]))
+        previous_open = self.spark.read.schema(self._schema).parquet(last["open_path"])
+        rows = dim_ops.dimension_rows(history, self.spec).select(*columns)
+        ended = rows if closed is None else dim_ops.dimension_rows(closed, self.spec).select(*columns)
+        ended = ended.where(known & ~is_open).join(previous_open.select(sk), sk, "left_semi").select(*columns)
+        opened = rows.where(~known)
+        n = opened.count() + ended.count()
+        new_open = previous_open.join(ended.select(sk), sk, "left_anti").select(*columns).unionByName(opened.where(is_open))
+        appended = ended.unionByName(opened.where(~is_open))
         parts = new_open.withColumn("part", F.lit("open")).unionByName(appended.withColumn("part", F.lit("closed")))
         parts.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/dim/run={label}")
-        written = self.spark.read.schema(current.schema.add("part", T.StringType())).parquet(
+        written = self.spark.read.schema(T.StructType(list(self._schema.fields)).add("part", T.StringType())).parquet(
             f"{self.path}/dim/run={label}"
         )
         # The refresh keeps every other key as it was; checking the new parts suffices.
@@ -189,12 +175,14 @@ class DimensionStore:
         for row in store.log():
             if row["status"] != "applied" or row["run_ts"] in done:
                 continue
-            changed = row["inserts"] + row["updates"] + row["deletes"]
-            self.refresh(store.history(upto=row["run_ts"]), row["run_ts"], changed_rows=changed)
+            self.refresh(store.history(upto=row["run_ts"]), row["run_ts"], self._closed_by(store, row))
         return self
 
     def after_run(self, store: HistoryStore, result: RunResult) -> None:
         """Hook for ``run_snapshot``: refresh after every accepted run."""
         if result.status == "applied":
-            changed = result.inserts + result.updates + result.deletes
-            self.refresh(store.history(), result.run_ts, changed_rows=changed)
+            self.refresh(store.history(), result.run_ts, self._closed_by(store, store.applied()[-1]))
+
+    def _closed_by(self, store: HistoryStore, run) -> DataFrame:
+        """The history versions that a logged run closed."""
+        return self.spark.read.parquet(run["closed_path"]) if run["closed_path"] else store.history().limit(0)

@@ -124,9 +124,8 @@ class EmployeeBuild:
 def build_employee(spark: SparkSession, source_dir: str, fresh: bool = False) -> EmployeeBuild:
     """History tracking both names after every accepted run."""
 
-    def make():
+    def make(root):
         extract = employee_extract(spark, source_dir)
-        root = new_workspace(spark, "employee")
         store = HistoryStore(spark, f"{root}/history", EMPLOYEE, staged_types(extract, EMPLOYEE), source="employee")
         run_snapshot(spark, extract, EMPLOYEE, "", store=store)
         return EmployeeBuild(store)
@@ -137,9 +136,9 @@ def build_employee(spark: SparkSession, source_dir: str, fresh: bool = False) ->
 def build_employee_dimension(spark: SparkSession, source_dir: str, fresh: bool = False) -> DimensionStore:
     """The employee dimension, refreshed after every accepted run of the history."""
 
-    def make():
+    def make(root):
         store = build_employee(spark, source_dir, fresh=fresh).store
-        dims = DimensionStore(spark, new_workspace(spark, "employee-dimension"), EMPLOYEE, history=store.history)
+        dims = DimensionStore(spark, root, EMPLOYEE, history=store.history)
         return dims.follow(store)
 
     return built(spark, "employee_dimension", [table_path(source_dir, "employee_extract")], make, fresh)
@@ -168,9 +167,9 @@ def employee_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_by_time(spark: SparkSession, source_dir: str, fresh: bool = False) -> HistoryStore:
     """History whose versions start at the source's ``updated_at``."""
 
-    def make():
+    def make(root):
         extract = employee_extract(spark, source_dir)
-        return run_snapshot(spark, extract, EMPLOYEE_BY_TIME, new_workspace(spark, "employee-by-time"))
+        return run_snapshot(spark, extract, EMPLOYEE_BY_TIME, root)
 
     return built(spark, "employee_by_time", [table_path(source_dir, "employee_extract")], make, fresh)
 
@@ -197,7 +196,7 @@ def changed_by_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
 def employee_snapshot_add_tracked_column(spark: SparkSession, source_dir: str) -> DataFrame:
     """History where ``department`` becomes tracked from the first run that has values."""
 
-    def make():
+    def make(root):
         extract = employee_extract(spark, source_dir)
         first_with = (
             extract.where(F.col("department").isNotNull())
@@ -210,7 +209,7 @@ def employee_snapshot_add_tracked_column(spark: SparkSession, source_dir: str) -
             return wider if first_with is not None and run_ts >= first_with else EMPLOYEE
 
         return run_snapshot(
-            spark, extract, EMPLOYEE, new_workspace(spark, "employee-department"),
+            spark, extract, EMPLOYEE, root,
             spec_for_run=spec_for_run,
         )
 
@@ -330,10 +329,9 @@ class ReservedKey(ValueError):
 def build_migration(spark: SparkSession, source_dir: str, fresh: bool = False) -> HistoryStore:
     """Imported history continued by every accepted weekly run."""
 
-    def make():
+    def make(root):
         extract = employee_extract(spark, source_dir)
         imported = imported_history(spark, source_dir)
-        root = new_workspace(spark, "employee-migration")
         types = imported_types(imported, EMPLOYEE_IMPORTED)
         store = HistoryStore(spark, f"{root}/history", EMPLOYEE_IMPORTED, types)
         seed_from_import(spark, store, imported)
@@ -348,13 +346,13 @@ def build_migration_dimension(spark: SparkSession, source_dir: str, fresh: bool
     """Dimension over the continued history: full build at the first accepted
     run (the unknown member stamped with it), incremental afterwards."""
 
-    def make():
+    def make(root):
         store = build_migration(spark, source_dir, fresh=fresh)
         if store.history().where(F.col("employee_key") == dim_ops.UNKNOWN_KEY).limit(1).count():
             raise ReservedKey("a history version uses surrogate key 0")
         runs = store.applied_runs()
         dims = DimensionStore(
-            spark, new_workspace(spark, "employee-migration-dimension"), EMPLOYEE_IMPORTED,
+            spark, root, EMPLOYEE_IMPORTED,
             built_at=runs[0] if runs else None, history=store.history,
         )
         return dims.follow(store)

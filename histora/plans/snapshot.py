@@ -78,7 +78,7 @@ def run_snapshot(
             continue
         if spec_for_run is not None:
             _use_spec(store, extract, spec_for_run(verdict.run_ts))
-        result = store.apply(stage(run_rows(extract, verdict.run_ts), store.spec), verdict.run_ts)
-        if after_run is not None:
+        result = store.apply_or_reject(stage(run_rows(extract, verdict.run_ts), store.spec), verdict.run_ts)
+        if after_run is not None and result.status != "rejected":
             after_run(store, result)
     return store

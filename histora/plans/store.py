@@ -287,6 +287,13 @@ class HistoryStore:
             self._commit(run_ts, REJECTED, reason=reason)
         return RunResult(run_ts, REJECTED, reason=reason)
 
+    def apply_or_reject(self, staged: DataFrame, run_ts: dt.datetime) -> RunResult:
+        """``apply``, but a run that comes too late is logged as rejected."""
+        try:
+            return self.apply(staged, run_ts)
+        except StaleRun as late:
+            return self.reject(run_ts, str(late))
+
     def apply(self, staged: DataFrame, run_ts: dt.datetime) -> RunResult:
         """Classify a staged run against the open versions and commit the result.
 
@@ -295,7 +302,7 @@ class HistoryStore:
         """
         spec = self.spec
         if self.has_run(run_ts):
-            prior = [r for r in self.log() if r["run_ts"] == run_ts][-1]
+            prior = [r for r in self.log() if r["run_ts"] == run_ts and r["status"] != COMPACTED][-1]
             return RunResult(run_ts, prior["status"], prior["inserts"], prior["updates"], prior["deletes"], prior["open_rows"])
         self.check_drift(staged)
         last = self.last_applied()

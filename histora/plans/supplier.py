@@ -64,9 +64,8 @@ class SupplierBuild:
 def build_supplier(spark: SparkSession, source_dir: str, spec: ScdSpec = SUPPLIER, fresh: bool = False) -> SupplierBuild:
     """The supplier history after every accepted run."""
 
-    def make():
+    def make(root):
         extract = supplier_extract(spark, source_dir)
-        root = new_workspace(spark, "supplier")
         store = HistoryStore(spark, f"{root}/history", spec, staged_types(extract, spec), source="supplier")
         run_snapshot(spark, extract, spec, "", store=store)
         return SupplierBuild(store)
@@ -79,9 +78,9 @@ def build_supplier_dimension(spark: SparkSession, source_dir: str, fresh: bool =
     """The supplier dimension, refreshed after every accepted run of the history
     (a full build at the first, incremental upserts afterwards)."""
 
-    def make():
+    def make(root):
         store = build_supplier(spark, source_dir, fresh=fresh).store
-        dims = DimensionStore(spark, new_workspace(spark, "supplier-dimension"), SUPPLIER, history=store.history)
+        dims = DimensionStore(spark, root, SUPPLIER, history=store.history)
         return dims.follow(store)
 
     return built(spark, "supplier_dimension", [table_path(source_dir, "supplier_extract")], make, fresh)

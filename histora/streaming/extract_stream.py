@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from histora.functions.timestamps import wall_clock_text
 from histora.operators.stage import stage
 from histora.plans.store import HistoryStore
 from histora.sources.extracts import run_rows, verdicts
@@ -25,7 +26,6 @@ from histora.spec import ScdSpec
 
 log = logging.getLogger("histora.streaming")
 
-RUN_LABEL = "yyyyMMddHHmmssSSSSSS"
 
 
 class ExtractStreamHistory:
@@ -59,7 +59,7 @@ class ExtractStreamHistory:
         """``foreachBatch`` body: land the rows, then apply the runs now complete."""
         label = f"batch={int(batch_id):012d}"
         (
-            batch.withColumn("run", F.date_format("run_ts", RUN_LABEL))
+            batch.withColumn("run", F.regexp_replace(wall_clock_text("run_ts"), "[^0-9]", ""))
             .write.mode("overwrite")
             .partitionBy("run")
             .parquet(f"{self.landing}/{label}")
@@ -85,7 +85,7 @@ class ExtractStreamHistory:
                 log.warning("rejected run %s: %s", verdict.run_ts, verdict.reason)
                 self.store.reject(verdict.run_ts, verdict.reason)
                 continue
-            self.store.apply(stage(run_rows(landed, verdict.run_ts), self.spec), verdict.run_ts)
+            self.store.apply_or_reject(stage(run_rows(landed, verdict.run_ts), self.spec), verdict.run_ts)
 
     def run(self, source: DataFrame, checkpoint: str, input_complete: bool = True) -> HistoryStore:
         """Drain the stream (available-now trigger).
