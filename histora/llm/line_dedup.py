@@ -50,7 +50,7 @@ def drop_boilerplate(
     at least ``min_pages``, contain it.
     """
     host = F.coalesce(F.col(host_col), F.lit(""))
-    lines = F.filter(F.transform(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), F.trim), lambda s: s != "")
+    lines = F.filter(F.transform(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), lambda s: F.trim(s)), lambda s: s != "")
     split = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row"), host.alias("host"), lines.alias("lines"))
     hashed = materialise(split.select("host", F.array_distinct(F.transform("lines", lambda s: F.xxhash64(s))).alias("lines")))
     totals = hashed.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)

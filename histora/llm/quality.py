@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -126,9 +127,7 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
     """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
 
     @F.pandas_udf("double")
-    def score(texts: Iterator) -> Iterator:
-        import pandas as pd
-
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer, weights = model.scorer(), np.array(model.weights)
         for column in texts:
             z = _inputs([scorer.features(t or "") for t in column]) @ weights

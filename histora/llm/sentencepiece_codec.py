@@ -135,9 +135,11 @@ class Codec:
     def _learn(self, words: list[str]) -> None:
         """Encode new words with both libraries."""
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        plain = [w.replace(MARKER, " ") for w in words]
         lead = int(self.model.dummy_prefix)
-        checked = self.reference.encode([p[lead:] if p.startswith(" ") else p for p in plain], num_threads=1)
+        blank = [self.by_word and not w.strip(MARKER) for w in words]  # blanks at a text's end need a word before them
+        plain = [w.replace(MARKER, " ") for w in words]
+        plain = [f"a{p}" if alone else p[lead:] if p.startswith(" ") else p for p, alone in zip(plain, blank, strict=True)]
+        checked = [ids[alone:] for ids, alone in zip(self.reference.encode(plain, num_threads=1), blank, strict=True)]
         for word, got, wanted in zip(words, found, checked, strict=True):
             self.words[word] = np.array(got.ids, dtype=np.int32).tobytes()
             if got.ids != wanted:
