@@ -101,7 +101,7 @@ def _common_hashes(texts: DataFrame) -> np.ndarray:
 
 
 def _describe(texts: DataFrame, percent: int) -> DataFrame:
-    """id, n, rare (shingles that few documents share), same (a digest of the set), pivots, first (shingles to meet at) and point."""
+    """id, n, rare (shingles that few documents share), same (a digest of the set), pivots, first (shingles to meet at), point and row (a number of its own)."""
     common = texts.sparkSession.sparkContext.broadcast(_common_hashes(texts))  # at most COMMON_HASHES
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +127,7 @@ def _describe(texts: DataFrame, percent: int) -> DataFrame:
             )
 
     fields = "id long, n long, rare long, same binary, pivots array<long>, first array<long>, point binary"
-    return materialise(texts.mapInArrow(describe, fields))
+    return materialise(texts.mapInArrow(describe, fields).withColumn("row", F.monotonically_increasing_id()))
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -211,17 +211,18 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) from different components that share a place and pass the bound.
 
     Near copies meet at many places; of places with the same visitors one is searched.
-    ``sets`` has id, n, first, point and component.
+    Visitors are told apart by ``row``, since one id may have several texts.
+    ``sets`` has row, id, n, first, point and component, and each row once.
     """
-    places = sets.select("id", "component", F.explode("first").alias("place"))
+    places = sets.select("row", "component", F.explode("first").alias("place"))
     busy = places.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     busy = materialise(busy.where("low < high").select("place"))
-    meeting = materialise(places.select("id", "place").join(broadcast_if_small(busy, PLACES_BROADCAST_ROWS), "place"))
-    who = [F.bit_xor(F.xxhash64("id", F.lit(salt))).alias(f"who{salt}") for salt in (1, 2)]
+    meeting = materialise(places.select("row", "place").join(broadcast_if_small(busy, PLACES_BROADCAST_ROWS), "place"))
+    who = [F.bit_xor(F.xxhash64("row", F.lit(salt))).alias(f"who{salt}") for salt in (1, 2)]
     met = meeting.groupBy("place").agg(F.count("*").alias("members"), *who)
     once = materialise(met.groupBy("members", "who1", "who2").agg(F.min("place").alias("place")).select("place", "members"))
-    dealt = deal_blocks(meeting.join(broadcast_if_small(once), "place"), F.col("members"), F.col("id"), BLOCK_ROWS)
-    rows = dealt.join(sets.select("id", "n", "component", "point"), "id")
+    dealt = deal_blocks(meeting.join(broadcast_if_small(once), "place"), F.col("members"), F.col("row"), BLOCK_ROWS)
+    rows = dealt.join(sets.select("row", "id", "n", "component", "point"), "row")
     key = ["place", "left", "right"]
     rows = rows.select(*key, "block", "id", "n", "component", "point").repartition(*key).sortWithinPartitions(*key)
 
@@ -271,17 +272,18 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id",
     texts = _texts(docs, id_col, text_col)
     described = _describe(texts, percent)
     filled = described.where("n > 0 AND id IS NOT NULL")
-    equal = filled.groupBy("same").agg(F.min("id").alias("kept"), F.max("id").alias("last")).where("kept < last")
-    equal = materialise(equal.select("same", "kept"))
-    copies = filled.select("id", "same").join(broadcast_if_small(equal), "same").where("id > kept")
-    copies = materialise(copies.select(F.col("id").alias("copy"), "kept").distinct())
-    sets = filled.join(broadcast_if_small(copies.select("copy")), F.col("id") == F.col("copy"), "left_anti")
+    equal = filled.groupBy("same").agg(F.min("id").alias("kept"), F.min_by("row", "id").alias("stays"), F.count("*").alias("times"))
+    equal = materialise(equal.where("times > 1").drop("times"))
+    copies = filled.select("row", "id", "same").join(broadcast_if_small(equal), "same").where("row <> stays")
+    copies = materialise(copies.select("row", F.col("id").alias("copy"), "kept"))
+    sets = filled.join(broadcast_if_small(copies.select("row")), "row", "left_anti")  # each set of shingles once
     known = _verify(_pivot_pairs(sets), texts, percent)
     reached = broadcast_if_small(components(known))
     joined = sets.join(reached, sets["id"] == reached["node"], "left")
-    joined = joined.select("id", "n", "first", "point", F.coalesce("component", "id").alias("component"))
+    joined = joined.select("row", "id", "n", "first", "point", F.coalesce("component", "id").alias("component"))
     links = known.unionByName(_verify(_candidates(joined, percent), texts, percent))
-    final = components(links.unionByName(copies.select(F.col("copy").alias("a"), F.col("kept").alias("b"))))
+    equals = copies.where("copy <> kept").select(F.col("copy").alias("a"), F.col("kept").alias("b")).distinct()
+    final = components(links.unionByName(equals))
     labelled = described.select("id", "n").join(broadcast_if_small(final), F.col("id") == F.col("node"), "left")
     return labelled.select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")

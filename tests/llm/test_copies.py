@@ -34,6 +34,23 @@ def test_near_copies(docs, no_docs):
     assert near_copies(no_docs).count() == 0
 
 
+def test_near_copies_of_repeated_rows_equal_brute_force(spark):
+    """Chains of overlapping made-up texts, all stored twice; some ids have a second text."""
+    rows = [(10 * c + i, " ".join(f"c{c}w{w}" for w in range(5 * i, 5 * i + 64))) for c in range(12) for i in range(6)]
+    rows += [(10 * c, rows[6 * c + 9][1]) for c in range(0, 10, 4)]  # equal to a text of the next chain
+    rows += [(10 * c + 5, rows[6 * c + 15][1] + " end") for c in range(1, 9, 4)]
+    sets = [(i, {tuple(words[k : k + 5]) for k in range(len(words) - 4)}) for i, words in ((i, t.split()) for i, t in rows)]
+    group = {i: i for i, _ in rows}
+    for i, left in sets:
+        for j, right in sets:
+            if group[i] != group[j] and 100 * len(left & right) >= 80 * len(left | right):
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    found = near_copies(spark.createDataFrame(rows * 2, "doc_id long, text string").repartition(3)).collect()
+    assert len(found) == 2 * len(rows)
+    assert {(r["doc_id"], r["component_id"]) for r in found} == set(group.items())
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     links = spark.createDataFrame([*chain, *[(7, i) for i in range(8, 60)], (3, 3)], "a long, b long")
