@@ -45,6 +45,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ANCHOR = re.compile(r"[0-9@]")
 _DIGIT = re.compile(r"[0-9]")
 _ADDRESS = re.compile(r"[^\s@]+@[^\s@]+\.[A-Za-z0-9-]+")
+_LOCAL = re.compile(r"[\w.%+\u0300-\u036f-]")  # with combining accents
+_DOMAIN = re.compile(r"@[\w.\u0300-\u036f-]*\.[A-Za-z0-9-]+")
 
 
 def passes_check_digit(digits: str) -> bool:
@@ -82,16 +84,43 @@ def rule_spans(text: str, check_digit: bool = True) -> list[Span]:
 
 
 def stretches(text: str) -> list[tuple[int, int]]:
-    """Surroundings of all digits and at signs, joined where they touch."""
-    at = np.flatnonzero(np.isin(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), _ANCHORS))
+    """Surroundings of all digits and at signs, joined where they touch.
+
+    Around an at sign they reach past the next white space on both sides, since
+    the parts of an address can have any length.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    at = np.flatnonzero(np.isin(codes, _ANCHORS))
     if not len(at):
         return []
-    breaks = np.flatnonzero(np.diff(at) > 2 * MARGIN)
-    starts, ends = at[np.concatenate([[0], breaks + 1])], at[np.concatenate([breaks, [len(at) - 1]])]
-    return [(max(0, int(s) - MARGIN), min(len(text), int(e) + 1 + MARGIN)) for s, e in zip(starts, ends, strict=True)]
+    starts, ends = at - MARGIN, at + 1 + MARGIN
+    signs = codes[at] == ord("@")
+    if signs.any():
+        blanks = np.concatenate([[-1], np.flatnonzero(_BLANK[np.minimum(codes, len(_BLANK) - 1)]), [len(codes)]])
+        after = np.searchsorted(blanks, at[signs])
+        starts[signs] = np.minimum(starts[signs], blanks[after - 1])
+        ends[signs] = np.maximum(ends[signs], blanks[after] + 1)
+    starts, ends = np.minimum.accumulate(starts[::-1])[::-1], np.maximum.accumulate(ends)
+    breaks = np.flatnonzero(starts[1:] >= ends[:-1])
+    starts, ends = starts[np.concatenate([[0], breaks + 1])], ends[np.concatenate([breaks, [len(at) - 1]])]
+    return [(max(0, int(s)), min(len(text), int(e))) for s, e in zip(starts, ends, strict=True)]
 
 
 _ANCHORS = np.array([ord(c) for c in "0123456789@"], dtype="<u4")
+_BLANK = np.array([chr(c).isspace() for c in range(0x3002)])  # no white space comes later
+
+
+def whole_address(text: str, start: int, end: int) -> tuple[int, int]:
+    """The whole e-mail address of which ``text[start:end]`` holds the at sign and perhaps not all characters."""
+    at = text.find("@", start, end)
+    domain = _DOMAIN.match(text, at) if at >= 0 else None
+    if not domain or text.find("@", at + 1, end) >= 0:
+        return start, end
+    while start < at and text[start] in " .,:;()<>[]{}\"'":
+        start += 1
+    while start > 0 and _LOCAL.match(text[start - 1]):
+        start -= 1
+    return start, domain.end()
 
 
 def _windows(classes: np.ndarray) -> np.ndarray:
@@ -132,13 +161,17 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
                 kind, e = (int(tags[s]) - 1) // 2, s + 1
                 while e < len(tags) and tags[e] == 2 * kind + 2:
                     e += 1
-                piece = texts[row][start + s : start + e]
+                first_at, last = whole_address(texts[row], start + s, start + e) if kind == 0 else (start + s, start + e)
+                piece = texts[row][first_at:last]
                 lead, piece = len(piece) - len(piece.lstrip(" .,:")), piece.strip(" .,:")
                 if is_valid(kind, piece):
-                    found[row].append((kind, start + s + lead, start + s + lead + len(piece)))
+                    found[row].append((kind, first_at + lead, first_at + lead + len(piece)))
 
     total = 0
     for row, start, end in places:
+        if held and (len(held) + 1) * (end - start) > BATCH * WINDOW:  # all are padded to the longest
+            settle()
+            held, total = [], 0
         own = _windows(classes_of(texts[row][start:end]))
         held.append((row, start, end, own))
         total += len(own)

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from histora.llm.char_tagger import train_tagger
 from histora.llm.chat_format import conversation_digest, format_conversations, read_turns
 from histora.llm.language_id import fit_languages, identify
 from histora.llm.line_dedup import drop_boilerplate, host_of, lines_of_html
 from histora.llm.packing import pack
-from histora.llm.personal_data import KINDS, find_personal_data, find_spans, mask_personal_data, rule_spans
+from histora.llm.personal_data import KINDS, find_personal_data, find_spans, label_windows, mask, mask_personal_data, rule_spans
 from histora.llm.quality import fit_quality, keep_good, score_quality
 from histora.llm.sentencepiece_codec import decode_documents, encode_documents
 
@@ -93,3 +95,22 @@ def test_personal_data_rules_and_mask(docs, no_docs):
     assert find_personal_data(docs, None).where("size(spans) = 0").count() == 12
     assert mask_personal_data(docs, None).where("text IS NULL").count() == 1
     assert find_personal_data(no_docs, None).count() == 0
+
+
+def test_long_addresses_outside_ascii_are_masked_whole():
+    """Invented addresses; the tagger learns from invented ASCII ones."""
+    chance = random.Random(2)
+    word = lambda: "".join(chance.choices("abcdefghilmnoprstuvw", k=chance.randint(2, 12)))
+    name = lambda most: chance.choice(".-").join(word() for _ in range(chance.randint(1, most)))
+    texts = [f"{word()} {word()} {name(3)}@{name(2)}.{word()[:3]} {word()} {word()} {chance.randint(1, 9999)} {word()}" for _ in range(600)]
+    rows = [row for text in texts for row in label_windows(text, rule_spans(text))]
+    classes, tags = (np.array([np.frombuffer(r[i], np.uint8) for r in rows]) for i in (0, 1))
+    tagger = train_tagger(classes, tags, 2 * len(KINDS) + 1)
+    addresses = [
+        "info@münchen-tourismus.de",
+        "andré@mail.departement.fr",
+        "geschäftsführung.süddeutschland@verkehrsbetriebe-österreich.example.com",
+    ]
+    texts = [f"please write to {a} for more" for a in addresses]
+    masked = [mask(t, spans) for t, (_, spans) in zip(texts, find_spans(tagger, texts), strict=True)]
+    assert masked == ["please write to [EMAIL] for more"] * 3
