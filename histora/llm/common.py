@@ -46,6 +46,13 @@ def hash_sample(df: DataFrame, by: Column, rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(by, F.lit(17)), F.lit(_BUCKETS)) < share)
 
 
+def hash_sample_each(df: DataFrame, group: str, by: Column, rows: int) -> DataFrame:
+    """``hash_sample`` of about ``rows`` rows for each value of ``group``, of which there are few."""
+    share = df.groupBy(group).agg((F.lit(_BUCKETS * rows) / F.count("*")).alias("_share"))
+    drawn = F.pmod(F.xxhash64(by, F.lit(17)), F.lit(_BUCKETS)) < F.col("_share")
+    return df.join(F.broadcast(share), group).where(drawn).drop("_share")
+
+
 def texts_of(batch: pa.RecordBatch, name: str = "text") -> list[str]:
     """A text column as strings, nulls as empty texts."""
     return [t or "" for t in batch.column(name).to_pylist()]

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histora.llm.common import hash_sample, small_batches, texts_of
+from histora.llm.common import hash_sample_each, materialise, small_batches, texts_of
 
 UNKNOWN = "und"
 TRAINING_ROWS = 6000
@@ -65,27 +65,33 @@ class LanguageModel:
 
 
 def _log_shares(counts: list[dict[str, int]]) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies by language, less their mean over the languages."""
+    """Smoothed log frequencies by language, less their mean over the languages.
+
+    An unseen key gets the same floor in every language, so that one with few
+    texts does not win by words that it lacks.
+    """
     keys = list(dict.fromkeys(key for found in counts for key in found))
     table = np.array([[found.get(key, 0) for found in counts] for key in keys], dtype=float).reshape(len(keys), len(counts))
-    logs = np.log((table + 0.5) / (table.sum(axis=0) + 1))
+    totals = table.sum(axis=0) + 1
+    logs = np.log(table / totals + 0.5 / totals.max(initial=1))
     return dict(zip(keys, logs - logs.mean(axis=1, keepdims=True), strict=True))
 
 
 def fit_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on (id, text, lang) rows: the whole texts of about ``rows`` of them.
+    """Fit on (id, text, lang) rows: the whole texts of about ``rows`` of each language.
 
-    The model keeps the ``MODEL_WORDS`` most frequent words; n-grams are counted
-    over the same words.
+    The model keeps the ``MODEL_WORDS`` most frequent words of each language;
+    n-grams are counted over the same words.
     """
-    sample = hash_sample(labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()), F.col("id"), rows)
+    sample = hash_sample_each(labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()), "lang", F.col("id"), rows)
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word")
     counted = sample.select("lang", word).groupBy("lang", "word").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_WORD_COUNT)
-    top = counted.orderBy(F.col("n").desc(), "word", "lang").limit(MODEL_WORDS).collect()
+    counted = materialise(counted)
+    languages = tuple(sorted(r["lang"] for r in counted.select("lang").distinct().collect()))
     by_language: dict[str, dict[str, int]] = {}
-    for lang, word, n in top:
-        by_language.setdefault(lang, {})[word] = n
-    languages = tuple(sorted(by_language))
+    for lang in languages:
+        own = counted.where(F.col("lang") == lang).select("word", "n")
+        by_language[lang] = dict(map(tuple, own.orderBy(F.col("n").desc(), "word").limit(MODEL_WORDS).collect()))
     parts = {
         size: [Counter(g for w in by_language[lang] for g in grams(w, size)) for lang in languages]
         for size in range(1, LONGEST + 1)
@@ -99,7 +105,7 @@ def fit_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageMod
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id, lang_pred and score (the winner's share of the probability, 0 to 1)."""
-    broadcast = docs.sparkSession.sparkContext.broadcast(model)  # bounded by MODEL_WORDS
+    broadcast = docs.sparkSession.sparkContext.broadcast(model)  # bounded by MODEL_WORDS a language
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = broadcast.value

@@ -74,6 +74,16 @@ def test_language_of_held_out_texts(spark, medium, docs):
     assert {odd[i] for i in (4, 5, 6)} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    """Two made-up languages, one with a share of 1 in 200."""
+    chance = random.Random(6)
+    vocabulary = {lang: ["".join(chance.choices(letters, k=6)) for _ in range(40)] for lang, letters in (("aa", "abcdefgh"), ("bb", "efghijkl"))}
+    rows = [(i, " ".join(chance.choices(vocabulary[lang], k=30)), lang) for i in range(4000) for lang in ["aa" if i % 200 else "bb"]]
+    source = spark.createDataFrame(rows, "id long, text string, lang string")
+    found = identify(source, fit_languages(source.where("id % 400 <> 0"), rows=50), id_col="id").join(source, "id")
+    assert found.where("lang = lang_pred").count() == 4000
+
+
 def test_quality_of_held_out_texts(spark, medium, docs):
     labels = spark.read.parquet(f"{medium}/labels.parquet")
     known = spark.read.parquet(f"{medium}/documents.parquet").join(labels, "doc_id").withColumnRenamed("doc_id", "id")
