@@ -64,6 +64,9 @@ class ExtractStreamHistory:
             .partitionBy("run")
             .parquet(f"{self.landing}/{label}")
         )
+        for row in batch.groupBy("run_ts").count().collect():
+            if self.store.has_run(row["run_ts"]):
+                log.warning("%d rows arrived for run %s, which is already judged; they are not applied", row["count"], row["run_ts"])
         batch.select("run_ts").distinct().write.mode("overwrite").parquet(f"{self.root}/seen/{label}")
         self.apply_complete(final=False)
 
@@ -87,11 +90,12 @@ class ExtractStreamHistory:
                 continue
             self.store.apply_or_reject(stage(run_rows(landed, verdict.run_ts), self.spec), verdict.run_ts)
 
-    def run(self, source: DataFrame, checkpoint: str, input_complete: bool = True) -> HistoryStore:
+    def run(self, source: DataFrame, checkpoint: str, input_complete: bool = False) -> HistoryStore:
         """Drain the stream (available-now trigger).
 
         With ``input_complete`` the input has ended, so the last run seen is
-        complete too and is applied; otherwise it waits for a later run.
+        complete too and is applied; otherwise it waits for a later run. Rows
+        that arrive for a run already judged are logged and change nothing.
         """
         query = (
             source.writeStream.foreachBatch(self.process_batch)
