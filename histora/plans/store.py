@@ -6,7 +6,6 @@ Layout under the store's folder::
     closed/run=<stamp>/   versions the run closed (append-only, never rewritten)
     changes/run=<stamp>/  the run's change set (insert / update / delete rows)
     log/run=<stamp>/      one row: status, counts, largest key, paths
-    compacted/upto=<stamp>/  closed parts merged by ``compact()`` (optional)
 
 A run's parts are written first and its log row last, so the log row is the
 commit; the log doubles as the audit table of the history (one row per run,
@@ -54,7 +53,7 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
-APPLIED, REJECTED, SEEDED, COMPACTED = "applied", "rejected", "seeded", "compacted"
+APPLIED, REJECTED, SEEDED = "applied", "rejected", "seeded"
 
 
 class StaleRun(RuntimeError):
@@ -191,59 +190,16 @@ class HistoryStore:
     def history(self, upto: dt.datetime | None = None) -> DataFrame:
         """Every version: committed closed parts plus the latest open part.
 
-        With ``upto``, the history as it stood right after that run. The
-        latest compaction at or before that point stands in for the closed
-        parts it merged.
+        With ``upto``, the history as it stood right after that run.
         """
         applied = self.applied()
         if upto is not None:
             applied = [r for r in applied if r["status"] == SEEDED or r["run_ts"] <= upto]
-        last_run = max((r["run_ts"] for r in applied if r["status"] == APPLIED), default=None)
-        compactions = [
-            r for r in self.log()
-            if r["status"] == COMPACTED and last_run is not None and r["run_ts"] <= last_run
-        ]
-        paths = []
-        if compactions:
-            cut = compactions[-1]
-            paths.append(cut["closed_path"])
-            applied_after = [r for r in applied if r["status"] == APPLIED and r["run_ts"] > cut["run_ts"]]
-            paths += [r["closed_path"] for r in applied_after if r["closed_path"]]
-        else:
-            paths += [r["closed_path"] for r in applied if r["closed_path"]]
+        paths = [r["closed_path"] for r in applied if r["closed_path"]]
         if applied and applied[-1]["open_path"]:
             paths.append(applied[-1]["open_path"])
         return self._read(paths, self.schema()).select(*self.spec.history_columns())
 
-    def compact(self, files: int | None = None) -> str | None:
-        """Merge every committed closed part into one part.
-
-        After years of runs a history would be read from one small part per
-        run; compaction rewrites them as one part (``files`` files, default:
-        as Spark writes them) and records it in the log. Readers use it for
-        any moment at or after its cut; the merged parts are left in place.
-        """
-        last_run = self.last_applied()
-        if last_run is None:
-            return None
-        closed = self.history().where(F.col("valid_to").isNotNull())
-        if files:
-            closed = closed.repartition(files)
-        path = f"{self.path}/compacted/upto={stamp(last_run)}"
-        closed.write.mode("overwrite").parquet(path)
-        log = self.log()
-        seq = (log[-1]["seq"] + 1) if log else 0
-        values = (seq, self.source, last_run, COMPACTED, None, self.max_key(), 0, 0, 0, 0, None, path, None)
-        row = self.spark.range(1).select(
-            *[
-                (ts_lit(v) if isinstance(v, dt.datetime) else F.lit(v)).cast(f.dataType).alias(f.name)
-                for v, f in zip(values, LOG_SCHEMA.fields)
-            ]
-        )
-        row.write.mode("overwrite").parquet(f"{self.path}/log/run=compacted-{stamp(last_run)}")
-        self._log_cache = log + [Row(**dict(zip(LOG_SCHEMA.fieldNames(), values)))]
-        return path
-
     def change_sets(self, upto: dt.datetime | None = None) -> DataFrame:
         paths = [
             r["changes_path"]
@@ -302,7 +258,7 @@ class HistoryStore:
         """
         spec = self.spec
         if self.has_run(run_ts):
-            prior = [r for r in self.log() if r["run_ts"] == run_ts and r["status"] != COMPACTED][-1]
+            prior = [r for r in self.log() if r["run_ts"] == run_ts and r["status"] in (APPLIED, REJECTED)][-1]
             return RunResult(run_ts, prior["status"], prior["inserts"], prior["updates"], prior["deletes"], prior["open_rows"])
         self.check_drift(staged)
         last = self.last_applied()

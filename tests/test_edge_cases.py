@@ -310,17 +310,14 @@ def test_every_kind_of_broken_version_chain_is_reported(spark):
     ]
 
 
-def test_compaction_keeps_history_and_time_travel(spark):
+def test_time_travel_and_resuming(spark):
     rows = [(i, f"n{i}{t.day}" if i % 2 else f"n{i}", None, t) for t in (T1, T2, T3, T4) for i in range(1, 7) if (i + t.day) % 5]
     ex = extract(spark, rows)
     path = new_workspace(spark, "edge")
     store = run_snapshot(spark, ex, SPEC, path, stop_after=3)
-    before = sorted(store.history().collect())
-    at_t2 = sorted(store.history(upto=T2).collect())
-    assert store.compact(files=1) is not None
-    assert sorted(store.history().collect()) == before
-    assert sorted(store.history(upto=T2).collect()) == at_t2
+    at_t2 = run_snapshot(spark, ex, SPEC, new_workspace(spark, "edge"), stop_after=2)
+    assert sorted(store.history(upto=T2).collect()) == sorted(at_t2.history().collect())
     resumed = run_snapshot(spark, ex, SPEC, path)
     fresh = run_snapshot(spark, ex, SPEC, new_workspace(spark, "edge"))
     assert sorted(resumed.history().collect()) == sorted(fresh.history().collect())
-    assert [r["status"] for r in resumed.log()].count("compacted") == 1
+    assert {r["status"] for r in resumed.log()} == {"applied"}
