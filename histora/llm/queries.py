@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histora.llm import embedding_dedup, exact_dedup, jaccard_join, language_id, line_dedup, packing, quality, sentencepiece_codec
+from histora.llm import embedding_dedup, exact_dedup, jaccard_join, language_id, line_dedup, main_text, packing, phrases, quality, sentencepiece_codec
 from histora.llm import personal_data as personal_data_finder
 from histora.llm.common import table
 
@@ -97,3 +97,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(places(F.filter("spans", lambda s: s["by_rule"])), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    found = main_text.extract_main_text(table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents").select("text", "lang"))
