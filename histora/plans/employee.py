@@ -130,7 +130,7 @@ def build_employee(spark: SparkSession, source_dir: str, fresh: bool = False) ->
         run_snapshot(spark, extract, EMPLOYEE, "", store=store)
         return EmployeeBuild(store)
 
-    return built(spark, "employee", [table_path(source_dir, "employee_extract")], make, fresh)
+    return built(spark, "employee", [table_path(source_dir, "employee_extract")], make, fresh, EMPLOYEE)
 
 
 def build_employee_dimension(spark: SparkSession, source_dir: str, fresh: bool = False) -> DimensionStore:
@@ -141,7 +141,7 @@ def build_employee_dimension(spark: SparkSession, source_dir: str, fresh: bool =
         dims = DimensionStore(spark, root, EMPLOYEE, history=store.history)
         return dims.follow(store)
 
-    return built(spark, "employee_dimension", [table_path(source_dir, "employee_extract")], make, fresh)
+    return built(spark, "employee_dimension", [table_path(source_dir, "employee_extract")], make, fresh, EMPLOYEE)
 
 
 def employee_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def build_by_time(spark: SparkSession, source_dir: str, fresh: bool = False) ->
         extract = employee_extract(spark, source_dir)
         return run_snapshot(spark, extract, EMPLOYEE_BY_TIME, root)
 
-    return built(spark, "employee_by_time", [table_path(source_dir, "employee_extract")], make, fresh)
+    return built(spark, "employee_by_time", [table_path(source_dir, "employee_extract")], make, fresh, EMPLOYEE_BY_TIME)
 
 
 def employee_snapshot_by_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,7 +213,7 @@ def employee_snapshot_add_tracked_column(spark: SparkSession, source_dir: str) -
             spec_for_run=spec_for_run,
         )
 
-    store = built(spark, "employee_department", [table_path(source_dir, "employee_extract")], make)
+    store = built(spark, "employee_department", [table_path(source_dir, "employee_extract")], make, settings=EMPLOYEE)
     history = store.history()
     if "department" not in history.columns:
         history = history.withColumn("department", F.lit(None).cast("string"))
@@ -339,7 +339,7 @@ def build_migration(spark: SparkSession, source_dir: str, fresh: bool = False) -
         return store
 
     inputs = [table_path(source_dir, "employee_extract"), table_path(source_dir, "employee_history")]
-    return built(spark, "employee_migration", inputs, make, fresh)
+    return built(spark, "employee_migration", inputs, make, fresh, EMPLOYEE_IMPORTED)
 
 
 def build_migration_dimension(spark: SparkSession, source_dir: str, fresh: bool = False) -> DimensionStore:
@@ -358,7 +358,7 @@ def build_migration_dimension(spark: SparkSession, source_dir: str, fresh: bool
         return dims.follow(store)
 
     inputs = [table_path(source_dir, "employee_extract"), table_path(source_dir, "employee_history")]
-    return built(spark, "employee_migration_dimension", inputs, make, fresh)
+    return built(spark, "employee_migration_dimension", inputs, make, fresh, EMPLOYEE_IMPORTED)
 
 
 def employee_history_migration(spark: SparkSession, source_dir: str) -> DataFrame:

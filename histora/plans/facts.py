@@ -36,7 +36,7 @@ def _histories(spark, source_dir):
 def build_keyed_receipts(spark: SparkSession, source_dir: str, fresh: bool = False) -> str:
     """Write the keyed fact table once per session and input; returns its path."""
 
-    def make():
+    def make(_folder):
         sup, emp = _histories(spark, source_dir)
         sides = [
             Side(sup, "supplier_id", "supplier_id", "supplier_key", "supplier_key"),

@@ -71,7 +71,7 @@ def build_supplier(spark: SparkSession, source_dir: str, spec: ScdSpec = SUPPLIE
         return SupplierBuild(store)
 
     label = "supplier" if spec.close_missing else "supplier_partial"
-    return built(spark, label, [table_path(source_dir, "supplier_extract")], make, fresh)
+    return built(spark, label, [table_path(source_dir, "supplier_extract")], make, fresh, spec)
 
 
 def build_supplier_dimension(spark: SparkSession, source_dir: str, fresh: bool = False) -> DimensionStore:
@@ -83,7 +83,7 @@ def build_supplier_dimension(spark: SparkSession, source_dir: str, fresh: bool =
         dims = DimensionStore(spark, root, SUPPLIER, history=store.history)
         return dims.follow(store)
 
-    return built(spark, "supplier_dimension", [table_path(source_dir, "supplier_extract")], make, fresh)
+    return built(spark, "supplier_dimension", [table_path(source_dir, "supplier_extract")], make, fresh, SUPPLIER)
 
 
 def _history(spark, source_dir) -> DataFrame:
