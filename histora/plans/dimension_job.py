@@ -60,6 +60,7 @@ class DimensionStore:
         self.overrides = overrides
         self._log = None
         self._schema = None
+        self._written: list[str] = []  # folders of tables that this object has made
 
     def log(self) -> list:
         if self._log is None:
@@ -128,6 +129,7 @@ class DimensionStore:
             return
         sk = self.spec.surrogate_key
         label = stamp(run_ts)
+        self._written.append(f"{self.path}/dim/run={label}")
         open_path = f"{self.path}/dim/run={label}/part=open"
         closed_path = f"{self.path}/dim/run={label}/part=closed"
         is_open = F.col("valid_to") == ts_lit(SENTINEL_TEXT)
@@ -171,13 +173,19 @@ class DimensionStore:
         following a finished history gives the same dimension as refreshing
         while the history was kept, and a stopped job picks up where it was.
         """
-        done = {r["run_ts"] for r in self.log()}
+        last = self.log()[-1]["run_ts"] if self.log() else None
         for row in store.log():
-            if row["status"] != "applied" or row["run_ts"] in done:
+            if row["status"] != "applied" or (last is not None and row["run_ts"] <= last):
                 continue
             self.refresh(store.history(upto=row["run_ts"]), row["run_ts"], self._closed_by(store, row))
         return self
 
+    def empty(self) -> None:
+        """Leave no row in the tables that this object has written; for dimensions that another one replaces."""
+        schema = self.version().schema
+        for path in self._written:
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
     def after_run(self, store: HistoryStore, result: RunResult) -> None:
         """Hook for ``run_snapshot``: refresh after every accepted run."""
         if result.status == "applied":

@@ -326,20 +326,29 @@ class ReservedKey(ValueError):
     """A history row uses surrogate key 0, which belongs to the unknown member."""
 
 
+def continue_imported(spark: SparkSession, source_dir: str, root: str) -> HistoryStore:
+    """Keep the imported history, continued by every accepted weekly run, under ``root``."""
+    extract = employee_extract(spark, source_dir)
+    imported = imported_history(spark, source_dir)
+    store = HistoryStore(spark, f"{root}/history", EMPLOYEE_IMPORTED, imported_types(imported, EMPLOYEE_IMPORTED))
+    seed_from_import(spark, store, imported)
+    return run_snapshot(spark, extract, EMPLOYEE_IMPORTED, "", store=store)
+
+
 def build_migration(spark: SparkSession, source_dir: str, fresh: bool = False) -> HistoryStore:
     """Imported history continued by every accepted weekly run."""
+    inputs = [table_path(source_dir, "employee_extract"), table_path(source_dir, "employee_history")]
+    return built(
+        spark, "employee_migration", inputs, lambda root: continue_imported(spark, source_dir, root), fresh, EMPLOYEE_IMPORTED
+    )
 
-    def make(root):
-        extract = employee_extract(spark, source_dir)
-        imported = imported_history(spark, source_dir)
-        types = imported_types(imported, EMPLOYEE_IMPORTED)
-        store = HistoryStore(spark, f"{root}/history", EMPLOYEE_IMPORTED, types)
-        seed_from_import(spark, store, imported)
-        run_snapshot(spark, extract, EMPLOYEE_IMPORTED, "", store=store)
-        return store
 
-    inputs = [table_path(source_dir, "employee_extract"), table_path(source_dir, "employee_history")]
-    return built(spark, "employee_migration", inputs, make, fresh, EMPLOYEE_IMPORTED)
+def dimension_of_imported(spark: SparkSession, store: HistoryStore, root: str) -> DimensionStore:
+    """Publish the continued history: the unknown member is stamped with its first accepted run."""
+    if store.history().where(F.col("employee_key") == dim_ops.UNKNOWN_KEY).limit(1).count():
+        raise ReservedKey("a history version uses surrogate key 0")
+    runs = store.applied_runs()
+    return DimensionStore(spark, root, EMPLOYEE_IMPORTED, built_at=runs[0] if runs else None, history=store.history)
 
 
 def build_migration_dimension(spark: SparkSession, source_dir: str, fresh: bool = False) -> DimensionStore:
@@ -348,14 +357,7 @@ def build_migration_dimension(spark: SparkSession, source_dir: str, fresh: bool
 
     def make(root):
         store = build_migration(spark, source_dir, fresh=fresh)
-        if store.history().where(F.col("employee_key") == dim_ops.UNKNOWN_KEY).limit(1).count():
-            raise ReservedKey("a history version uses surrogate key 0")
-        runs = store.applied_runs()
-        dims = DimensionStore(
-            spark, root, EMPLOYEE_IMPORTED,
-            built_at=runs[0] if runs else None, history=store.history,
-        )
-        return dims.follow(store)
+        return dimension_of_imported(spark, store, root).follow(store)
 
     inputs = [table_path(source_dir, "employee_extract"), table_path(source_dir, "employee_history")]
     return built(spark, "employee_migration_dimension", inputs, make, fresh, EMPLOYEE_IMPORTED)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from histora.operators.dimension import UNKNOWN_KEY
 from histora.operators.lookup import Side, lookup_keys, miss_reasons
 from histora.plans import employee, supplier
 from histora.plans.builds import built, table_path
@@ -80,6 +81,52 @@ def receipts_per_supplier_version(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
+# ---------------------------------------------------- published dimensions
+def _inclusive(dimension: DataFrame, surrogate_key: str) -> DataFrame:
+    """Dimension rows as half-open versions: an inclusive end lasts one microsecond longer."""
+    rows = dimension.where(F.col(surrogate_key) != UNKNOWN_KEY)
+    return rows.withColumn("valid_to", F.col("valid_to") + F.expr("INTERVAL 1 MICROSECOND"))
+
+
+def build_keyed_from_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All receipts keyed from the published dimensions and from the histories, written once."""
+
+    def make(_folder: str) -> DataFrame:
+        sup, emp = _histories(spark, source_dir)
+        published = (
+            _inclusive(supplier.supplier_dimension(spark, source_dir), "supplier_key"),
+            _inclusive(employee.employee_dimension_from_migration(spark, source_dir), "employee_key"),
+        )
+        both = None
+        for source in ("receipts", "day_end_receipts"):
+            rows = read_declared(spark, table_path(source_dir, source), RECEIPTS).dropDuplicates(["receipt_id"])
+            rows = rows.select(F.struct(F.lit(source).alias("source"), "receipt_id").alias("receipt"), "received_ts", "supplier_id", "employee_id")
+            both = rows if both is None else both.unionByName(rows)
+        sides = [
+            Side(versions, f"{name}_id", f"{name}_id", f"{name}_key", f"{prefix}{name}_key")
+            for prefix, tables in (("", published), ("history_", (sup, emp)))
+            for name, versions in zip(("supplier", "employee"), tables, strict=True)
+        ]
+        keyed = lookup_keys(both, sides, "receipt", "received_ts")
+        keys = [side.out_col for side in sides]
+        differs = (F.col(keys[0]) != F.col(keys[2])) | (F.col(keys[1]) != F.col(keys[3]))
+        path = f"{new_workspace(spark, 'receipts-by-dimension')}/keyed"
+        keyed.select("receipt.*", "received_ts", *keys, differs.alias("differs")).write.parquet(path)
+        return spark.read.parquet(path)
+
+    names = ("receipts", "day_end_receipts", "supplier_extract", "employee_extract", "employee_history")
+    return built(spark, "receipts_by_dimension", [table_path(source_dir, n) for n in names], make)
+
+
+def dimension_point_in_time_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipts keyed from the dimensions, and whether the histories give other versions.
+
+    Dimension ends are inclusive and 1 ms early, so a receipt in a version's last
+    millisecond finds no dimension row.
+    """
+    return build_keyed_from_dimensions(spark, source_dir)
+
+
 # ------------------------------------------------------- reference SQL
 # Reference SQL (DuckDB dialect), built on the reference SQL of both
 # histories: the version valid at the receipt's time, else key 0.
@@ -124,3 +171,23 @@ RECEIPTS_PER_SUPPLIER_VERSION_SQL = "WITH" + _lookup_cte() + """
 SELECT supplier_key, upper(trim(currency)) AS currency, count(*) AS receipts,
        coalesce(sum(quantity), 0) AS quantity, sum(amount) AS amount
 FROM keyed GROUP BY supplier_key, upper(trim(currency))"""
+
+DIMENSION_JOIN_SQL = "WITH" + _lookup_cte().split(", rcpt AS")[0] + """, facts AS (
+  SELECT DISTINCT 'receipts' AS source, * FROM receipts UNION ALL SELECT DISTINCT 'day_end_receipts', * FROM day_end_receipts
+), found AS (
+  SELECT f.source, f.receipt_id, f.received_ts,
+         arg_max(s.supplier_key, (s.valid_from, s.supplier_key))
+           FILTER (WHERE s.valid_to IS NULL OR f.received_ts <= s.valid_to - INTERVAL 1 MILLISECOND) AS supplier_key,
+         arg_max(e.employee_key, (e.valid_from, e.employee_key))
+           FILTER (WHERE e.valid_to IS NULL OR f.received_ts <= e.valid_to - INTERVAL 1 MILLISECOND) AS employee_key,
+         arg_max(s.supplier_key, (s.valid_from, s.supplier_key)) AS history_supplier_key,
+         arg_max(e.employee_key, (e.valid_from, e.employee_key)) AS history_employee_key
+  FROM facts f
+  LEFT JOIN history s ON s.supplier_id = f.supplier_id AND s.valid_from <= f.received_ts AND (s.valid_to IS NULL OR f.received_ts < s.valid_to)
+  LEFT JOIN m_history e ON e.employee_id = f.employee_id AND e.valid_from <= f.received_ts AND (e.valid_to IS NULL OR f.received_ts < e.valid_to)
+  GROUP BY ALL
+), keyed AS (
+  SELECT source, receipt_id, received_ts, coalesce(supplier_key, 0) AS supplier_key, coalesce(employee_key, 0) AS employee_key,
+         coalesce(history_supplier_key, 0) AS history_supplier_key, coalesce(history_employee_key, 0) AS history_employee_key FROM found
+)
+SELECT *, supplier_key <> history_supplier_key OR employee_key <> history_employee_key AS differs FROM keyed"""

@@ -111,6 +111,7 @@ class HistoryStore:
         self.spec = spec
         self.types = dict(types)
         self._log_cache: list | None = None
+        self._written: list[str] = []  # folders of tables that this object has made
 
     # ----------------------------------------------------------------- log
     def log(self) -> list:
@@ -216,6 +217,7 @@ class HistoryStore:
         schema = self.schema()
         cols = schema.fieldNames()
         closed_path, open_path = f"{self.path}/closed/run=seed", f"{self.path}/open/run=seed"
+        self._written += [closed_path, open_path]
         closed.select(*[F.col(c).cast(schema[c].dataType) for c in cols]).write.mode(
             "overwrite"
         ).parquet(closed_path)
@@ -226,6 +228,18 @@ class HistoryStore:
             None, SEEDED, max_key=max_key, paths=(open_path, closed_path, None)
         )
 
+    def adopt_runs(self, other: "HistoryStore") -> None:
+        """After ``seed``: take over the runs another store has judged, so that they are not applied again."""
+        open_path = self.applied()[-1]["open_path"]
+        for r in other.log():
+            if r["run_ts"] is not None:
+                self._commit(r["run_ts"], r["status"], r["reason"], (0, 0, 0, r["open_rows"]), r["max_key"], (open_path, None, None))
+
+    def empty(self) -> None:
+        """Leave no row in the tables that this object has written; for histories that another one replaces."""
+        for path in self._written:
+            self.spark.createDataFrame([], self.schema()).write.mode("overwrite").parquet(path)
+
     # -------------------------------------------------------------- apply
     def check_drift(self, staged: DataFrame) -> None:
         have = {f.name: f.dataType for f in staged.schema.fields}
@@ -250,14 +264,14 @@ class HistoryStore:
         except StaleRun as late:
             return self.reject(run_ts, str(late))
 
-    def apply(self, staged: DataFrame, run_ts: dt.datetime) -> RunResult:
+    def apply(self, staged: DataFrame, run_ts: dt.datetime, again: bool = False) -> RunResult:
         """Classify a staged run against the open versions and commit the result.
 
-        A run already in the log is left alone. A run not later than the last
+        A run already in the log is left alone; with ``again`` it is compared once more. A run not later than the last
         applied one is accepted only when it changes nothing (a replay).
         """
         spec = self.spec
-        if self.has_run(run_ts):
+        if self.has_run(run_ts) and not again:
             prior = [r for r in self.log() if r["run_ts"] == run_ts and r["status"] in (APPLIED, REJECTED)][-1]
             return RunResult(run_ts, prior["status"], prior["inserts"], prior["updates"], prior["deletes"], prior["open_rows"])
         self.check_drift(staged)
@@ -294,6 +308,7 @@ class HistoryStore:
             # One write for the run: change set, closed versions and open
             # versions share a schema and land in part=<name> sub-folders.
             run_path = f"{self.path}/runs/run={label}"
+            self._written.append(run_path)
             cs_schema = change_schema(spec, self.types)
             parts = change_rows(numbered, spec, run_ts, self.types).withColumn("part", F.lit("changes"))
             for name, df in (

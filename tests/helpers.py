@@ -8,12 +8,14 @@ import decimal
 
 import duckdb
 
-TABLES = ("supplier_extract", "employee_extract", "employee_history", "employee_changes", "receipts")
+TABLES = ("supplier_extract", "employee_extract", "employee_history", "employee_changes", "receipts", "day_end_receipts")
 
 
 def norm(v):
     if isinstance(v, dt.datetime):
         return v.strftime("%Y-%m-%d %H:%M:%S.%f")
+    if isinstance(v, dt.date):
+        return v.isoformat()
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):

@@ -20,7 +20,7 @@ from test_reference_sql import CASES
 NEEDS_IMPORT = {
     "employee_history_migration", "history_merge", "surrogate_key_continue",
     "employee_dimension_from_migration", "fact_surrogate_key_lookup", "fact_lookup_misses",
-    "receipts_per_supplier_version",
+    "receipts_per_supplier_version", "employee_erasure", "headcount_by_month", "dimension_point_in_time_join",
 }
 
 
