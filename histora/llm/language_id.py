@@ -28,10 +28,19 @@ from histora.llm.common import hash_sample_each, materialise, small_batches, tex
 UNKNOWN = "und"
 TRAINING_ROWS = 6000
 MODEL_WORDS = 60_000
-MIN_WORD_COUNT = 3
 LONGEST = 4
 MAX_KNOWN = 300_000
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W\d_]+")  # also takes signs such as ½ and ², which are no letters
+
+
+def count_words(text: str) -> Counter[str]:
+    """The words of a text in lower case: runs of letters, as in training."""
+    words = Counter(_WORD.findall(text.lower()))
+    for word in [w for w in words if not w.isalpha()]:
+        times = words.pop(word)
+        for part in "".join(c if c.isalpha() else " " for c in word).split():
+            words[part] += times
+    return words
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -85,7 +94,7 @@ def fit_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageMod
     """
     sample = hash_sample_each(labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()), "lang", F.col("id"), rows)
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word")
-    counted = sample.select("lang", word).groupBy("lang", "word").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_WORD_COUNT)
+    counted = sample.select("lang", word).groupBy("lang", "word").agg(F.count("*").alias("n"))
     counted = materialise(counted)
     languages = tuple(sorted(r["lang"] for r in counted.select("lang").distinct().collect()))
     by_language: dict[str, dict[str, int]] = {}
@@ -114,7 +123,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         for batch in small_batches(batches):
             langs, shares = [], []
             for text in texts_of(batch):
-                words = Counter(_WORD.findall(text.lower()))
+                words = count_words(text)
                 if not words or not model.languages:
                     langs.append(UNKNOWN)
                     shares.append(0.0)
