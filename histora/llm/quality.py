@@ -94,8 +94,13 @@ def _dictionary(texts: list[str]) -> bytes:
 
 
 def fit_quality(labelled: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
-    """Fit on (id, text, quality) rows: about ``rows`` of each label, of up to 20,000 characters."""
-    usable = labelled.where(F.length("text").between(1, TRAINING_CHARS))
+    """Fit on (id, text, quality) rows: about ``rows`` of each label.
+
+    Of a text over 20,000 characters one stretch of that length is taken, from anywhere in it.
+    """
+    stretches = F.ceil(F.length("text") / TRAINING_CHARS)
+    start = F.pmod(F.xxhash64("id"), stretches) * TRAINING_CHARS + 1
+    usable = labelled.where(F.length("text") > 0).withColumn("text", F.substring("text", start.cast("int"), F.lit(TRAINING_CHARS)))
     sides = {}
     for label in (0, 1):
         sample = hash_sample(usable.where(F.col("quality") == label), F.col("id"), rows)
