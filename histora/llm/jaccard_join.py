@@ -293,5 +293,5 @@ def near_copies(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id",
 def drop_near_copies(docs: DataFrame, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay when one document of each component is kept."""
     found = near_copies(docs, percent, id_col, text_col)
-    gone = materialise(found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).cast("long").alias("_gone")).distinct())
-    return docs.join(broadcast_if_small(gone), F.col(id_col) == F.col("_gone"), "left_anti")
+    gone = materialise(found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct())
+    return docs.join(broadcast_if_small(gone), id_col, "left_anti").select([f"`{c}`" for c in docs.columns])

@@ -16,15 +16,19 @@ _SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 _CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_KEPT = 1 << 21  # powers kept between texts; longer texts have their own made
 _powers: dict[int, np.ndarray] = {}
 
 
 def _power(base: int, count: int) -> np.ndarray:
     """base ** i modulo 2 ** 64 for i below ``count``."""
     if len(_powers.get(base, ())) < count:
-        steps = np.full(max(2 * count, 1 << 16), base, dtype=np.uint64)
+        steps = np.full(max(count, min(2 * count, _KEPT)), base, dtype=np.uint64)
         steps[0] = 1
-        _powers[base] = np.multiply.accumulate(steps)
+        powers = np.multiply.accumulate(steps)
+        if len(powers) > _KEPT:
+            return powers[:count]
+        _powers[base] = powers
     return _powers[base][:count]
 
 

@@ -79,6 +79,6 @@ def test_linked_vectors_equal_brute_force(spark):
 
 
 def test_columns_with_helper_names_are_carried(docs):
-    named = docs.select("doc_id", "text", F.lit(1).alias("digest"), F.lit(2).alias("row"), F.lit(3).alias("again"), F.lit(4).alias("id"))
+    named = docs.select("doc_id", "text", F.lit(1).alias("digest"), F.lit(2).alias("row"), F.lit(3).alias("again"), F.lit(4).alias("id"), F.lit(5).alias("_gone"))
     assert drop_copies(named).columns == named.columns
     assert drop_near_copies(named).columns == named.columns
