@@ -44,7 +44,7 @@ def tokenise(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, separa
         part, start = TaskContext.get().partitionId(), 0
         end = np.array([separator], dtype=encoder.dtype).tobytes()
         for batch in small_batches(batches):
-            ids = [encoder.encode(text) + end for text in texts_of(batch)]
+            ids = [found + end for found in encoder.encode(texts_of(batch))]
             n = np.array([len(x) for x in ids], dtype=np.int64) // encoder.dtype.itemsize
             starts = start + np.cumsum(n) - n
             start += int(n.sum())

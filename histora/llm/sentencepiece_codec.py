@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from histora.llm.common import small_batches, texts_of
+from histora.llm.tokens import RecentWords
 
 MARKER = "▁"
-MAX_WORDS = 1_000_000
 UNKNOWN_PIECE, CONTROL_PIECE, BYTE_PIECE = 2, 3, 6  # piece types of the model format
 BYTE_PAIR_MODEL = 2
 _WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
@@ -118,8 +118,8 @@ class Codec:
         self.normaliser = normalizers.Sequence(steps) if steps else None
         self.tokenizer.decoder = decoders.Sequence([decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()])
         self.by_word = not any(MARKER in p.lstrip(MARKER) for p, _, _ in spec.pieces)
-        self.words: dict[str, bytes] = {}
-        self.disputed: set[str] = set()
+        self.words = RecentWords()
+        self.disputed: set[str] = set()  # words that the two libraries encode differently
 
     @classmethod
     def shared(cls, path: str) -> Codec:
@@ -141,24 +141,22 @@ class Codec:
         plain = [f"a{p}" if alone else p[lead:] if p.startswith(" ") else p for p, alone in zip(plain, blank, strict=True)]
         checked = [ids[alone:] for ids, alone in zip(self.reference.encode(plain, num_threads=1), blank, strict=True)]
         for word, got, wanted in zip(words, found, checked, strict=True):
-            self.words[word] = np.array(got.ids, dtype=np.int32).tobytes()
+            self.words.known[word] = np.array(got.ids, dtype=np.int32).tobytes()
             if got.ids != wanted:
                 self.disputed.add(word)
 
-    def encode(self, text: str) -> tuple[np.ndarray, bool]:
-        """Token ids, and whether both libraries agree on all parts."""
-        text = self.normalise(text)
-        if not text:
-            return np.zeros(0, dtype=np.int32), True
-        marked = (MARKER if self.model.dummy_prefix else "") + text.replace(" ", MARKER)
-        parts = _WORD.findall(marked) if self.by_word else [marked]
-        new = [word for word in dict.fromkeys(parts) if word not in self.words]
-        if len(self.words) + len(new) > MAX_WORDS:
-            self.words, self.disputed, new = {}, set(), list(dict.fromkeys(parts))
+    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
+        """Token ids of each text, and whether both libraries agree on all its parts."""
+        lead = MARKER if self.model.dummy_prefix else ""
+        marked = [lead + text.replace(" ", MARKER) if text else "" for text in map(self.normalise, texts)]
+        parts = [_WORD.findall(text) if self.by_word else [text] if text else [] for text in marked]
+        new = self.words.missing(set().union(*parts))
         if new:
             self._learn(new)
-        ids = b"".join(map(self.words.__getitem__, parts))
-        return np.frombuffer(ids, dtype=np.int32), self.disputed.isdisjoint(parts)
+        return [
+            (np.frombuffer(b"".join(map(self.words.known.__getitem__, words)), dtype=np.int32), self.disputed.isdisjoint(words))
+            for words in parts
+        ]
 
     def decode(self, batch: list[list[int]]) -> list[str]:
         """Texts of token ids, without the blank put before a text."""
@@ -171,9 +169,9 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.shared(model_path)
-        for batch in small_batches(batches, 128):
+        for batch in small_batches(batches):
             texts = texts_of(batch)
-            encoded = [codec.encode(t) for t in texts]
+            encoded = codec.encode(texts)
             decoded = codec.decode([ids.tolist() for ids, _ in encoded])
             ends = np.cumsum([0, *[len(ids) for ids, _ in encoded]])
             yield pa.RecordBatch.from_arrays(
@@ -196,7 +194,7 @@ def decode_documents(encoded: DataFrame, model_path: str, id_col: str = "doc_id"
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.shared(model_path)
-        for batch in small_batches(batches, 128):
+        for batch in small_batches(batches):
             texts = codec.decode([ids or [] for ids in batch.column("ids").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], ["id", "text"])
 

@@ -2,8 +2,9 @@
 
 Such a vocabulary never joins a word to the single space-led word after it, so
 a text's ids are those of its words one after another. Words repeat, so every
-worker keeps the ids of the words it has met and asks the library only for new
-ones.
+worker keeps the ids of the words it has met and asks the library only for the new
+ones of a whole batch. Texts that hold one of the vocabulary's special tokens are
+encoded by the library as they are.
 """
 
 from __future__ import annotations
@@ -14,19 +15,34 @@ import numpy as np
 from tokenizers import Tokenizer
 
 MAX_WORDS = 1_000_000
-_ODD_SPACE = re.compile(r"\s\s|^\s|\s$")
 _BORDER = re.compile(r"(?<=\S)(?= \S)")
 _shared: dict[str, WordEncoder] = {}
 
 
+class RecentWords:
+    """What is known of words; keeps those met lately, at most about ``MAX_WORDS``."""
+
+    def __init__(self) -> None:
+        self.known: dict[str, object] = {}
+        self.earlier: dict[str, object] = {}
+
+    def missing(self, words: set[str]) -> list[str]:
+        """The words nothing is known of. All others can be looked up until the next call."""
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > MAX_WORDS // 2:
+            self.earlier, self.known, new = self.known, {}, words
+        self.known.update({w: self.earlier[w] for w in new if w in self.earlier})
+        return [w for w in new if w not in self.earlier]
+
+
 class WordEncoder:
-    """Encodes texts to packed token ids; holds at most ``MAX_WORDS`` words."""
+    """Encodes texts to packed token ids."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words: dict[str, bytes] = {}
+        self.words = RecentWords()
 
     @classmethod
     def shared(cls, path: str) -> WordEncoder:
@@ -35,19 +51,32 @@ class WordEncoder:
             _shared[path] = cls(path)
         return _shared[path]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian numbers of ``dtype``."""
-        if not text:
-            return b""
-        if _ODD_SPACE.search(text):
-            parts = _BORDER.split(text)
-        else:
-            first, *rest = text.split(" ")
-            parts = [first, *[" " + word for word in rest]]
-        new = [word for word in set(parts) if word not in self.words]
-        if len(self.words) + len(new) > MAX_WORDS:
-            self.words, new = {}, list(set(parts))
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(got.ids, dtype=self.dtype).tobytes() for got in found]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian numbers of ``dtype``."""
+        # A text's first word is marked by a blank; all others have one before them in the text.
+        parts = [text.split(" ") if text else [] for text in texts]
+        for words in parts:
+            words[:1] = [" " + word for word in words[:1]]
+        distinct = set().union(*parts)
+        odd = {w for w in distinct.difference(self.words.known) if not w.strip() or w[-1].isspace() or w.removeprefix(" ")[0].isspace()}
+        distinct -= odd
+        whole = {}
+        for i, text in enumerate(texts):
+            if any(token in text for token in self.special):
+                whole[i], parts[i] = text, []
+            elif odd and not odd.isdisjoint(parts[i]):  # several blanks in a row belong together
+                first, *rest = _BORDER.split(text)
+                parts[i] = [" " + first, *[piece[1:] for piece in rest]]
+                distinct.update(parts[i])
+        new = self.words.missing(distinct)
         if new:
-            for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.words[word] = np.array(got.ids, dtype=self.dtype).tobytes()
-        return b"".join(map(self.words.__getitem__, parts))
+            self.words.known.update(zip(new, self._ids([w[1:] if w[0] == " " else " " + w for w in new]), strict=True))
+        ids = [b"".join(map(self.words.known.__getitem__, words)) for words in parts]
+        if whole:
+            for i, found in zip(whole, self._ids(list(whole.values())), strict=True):
+                ids[i] = found
+        return ids

@@ -10,9 +10,10 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from histora.llm import tokens
 from histora.llm.char_tagger import train_tagger
 from histora.llm.chat_format import conversation_digest, format_conversations, read_turns
-from histora.llm.language_id import fit_languages, identify
+from histora.llm.language_id import count_words, fit_languages, identify
 from histora.llm.line_dedup import drop_boilerplate, host_of, lines_of_html
 from histora.llm.packing import pack
 from histora.llm.personal_data import KINDS, find_personal_data, find_spans, label_windows, mask, mask_personal_data, rule_spans
@@ -22,7 +23,6 @@ from histora.llm.sentencepiece_codec import decode_documents, encode_documents
 
 def test_packed_ids_are_the_tokenizers_ids(docs, no_docs, texts, tokenizer_dir):
     tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = pack(docs.dropDuplicates(["doc_id"])).orderBy("doc_id", "start").collect()
     for i, text in texts.items():
         own = b"".join(r["ids"] for r in rows if r["doc_id"] == i)
@@ -124,3 +124,20 @@ def test_long_addresses_outside_ascii_are_masked_whole():
     texts = [f"please write to {a} for more" for a in addresses]
     masked = [mask(t, spans) for t, (_, spans) in zip(texts, find_spans(tagger, texts), strict=True)]
     assert masked == ["please write to [EMAIL] for more"] * 3
+
+
+def test_signs_are_no_letters():
+    assert count_words("½ ² ① 12 _") == {}
+    assert count_words("Öl a½b ½a") == {"öl": 1, "a": 2, "b": 1}
+
+
+def test_encoder_keeps_exact_ids_when_its_memory_turns_over(tokenizer_dir, monkeypatch):
+    """Random strings of blanks, line ends, special tokens and letters, made up for the test."""
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    monkeypatch.setattr(tokens, "MAX_WORDS", 500)
+    encoder, tokenizer, chance = tokens.WordEncoder(path), Tokenizer.from_file(path), random.Random(1)
+    parts = ["a", "B", " ", "  ", "\n", "\t", " ", "é", "中", "1", ".", "'s", "<|endoftext|>", "<|end", "word", " x", "\r\n", " "]
+    for _ in range(60):
+        texts = ["".join(chance.choice(parts) for _ in range(chance.randrange(14))) for _ in range(60)]
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
