@@ -34,6 +34,7 @@ WINDOW = 64
 STRIDE = 32
 MARGIN = 16
 TRAINING_WINDOWS = 2500
+MASKED_ROWS = 512
 BATCH = 1024
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -277,7 +278,11 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger | None, text_col: str = "
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series) -> pd.Series:
-        found = find_spans(tagger, [t or "" for t in texts])
-        return pd.Series([t if t is None else mask(t, spans) for t, (_, spans) in zip(texts, found, strict=True)], dtype=object)
+        out: list[str | None] = []
+        for start in range(0, len(texts), MASKED_ROWS):  # so that the tagger holds few windows at a time
+            part = texts[start : start + MASKED_ROWS]
+            found = find_spans(tagger, [t or "" for t in part])
+            out += [t if t is None else mask(t, spans) for t, (_, spans) in zip(part, found, strict=True)]
+        return pd.Series(out, dtype=object)
 
     return docs.withColumn(text_col, masked(F.col(text_col)))
