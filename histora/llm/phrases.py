@@ -84,6 +84,14 @@ def _mix(columns: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def ranks_of(codes: np.ndarray, ranked: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The place of each code in ``ranked``, from 1; 0 for others. ``order`` sorts ``ranked``."""
+    if not len(ranked):
+        return np.zeros_like(codes)
+    at = order[np.minimum(np.searchsorted(ranked, codes, sorter=order), len(ranked) - 1)]
+    return np.where(ranked[at] == codes, at + 1, 0).astype(np.uint64)
+
+
 def pointers(codes: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of up to five words for every place where two frequent words meet, and by how many words each is dealt.
 
@@ -168,46 +176,67 @@ def frequent_words(docs: DataFrame, least: int = LEAST) -> DataFrame:
 def frequent_phrases(docs: DataFrame, words: DataFrame, least: int = LEAST, known: int = FREQUENT) -> DataFrame:
     """(codes, f): all phrases of two to five words with ``least`` places or more.
 
-    Up to ``known`` frequent words are sent to every task, where all others end a
-    phrase early. With more of them every word may go on, at the price of a larger shuffle.
+    Up to ``known`` frequent words are sent to every task, where all others end a phrase
+    early, and pointers hold the words' ranks. With more of them every word may go on, at
+    the price of a larger shuffle.
     """
     total = words.groupBy("lang").agg(F.first("n").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     groups = int(total // PLACES) + 1
     context = docs.sparkSession.sparkContext
 
     def codes_of(chosen: DataFrame) -> np.ndarray:
-        return np.sort(np.array([r[0] for r in chosen.select("code").collect()], dtype=np.int64).astype(np.uint64))
+        """The words' codes, most frequent first."""
+        return np.array([r[0] for r in chosen.orderBy(F.desc("f"), "code").select("code").collect()], dtype=np.int64).astype(np.uint64)
 
-    hot = context.broadcast(codes_of(words.where(F.col("f") > total / HOT)))  # at most HOT of them
-    frequent = context.broadcast(codes_of(words) if words.count() <= known else None)
+    hot_words = codes_of(words.where(F.col("f") > total / HOT))  # at most HOT of them
+    ranked = codes_of(words) if words.count() <= known else None
+    if ranked is not None:
+        hot_words = np.arange(1, len(hot_words) + 1, dtype=np.uint64)
+    hot, frequent = context.broadcast(hot_words), context.broadcast(ranked)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = None if frequent.value is None else np.argsort(frequent.value)
         for lang, texts in _chunks(batches):
             found = _words(texts)
-            numbers = {word: _code(lang, word) for word in set(found)}
+            distinct = list(set(found))
+            own = np.fromiter((_code(lang, word) for word in distinct), dtype=np.uint64, count=len(distinct))
+            if order is not None:
+                own = ranks_of(own, frequent.value, order)
+            numbers = dict(zip(distinct, own.tolist(), strict=True))
             numbers[_BORDER] = 0
             codes = np.fromiter(map(numbers.__getitem__, found), dtype=np.uint64, count=len(found))
-            if frequent.value is not None:
-                codes[~np.isin(codes, frequent.value)] = 0
             rows, dealt, counts = merge_equal(*pointers(codes, hot.value))
             leading = [np.where(k < dealt, rows[k], 0) for k in range(LONGEST)]
             group = (_mix(leading) % np.uint64(groups)).astype(np.int64)
-            order = np.lexsort((rows[1], rows[0], group))
-            rows, dealt, counts, group = rows[:, order], dealt[order], counts[order], group[order]
+            by_group = np.lexsort((rows[1], rows[0], group))
+            rows, dealt, counts, group = rows[:, by_group], dealt[by_group], counts[by_group], group[by_group]
             start = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.zeros(0, dtype=np.int64)
             end = np.append(start[1:], len(group))
-            blocks = [np.concatenate([rows[:, a:b], dealt[None, a:b].astype(np.uint64), counts[None, a:b].astype(np.uint64)]).tobytes() for a, b in zip(start, end)]
+            whole = np.concatenate([rows, [dealt.astype(np.uint64)], [counts.astype(np.uint64)]])
+            blocks = [_packed(np.ascontiguousarray(whole[:, a:b])) for a, b in zip(start, end)]
             yield pa.RecordBatch.from_arrays([pa.array(group[start]), pa.array(blocks, pa.binary())], ["group", "block"])
 
     def count(table: pa.Table) -> pa.Table:
-        blocks = [np.frombuffer(b.as_buffer(), dtype=np.uint64).reshape(LONGEST + 2, -1) for b in table.column("block")]
-        together = np.concatenate(blocks, axis=1)
+        together = np.concatenate([_unpacked(b.as_buffer(), LONGEST + 2) for b in table.column("block")], axis=1)
         found = sort_pointers(together[:LONGEST], together[LONGEST].astype(np.int64), together[LONGEST + 1].astype(np.int64), least)
+        if frequent.value is not None:
+            back = frequent.value.astype(np.int64)
+            found = [(back[np.array(ranks) - 1].tolist(), n) for ranks, n in found]
         return pa.table({"codes": pa.array([f[0] for f in found], pa.list_(pa.int64())), "f": pa.array([f[1] for f in found], pa.int64())})
 
     return _texts(docs).mapInArrow(deal, "group long, block binary").groupBy("group").applyInArrow(count, "codes array<long>, f long")
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Rows of 64-bit numbers with all first bytes together, then all second ones: small numbers compress to little."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1, 8).transpose(0, 2, 1)).tobytes()
+
+
+def _unpacked(data: pa.Buffer, rows: int) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint8).reshape(rows, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint64)[:, :, 0]
+
+
 def _exact(*factors: Column) -> Column:
     product = factors[0].cast("decimal(38,0)")
     for factor in factors[1:]:
