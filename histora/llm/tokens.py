@@ -10,6 +10,7 @@ encoded by the library as they are.
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -53,7 +54,7 @@ class WordEncoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(got.ids, dtype=self.dtype).tobytes() for got in found]
+        return [array(self.dtype.char, got.ids).tobytes() for got in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers of ``dtype``."""
