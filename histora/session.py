@@ -24,8 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="histora-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="histora-"))
+        root = spark.sparkContext.getCheckpointDir()  # the same at every later call
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder all executors share"
