@@ -11,7 +11,9 @@ The search runs where two documents can meet at all. In any common order of
 shingles, linked documents share one of their first n - ceil(0.8 n) + 1, so each
 document goes to the places of those shingles. Shingles that many documents
 share come last in the order, which keeps common passages from bringing
-unrelated documents together. The order only affects speed.
+unrelated documents together. The order only affects speed. A pair counts at the
+first place that both share: what follows it in both sets must still be enough
+for a link, and places where both came from a common place are passed over.
 
 Documents that are mostly copies of another are linked to it first, by their
 smallest hashes. What then lies in one component is not compared again, so a
@@ -31,6 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +51,7 @@ COMMON_HASHES = 500_000
 COUNT_ROWS = 1 << 21
 LEAF = 32
 BLOCK_ROWS = 8192
+EARLIER = 8  # places before the present one that each row brings along
 PLACES_BROADCAST_ROWS = 1_000_000
 
 
@@ -169,15 +173,19 @@ def _pivot_pairs(sets: DataFrame) -> DataFrame:
     return materialise(met.where("low.id <> id").select(F.col("id").alias("a"), F.col("low.id").alias("b")))
 
 
-def search(sizes: np.ndarray, points: np.ndarray, groups: np.ndarray, sides: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+def search(
+    sizes: np.ndarray, points: np.ndarray, groups: np.ndarray, sides: np.ndarray, rest: np.ndarray, earlier: np.ndarray, percent: int = PERCENT
+) -> np.ndarray:
     """Index pairs (i < j) that the bound lets pass, from different ``groups``.
 
     The points are sorted by size and packed into leaves with bounding boxes.
     ``sides`` is 0 for rows of the left block, 1 for the right, 2 for both; two
-    rows of the same side other than 2 do not meet.
+    rows of the same side other than 2 do not meet. ``rest`` counts each row's
+    shingles from this place on, and ``earlier`` has its last places before it,
+    filled up with numbers that no other row has.
     """
     order = np.argsort(sizes, kind="stable")
-    sizes, points, groups, sides = sizes[order], points[order], groups[order], sides[order]
+    sizes, points, groups, sides, rest, earlier = (v[order] for v in (sizes, points, groups, sides, rest, earlier))
     starts = np.arange(0, len(sizes), LEAF)
     highest = np.maximum.reduceat(points, starts, axis=0)
     least, most = sizes[starts], sizes[np.minimum(starts + LEAF, len(sizes)) - 1]
@@ -200,46 +208,60 @@ def search(sizes: np.ndarray, points: np.ndarray, groups: np.ndarray, sides: np.
             meet &= (sides[part] != sides[own][:, None]) | (sides[part] == 2)
             a, b = np.nonzero(meet & (100 * sizes[own][:, None] >= percent * sizes[part]))
             a, b = own[a], part[b]
-            shared = np.minimum(points[a], points[b]).sum(axis=1)
-            passed = shared >= needed(sizes[a], sizes[b], percent)
-            found.append(np.column_stack([a[passed], b[passed]]))
+            enough = np.minimum(rest[a], rest[b]) >= needed(sizes[a], sizes[b], percent)
+            a, b = a[enough], b[enough]
+            passed = np.minimum(points[a], points[b]).sum(axis=1) >= needed(sizes[a], sizes[b], percent)
+            a, b = a[passed], b[passed]
+            first = ~(earlier[a][:, :, None] == earlier[b][:, None, :]).any(axis=(1, 2))
+            found.append(np.column_stack([a[first], b[first]]))
     pairs = np.concatenate([np.zeros((0, 2), np.int64), *found])
     return order[pairs]
 
 
+def _filled(before: pa.ChunkedArray, place: np.ndarray) -> np.ndarray:
+    """Lists of earlier places as rows of equal length, filled up with a number of the row's own."""
+    rows = np.repeat((place ^ np.arange(1, len(place) + 1))[:, None], EARLIER, axis=1)
+    rows[np.arange(EARLIER) < pc.list_value_length(before).to_numpy()[:, None]] = pc.list_flatten(before).to_numpy()
+    return rows
+
+
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) from different components that share a place and pass the bound.
 
-    Near copies meet at many places; of places with the same visitors one is searched.
+    Near copies meet at many places; of places with the same visitors the first is searched.
     Visitors are told apart by ``row``, since one id may have several texts.
     ``sets`` has row, id, n, first, point and component, and each row once.
     """
-    places = sets.select("row", "component", F.explode("first").alias("place"))
+    places = sets.select("row", "component", F.posexplode("first").alias("position", "place"))
     busy = places.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     busy = materialise(busy.where("low < high").select("place"))
-    meeting = materialise(places.select("row", "place").join(broadcast_if_small(busy, PLACES_BROADCAST_ROWS), "place"))
+    meeting = materialise(places.select("row", "place", "position").join(broadcast_if_small(busy, PLACES_BROADCAST_ROWS), "place"))
     who = [F.bit_xor(F.xxhash64("row", F.lit(salt))).alias(f"who{salt}") for salt in (1, 2)]
-    met = meeting.groupBy("place").agg(F.count("*").alias("members"), *who)
-    once = materialise(met.groupBy("members", "who1", "who2").agg(F.min("place").alias("place")).select("place", "members"))
+    met = meeting.groupBy("place").agg(F.count("*").alias("members"), F.sum("position").alias("order"), *who)
+    once = materialise(met.groupBy("members", "who1", "who2").agg(F.min_by("place", "order").alias("place")).select("place", "members"))
     dealt = deal_blocks(meeting.join(broadcast_if_small(once), "place"), F.col("members"), F.col("row"), BLOCK_ROWS)
-    rows = dealt.join(sets.select("row", "id", "n", "component", "point"), "row")
+    rows = dealt.join(sets.select("row", "id", "n", "component", "point", "first"), "row")
+    before = F.slice("first", F.greatest(F.lit(1), F.col("position") + 1 - EARLIER), F.least(F.lit(EARLIER), F.col("position")))
     key = ["place", "left", "right"]
-    rows = rows.select(*key, "block", "id", "n", "component", "point").repartition(*key).sortWithinPartitions(*key)
+    rows = rows.select(*key, "block", "id", "n", "component", (F.col("n") - F.col("position")).alias("rest"), "point", before.alias("before"))
+    rows = rows.repartition(*key).sortWithinPartitions(*key)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
 
         def meet(table: pa.Table) -> pa.RecordBatch:
-            place, left, right, block, ids, n, component = (table.column(i).to_numpy() for i in range(7))
+            place, left, right, block, ids, n, component, rest = (table.column(i).to_numpy() for i in range(8))
             fine = [np.frombuffer(p, "<u2").astype(np.int32) for p in table.column("point").to_pylist()]
             points = np.array([fold(p, GROUPS) for p in fine])
+            earlier = _filled(table.column("before"), place)
             change = (place[1:] != place[:-1]) | (left[1:] != left[:-1]) | (right[1:] != right[:-1])
             borders = np.flatnonzero(np.concatenate([[True], change, [True]]))
             sides = np.where(left == right, 2, (block == right).astype(np.int64))
             pairs = []
             for start, end in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True):
                 if end - start > 1:
-                    pairs.append(start + search(n[start:end], points[start:end], component[start:end], sides[start:end], percent))
+                    group = (v[start:end] for v in (n, points, component, sides, rest, earlier))
+                    pairs.append(start + search(*group, percent))
             pairs = np.concatenate([np.zeros((0, 2), np.int64), *pairs])
             bound = np.zeros(len(pairs), dtype=np.int64)
             for row, (i, j) in enumerate(pairs.tolist()):
