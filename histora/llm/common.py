@@ -59,7 +59,11 @@ def texts_of(batch: pa.RecordBatch, name: str = "text") -> list[str]:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches, so that Python objects are made for few rows at a time."""
+    """Cut Arrow batches, so that Python objects are made for few rows at a time.
+
+    After the last one, Arrow's free memory goes back to the machine, since the worker lives on.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()

@@ -169,20 +169,21 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.shared(model_path)
-        for batch in small_batches(batches):
-            texts = texts_of(batch)
-            encoded = codec.encode(texts)
-            decoded = codec.decode([ids.tolist() for ids, _ in encoded])
-            ends = np.cumsum([0, *[len(ids) for ids, _ in encoded]])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id"),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([ids for ids, _ in encoded]))),
-                    pa.array([same for _, same in encoded]),
-                    pa.array([codec.normalise(t) == d for t, d in zip(texts, decoded, strict=True)]),
-                ],
-                ["id", "ids", "parity", "restored"],
-            )
+        with codec.words:
+            for batch in small_batches(batches):
+                texts = texts_of(batch)
+                encoded = codec.encode(texts)
+                decoded = codec.decode([ids.tolist() for ids, _ in encoded])
+                ends = np.cumsum([0, *[len(ids) for ids, _ in encoded]])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("id"),
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([ids for ids, _ in encoded]))),
+                        pa.array([same for _, same in encoded]),
+                        pa.array([codec.normalise(t) == d for t, d in zip(texts, decoded, strict=True)]),
+                    ],
+                    ["id", "ids", "parity", "restored"],
+                )
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()

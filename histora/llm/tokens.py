@@ -3,29 +3,51 @@
 Such a vocabulary never joins a word to the single space-led word after it, so
 a text's ids are those of its words one after another. Words repeat, so every
 worker keeps the ids of the words it has met and asks the library only for the new
-ones of a whole batch. Texts that hold one of the vocabulary's special tokens are
-encoded by the library as they are.
+ones of a whole batch. A worker that gets no further texts for some seconds forgets
+its words, so that the steps after encoding have that memory. Texts that hold one
+of the vocabulary's special tokens are encoded by the library as they are.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
+from threading import Timer
 
 import numpy as np
 from tokenizers import Tokenizer
 
 MAX_WORDS = 1_000_000
+IDLE_SECONDS = 4.0
 _BORDER = re.compile(r"(?<=\S)(?= \S)")
 _shared: dict[str, WordEncoder] = {}
 
 
 class RecentWords:
-    """What is known of words; keeps those met lately, at most about ``MAX_WORDS``."""
+    """What is known of words; keeps those met lately, at most about ``MAX_WORDS``.
+
+    A task looks words up inside a ``with`` block. They stay for the worker's next
+    task if it comes within ``IDLE_SECONDS``.
+    """
 
     def __init__(self) -> None:
         self.known: dict[str, object] = {}
         self.earlier: dict[str, object] = {}
+        self.end: Timer | None = None
+
+    def __enter__(self) -> RecentWords:
+        if self.end:
+            self.end.cancel()
+            self.end.join()  # it may be forgetting them just now
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.end = Timer(IDLE_SECONDS, self.forget)
+        self.end.daemon = True
+        self.end.start()
+
+    def forget(self) -> None:
+        self.known, self.earlier = {}, {}
 
     def missing(self, words: set[str]) -> list[str]:
         """The words nothing is known of. All others can be looked up until the next call."""

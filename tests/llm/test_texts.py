@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -141,3 +142,17 @@ def test_encoder_keeps_exact_ids_when_its_memory_turns_over(tokenizer_dir, monke
         texts = ["".join(chance.choice(parts) for _ in range(chance.randrange(14))) for _ in range(60)]
         for text, ids in zip(texts, encoder.encode(texts), strict=True):
             assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_idle_encoders_forget_their_words(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(tokens, "IDLE_SECONDS", 0.05)
+    encoder = tokens.WordEncoder(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    with encoder.words:
+        before = encoder.encode(["two words"])
+    with encoder.words:  # the next task comes at once
+        time.sleep(0.2)
+        assert encoder.words.known
+    encoder.words.end.join()
+    assert not encoder.words.known
+    with encoder.words:
+        assert encoder.encode(["two words"]) == before
