@@ -53,17 +53,22 @@ def hash_sample_each(df: DataFrame, group: str, by: Column, rows: int) -> DataFr
     return df.join(F.broadcast(share), group).where(drawn).drop("_share")
 
 
+def strings(column: pa.Array) -> list[str]:
+    """A column of texts as strings, nulls as empty texts."""
+    return [t or "" for t in column.to_pylist()]
+
+
 def texts_of(batch: pa.RecordBatch, name: str = "text") -> list[str]:
-    """A text column as strings, nulls as empty texts."""
-    return [t or "" for t in batch.column(name).to_pylist()]
+    """The strings of a batch's text column."""
+    return strings(batch.column(name))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches, so that Python objects are made for few rows at a time.
+def small_batches[T: (pa.RecordBatch, pa.Array)](batches: Iterator[T], rows: int = 512) -> Iterator[T]:
+    """Cut Arrow batches or columns, so that Python objects are made for few rows at a time.
 
     After the last one, Arrow's free memory goes back to the machine, since the worker lives on.
     """
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
+        for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
     pa.default_memory_pool().release_unused()

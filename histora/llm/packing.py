@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histora.llm.common import materialise, small_batches, texts_of
-from histora.llm.tokens import WordEncoder
+from histora.llm.tokens import MAX_WORDS, WordEncoder
 
 LENGTH = 1024
 SEPARATOR = 0
@@ -36,11 +36,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def tokenise(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, separator: int) -> DataFrame:
+def tokenise(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, separator: int, words: int = MAX_WORDS) -> DataFrame:
     """id, ids (little-endian unsigned 32-bit), n, part and start within part."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.shared(tokenizer)
+        encoder.words.most = words
         part, start = TaskContext.get().partitionId(), 0
         end = np.array([separator], dtype=encoder.dtype).tobytes()
         with encoder.words:
@@ -66,13 +67,15 @@ def pack(
     separator: int = SEPARATOR,
     id_col: str = "doc_id",
     text_col: str = "text",
+    words: int = MAX_WORDS,
 ) -> DataFrame:
     """One row per piece: id, start, length, doc_tokens, sequence_id, offset, ids.
 
     ``start`` is the piece's place in its document, ``offset`` its place in the
     sequence, ``ids`` its token ids as little-endian unsigned 32-bit numbers.
+    Each Python worker keeps the ids of about ``words`` words: more take less time and more memory.
     """
-    tokens = materialise(tokenise(docs, tokenizer or default_tokenizer(), id_col, text_col, separator))
+    tokens = materialise(tokenise(docs, tokenizer or default_tokenizer(), id_col, text_col, separator, words))
     totals = sorted((r["part"], r["n"]) for r in tokens.groupBy("part").agg(F.sum("n").alias("n")).collect())
     ends = np.cumsum([n for _, n in totals], dtype=np.int64)
     before = [(part, int(end) - n) for (part, n), end in zip(totals, ends, strict=True)]

@@ -21,20 +21,18 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histora.llm.char_tagger import PAD, Tagger, classes_of, train_tagger
-from histora.llm.common import hash_sample, small_batches, texts_of
+from histora.llm.common import hash_sample, small_batches, strings, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW = 64
 STRIDE = 32
 MARGIN = 16
 TRAINING_WINDOWS = 2500
-MASKED_ROWS = 512
 BATCH = 1024
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -276,13 +274,11 @@ def mask(text: str, spans: list[Span]) -> str:
 def mask_personal_data(docs: DataFrame, tagger: Tagger | None, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in the text replaced by its kind in brackets."""
 
-    @F.pandas_udf("string")
-    def masked(texts: pd.Series) -> pd.Series:
-        out: list[str | None] = []
-        for start in range(0, len(texts), MASKED_ROWS):  # so that the tagger holds few windows at a time
-            part = texts[start : start + MASKED_ROWS]
-            found = find_spans(tagger, [t or "" for t in part])
-            out += [t if t is None else mask(t, spans) for t, (_, spans) in zip(part, found, strict=True)]
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf("string")
+    def masked(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in small_batches(texts):
+            found = find_spans(tagger, strings(column))
+            out = [t if t is None else mask(t, spans) for t, (_, spans) in zip(column.to_pylist(), found, strict=True)]
+            yield pa.array(out, pa.string())
 
     return docs.withColumn(text_col, masked(F.col(text_col)))

@@ -21,13 +21,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histora.llm.common import hash_sample, small_batches, texts_of
+from histora.llm.common import hash_sample, small_batches, strings, texts_of
 
 BLOCK = 4096
 DICTIONARY_BYTES = 1 << 16
@@ -114,14 +113,18 @@ def fit_quality(labelled: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
     return QualityModel(good, bad, tuple(float(w) for w in weights))
 
 
+def _scores(scorer: Scorer, weights: np.ndarray, texts: list[str]) -> np.ndarray:
+    z = _inputs([scorer.features(t) for t in texts]) @ weights
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
+
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id and score, the probability that a text is good."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer, weights = model.scorer(), np.array(model.weights)
         for batch in small_batches(batches):
-            z = _inputs([scorer.features(t) for t in texts_of(batch)]) @ weights
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(_scores(scorer, weights, texts_of(batch)))], ["id", "score"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = source.schema["id"].dataType.simpleString()
@@ -131,11 +134,10 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer, weights = model.scorer(), np.array(model.weights)
-        for column in texts:
-            z = _inputs([scorer.features(t or "") for t in column]) @ weights
-            yield pd.Series(1 / (1 + np.exp(-np.clip(z, -30, 30))))
+        for column in small_batches(texts):
+            yield pa.array(_scores(scorer, weights, strings(column)))
 
     return docs.where(score(F.col(text_col)) >= threshold)

@@ -24,13 +24,14 @@ _shared: dict[str, WordEncoder] = {}
 
 
 class RecentWords:
-    """What is known of words; keeps those met lately, at most about ``MAX_WORDS``.
+    """What is known of words; keeps those met lately, at most about ``most``.
 
     A task looks words up inside a ``with`` block. They stay for the worker's next
     task if it comes within ``IDLE_SECONDS``.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, most: int = MAX_WORDS) -> None:
+        self.most = most
         self.known: dict[str, object] = {}
         self.earlier: dict[str, object] = {}
         self.end: Timer | None = None
@@ -52,7 +53,7 @@ class RecentWords:
     def missing(self, words: set[str]) -> list[str]:
         """The words nothing is known of. All others can be looked up until the next call."""
         new = words.difference(self.known)
-        if len(self.known) + len(new) > MAX_WORDS // 2:
+        if len(self.known) + len(new) > self.most // 2:
             self.earlier, self.known, new = self.known, {}, words
         self.known.update({w: self.earlier[w] for w in new if w in self.earlier})
         return [w for w in new if w not in self.earlier]

@@ -132,11 +132,11 @@ def test_signs_are_no_letters():
     assert count_words("Öl a½b ½a") == {"öl": 1, "a": 2, "b": 1}
 
 
-def test_encoder_keeps_exact_ids_when_its_memory_turns_over(tokenizer_dir, monkeypatch):
+def test_encoder_keeps_exact_ids_when_its_memory_turns_over(tokenizer_dir):
     """Random strings of blanks, line ends, special tokens and letters, made up for the test."""
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
-    monkeypatch.setattr(tokens, "MAX_WORDS", 500)
     encoder, tokenizer, chance = tokens.WordEncoder(path), Tokenizer.from_file(path), random.Random(1)
+    encoder.words.most = 500
     parts = ["a", "B", " ", "  ", "\n", "\t", " ", "é", "中", "1", ".", "'s", "<|endoftext|>", "<|end", "word", " x", "\r\n", " "]
     for _ in range(60):
         texts = ["".join(chance.choice(parts) for _ in range(chance.randrange(14))) for _ in range(60)]
