@@ -15,6 +15,8 @@ from histora.llm.common import table
 from histora.llm.queries import quality_model
 from histora.session import new_workspace
 
+PACKING_WORDS = 150_000
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -38,8 +40,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of full training sequences."""
-    return packing.pack(docs)
+    """Pieces of full training sequences; few words are kept, since the stages before leave little memory free."""
+    return packing.pack(docs, words=PACKING_WORDS)
 
 
 STAGES = [
