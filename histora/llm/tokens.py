@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 
 MAX_WORDS = 1_000_000
 IDLE_SECONDS = 4.0
+CHUNK = 4096
 _BORDER = re.compile(r"(?<=\S)(?= \S)")
 _shared: dict[str, WordEncoder] = {}
 
@@ -76,8 +77,11 @@ class WordEncoder:
         return _shared[path]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(self.dtype.char, got.ids).tobytes() for got in found]
+        ids = []
+        for start in range(0, len(texts), CHUNK):  # the library's results take far more memory than the ids
+            found = self.tokenizer.encode_batch_fast(texts[start : start + CHUNK], add_special_tokens=False)
+            ids += [array(self.dtype.char, got.ids).tobytes() for got in found]
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers of ``dtype``."""
