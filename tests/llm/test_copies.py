@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from histora.llm.embedding_dedup import link_vectors
+from histora.llm import embedding_dedup
+from histora.llm.embedding_dedup import cells_of, fit_centres, link_vectors
 from histora.llm.exact_dedup import drop_copies, mark_copies
 from histora.llm.graph import components
 from histora.llm.jaccard_join import drop_near_copies, near_copies
@@ -78,6 +80,34 @@ def test_linked_vectors_equal_brute_force(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(900, 905))
 
 
+def test_linked_vectors_share_a_cell_and_lie_in_few():
+    """Made-up vectors without clusters, the hardest case: many lie near a border."""
+    chance = np.random.default_rng(3)
+    vectors = chance.normal(size=(4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = chance.normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    linked = 0.9801 * vectors + math.sqrt(1 - 0.9801**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    centres = fit_centres(vectors, 64)
+    cells, others = (np.asarray(cells_of(v, centres, 0.98)) for v in (vectors, linked))
+    assert (cells & others).any(axis=1).all()
+    assert cells.sum(axis=1).mean() < 10
+
+
+def test_links_over_many_cells_and_blocks_count_once(spark, monkeypatch):
+    """Made-up vectors in pairs and larger groups, compared a few at a time."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(embedding_dedup, "CELLS", (16,))
+    chance = np.random.default_rng(5)
+    base = np.repeat(chance.normal(size=(150, 16)), 4, axis=0)
+    vectors = (base + chance.normal(size=base.shape) * 0.12).astype(np.float32)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    found = {r["vec_id"]: r["n_links"] for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    wanted = (units @ units.T >= 0.98).sum(axis=1) - 1
+    assert wanted.sum() > 100 and found == dict(enumerate(wanted.tolist()))
+
+
 def test_columns_with_helper_names_are_carried(docs):
     named = docs.select("doc_id", "text", F.lit(1).alias("digest"), F.lit(2).alias("row"), F.lit(3).alias("again"), F.lit(4).alias("id"), F.lit(5).alias("_gone"))
     assert drop_copies(named).columns == named.columns
