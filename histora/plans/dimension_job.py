@@ -41,6 +41,14 @@ class KeyViolation(RuntimeError):
     """A dimension's surrogate key is NULL or repeated."""
 
 
+def held_open(ended: DataFrame, open_: DataFrame, surrogate_key: str) -> DataFrame:
+    """The rows of ``ended`` whose key is among the open rows.
+
+    The join is a merge: a broadcast would take the keys of all open rows through the driver.
+    """
+    return ended.join(open_.select(surrogate_key).hint("merge"), surrogate_key, "left_semi")
+
+
 class DimensionStore:
     """Dimension versions kept as immutable closed parts plus one open part.
 
@@ -149,7 +157,7 @@ class DimensionStore:
         previous_open = self.spark.read.schema(self._schema).parquet(last["open_path"])
         rows = dim_ops.dimension_rows(history, self.spec).select(*columns)
         ended = rows if closed is None else dim_ops.dimension_rows(closed, self.spec).select(*columns)
-        ended = ended.where(known & ~is_open).join(previous_open.select(sk), sk, "left_semi").select(*columns)
+        ended = held_open(ended.where(known & ~is_open), previous_open, sk).select(*columns)
         opened = rows.where(~known)
         n = opened.count() + ended.count()
         new_open = previous_open.join(ended.select(sk), sk, "left_anti").select(*columns).unionByName(opened.where(is_open))

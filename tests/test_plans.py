@@ -12,6 +12,7 @@ from histora.operators import dimension as dim_ops
 from histora.operators.changes import classify
 from histora.operators.stage import stage
 from histora.plans import supplier
+from histora.plans.dimension_job import held_open
 from histora.sources.extracts import run_rows
 
 
@@ -85,3 +86,9 @@ def test_hot_key_is_spread_and_neighbours_stay_exact(spark):
     for seq in by_key.values():
         assert seq[0]["prev_t"] is None
         assert all(b["prev_t"] == a["t"] for a, b in zip(seq, seq[1:]))
+
+
+def test_keys_of_open_dimension_rows_are_not_broadcast(spark, capsys):
+    rows = spark.range(100).withColumnRenamed("id", "k")
+    plan = plan_of(held_open(rows.where("k < 3"), rows, "k"), capsys)
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
