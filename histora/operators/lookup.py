@@ -14,8 +14,9 @@ condition. Facts are usually skewed (a few suppliers deliver most goods), so:
   are spread over ``salt_buckets`` salt values and their versions copied into
   every bucket, so no single task receives a hot key's facts.
 
-Facts are expected to be unique on ``fact_key``; the choice among overlapping
-versions is one aggregation on it.
+Facts are moved once for all large version tables that share a business key, and
+the choice among overlapping versions is made where they were joined. Facts are
+expected to be unique on ``fact_key``.
 """
 
 from __future__ import annotations
@@ -58,34 +59,35 @@ class Side:
     out_col: str
 
 
-def _join_side(facts, side: Side, i: int, fact_key: str, ts_col: str, broadcast_rows, salt_buckets, hot_share):
-    v = side.versions.select(
-        F.col(side.version_id_col).alias(f"_vid{i}"),
-        F.col(side.surrogate_key).alias(f"_vsk{i}"),
-        F.col("valid_from").alias(f"_vfrom{i}"),
-        F.col("valid_to").alias(f"_vto{i}"),
-    )
+def _join_versions(facts: DataFrame, side: Side, i: int, ts_col: str, hot: list | None, salt_buckets: int) -> DataFrame:
+    """Left join with a side's versions; ``hot`` is None when they are to be broadcast."""
+    v = _versions(side, i)
     in_interval = (F.col(f"_vfrom{i}") <= F.col(ts_col)) & (
         F.col(f"_vto{i}").isNull() | (F.col(ts_col) < F.col(f"_vto{i}"))
     )
     same_id = F.col(side.id_col) == F.col(f"_vid{i}")
-    if v.count() <= broadcast_rows:
+    if hot is None:
         return facts.join(F.broadcast(v), same_id & in_interval, "left")
-    hot = _hot_keys(facts, side.id_col, facts.count(), hot_share)
-    is_hot = F.col(side.id_col).isin(hot) if hot else F.lit(False)
-    # NULL ids never match; spreading them by fact key keeps them off one task.
-    spread = F.col(side.id_col).isNull() | F.coalesce(is_hot, F.lit(False))
-    salted_facts = facts.withColumn(
-        "_salt", F.when(spread, F.pmod(F.xxhash64(F.col(fact_key)), F.lit(salt_buckets))).otherwise(0)
-    )
     v_hot = F.col(f"_vid{i}").isin(hot) if hot else F.lit(False)
-    salted_versions = v.withColumn(
-        "_vsalt",
-        F.explode(F.when(v_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))),
+    salts = F.when(v_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted = v.withColumn(f"_vsalt{i}", F.explode(salts))
+    return facts.join(salted, same_id & (F.col("_salt") == F.col(f"_vsalt{i}")) & in_interval, "left")
+
+
+def _versions(side: Side, i: int) -> DataFrame:
+    return side.versions.select(
+        F.col(side.version_id_col).alias(f"_vid{i}"),
+        F.col(side.surrogate_key).alias(f"_vsk{i}"),
+        F.col("valid_from").alias(f"_vfrom{i}"),
+        F.col("valid_to").alias(f"_vto{i}"),
     )
-    return salted_facts.join(
-        salted_versions, same_id & (F.col("_salt") == F.col("_vsalt")) & in_interval, "left"
-    ).drop("_salt", "_vsalt")
+
+
+def _salt(id_col: str, fact_key: str, hot: list, salt_buckets: int):
+    is_hot = F.col(id_col).isin(hot) if hot else F.lit(False)
+    # NULL ids never match; spreading them by fact key keeps them off one task.
+    spread = F.col(id_col).isNull() | F.coalesce(is_hot, F.lit(False))
+    return F.when(spread, F.pmod(F.xxhash64(F.col(fact_key)), F.lit(salt_buckets)).cast("int")).otherwise(0)
 
 
 def lookup_keys(
@@ -99,18 +101,30 @@ def lookup_keys(
 ) -> DataFrame:
     """Add one surrogate key column per side, valid at ``ts_col``, else 0.
 
-    All sides are joined first and the winners are picked in one aggregation
-    on ``fact_key``.
+    All sides are joined first and the winners are picked in one aggregation.
     """
-    joined = facts
+    joined, together = facts, [fact_key]
+    large: dict[str, list[int]] = {}
     for i, side in enumerate(sides):
-        joined = _join_side(joined, side, i, fact_key, ts_col, broadcast_rows, salt_buckets, hot_share)
-    fact_cols = [c for c in facts.columns if c != fact_key]
+        if side.versions.count() <= broadcast_rows:
+            joined = _join_versions(joined, side, i, ts_col, None, salt_buckets)
+        else:
+            large.setdefault(side.id_col, []).append(i)
+    total = facts.count() if large else 0
+    for id_col, places in large.items():
+        hot = _hot_keys(facts, id_col, total, hot_share)
+        joined = joined.withColumn("_salt", _salt(id_col, fact_key, hot, salt_buckets))
+        for i in places:
+            joined = _join_versions(joined, sides[i], i, ts_col, hot, salt_buckets)
+        # A fact's rows are together already where these two are, so grouping by them too moves nothing.
+        together = [id_col, "_salt", fact_key]
+    fact_cols = [c for c in facts.columns if c not in together]
     picks = []
     for i, side in enumerate(sides):
         best = F.max_by(F.col(f"_vsk{i}"), F.struct(F.col(f"_vfrom{i}"), F.col(f"_vsk{i}")))
         picks.append(F.coalesce(best, F.lit(UNKNOWN_KEY)).cast("long").alias(side.out_col))
-    return joined.groupBy(fact_key).agg(*[F.first(c).alias(c) for c in fact_cols], *picks)
+    picked = joined.groupBy(*together).agg(*[F.first(c).alias(c) for c in fact_cols], *picks)
+    return picked.select(fact_key, *[c for c in facts.columns if c != fact_key], *[side.out_col for side in sides])
 
 
 def miss_reasons(
