@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from histora.functions.numbering import dense_number
 from histora.operators import dimension as dim_ops
 from histora.operators.changes import classify
+from histora.operators.lookup import Side, lookup_keys
 from histora.operators.stage import stage
 from histora.plans import supplier
 from histora.plans.dimension_job import held_open
@@ -92,3 +93,15 @@ def test_keys_of_open_dimension_rows_are_not_broadcast(spark, capsys):
     rows = spark.range(100).withColumnRenamed("id", "k")
     plan = plan_of(held_open(rows.where("k < 3"), rows, "k"), capsys)
     assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_facts_move_once_for_large_sides_of_one_key(spark, capsys):
+    versions = spark.sql("SELECT id AS k, id, TIMESTAMP_NTZ'2024-01-01' AS valid_from, CAST(NULL AS TIMESTAMP_NTZ) AS valid_to FROM range(50)")
+    facts = spark.sql("SELECT id AS fid, id % 60 AS id, TIMESTAMP_NTZ'2024-02-01' AS ts FROM range(500)")
+    sides = [Side(versions, "id", "id", "k", name) for name in ("first", "second")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(lookup_keys(facts, sides, "fid", "ts", broadcast_rows=0), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Arguments: hashpartitioning(") == 3  # the facts and each side's versions
