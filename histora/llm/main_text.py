@@ -1,11 +1,12 @@
 """The main text of web pages: the article, without what the site puts around it.
 
-Markup decides where it can: menus, footers, forms and the like go, and where a page
-marks its article, only that stays. Pages without such marks are compared with the
-ones next to them: each host's pages are ordered by URL path, the lines of neighbours
-are aligned by their longest common subsequence, and lines that a page shares with both
-are the site's, not the page's. If nothing else is left, the neighbours are copies of
-the page and say nothing about the site.
+Every page is compared with the ones next to it: each host's pages are ordered by URL
+path, those that mark their article apart from the others. The lines of neighbours are
+aligned by their longest common subsequence, and lines that a page shares with both are
+taken for the site's, not the page's. If nothing else is left, the neighbours are copies
+of the page and say nothing about the site. Markup has its say too: menus, footers, forms
+and the like always go, and where a page marks its article, only that stays, with all
+its paragraphs, headings, lists and tables, since articles quote each other.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ DROPPED = set(
     "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg"
     " template textarea title video".split()
 )
+# Elements that hold an article's own text.
+PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre table".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Names in class, id and role that mark the parts around an article, and reader comments.
 AROUND = set(
@@ -62,11 +65,11 @@ def _around(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
 
 
 class _Lines(HTMLParser):
-    """Collects the lines of a page; each with whether it stands in a marked article."""
+    """Collects the lines of a page; each with whether it stands in a marked article, and in prose."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, bool, bool]] = []
         self.text: list[str] = []
         self.open: list[tuple[str, bool, bool]] = []  # tag, dropped, in an article
         self.marked = False
@@ -75,7 +78,8 @@ class _Lines(HTMLParser):
         line = " ".join("".join(self.text).split())
         self.text = []
         if line:
-            self.lines.append((line, bool(self.open) and self.open[-1][2]))
+            prose = any(tag in PROSE for tag, _, _ in self.open)
+            self.lines.append((line, bool(self.open) and self.open[-1][2], prose))
 
     def _close(self, at: int) -> None:
         if any(tag in BLOCKS for tag, _, _ in self.open[at:]):
@@ -109,13 +113,18 @@ class _Lines(HTMLParser):
             self.text.append(data)
 
 
-def page_lines(html: str | None) -> list[str]:
-    """The lines that may belong to the article; if the page marks its article, the lines of that."""
+def _judged_lines(html: str | None) -> list[tuple[str, bool]]:
+    """The lines that may belong to the article, each with whether the markup says that it does."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser._end_line()
-    return [line for line, inside in parser.lines if inside or not parser.marked]
+    return [(line, inside and prose) for line, inside, prose in parser.lines if inside or not parser.marked]
+
+
+def page_lines(html: str | None) -> list[str]:
+    """The lines that may belong to the article; if the page marks its article, the lines of that."""
+    return [line for line, _ in _judged_lines(html)]
 
 
 def common_lines(page: list[int], other: list[int]) -> set[int]:
@@ -147,8 +156,7 @@ def _hash(line: str) -> int:
 def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         hashes = [[_hash(line) for line in page_lines(html)] for html in batch.column("html").to_pylist()]
-        columns = [batch.column("page"), batch.column("step"), pa.array(hashes, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["page", "step", "lines"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(hashes, pa.list_(pa.int64()))], ["id", "lines"])
 
 
 def _site_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,23 +171,24 @@ def _site_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shared_lines(pages: DataFrame) -> DataFrame:
-    """(page, shared) for the pages (id, url, html) that do not mark their article.
+    """(page, shared) for all pages (id, url, html) with a host.
 
-    Neighbours are found by their position in the order of host and path, so a host with
-    a third of all pages is spread over many tasks. Other pages are not read as a whole.
+    Neighbours are found by their position in the order of host, kind and path, so a host with
+    a third of all pages is spread over many tasks. Only hashes of lines are moved.
     """
     kind = pages.schema["id"].dataType.simpleString()
     place = F.struct(
         F.lower(F.regexp_extract("url", r"^[A-Za-z]+://([^/?#]+)", 1)).alias("host"),
+        F.col("html").rlike(r"(?i)<(article|main)[\s>]").alias("marked"),
         F.regexp_extract("url", r"^[A-Za-z]+://[^/?#]*([^?#]*)", 1).alias("path"),
     )
-    unmarked = pages.where("url is not null").where(~F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
-    known = unmarked.groupBy("id").agg(F.max(place).alias("at")).select("id", "at.*").where("host <> ''")
-    placed = dense_number(known, ["host", "path", "id"], "place")
-    near = placed.select(F.col("id").alias("page"), F.col("host").alias("site"), "place", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("step"))
-    near = near.withColumn("place", F.col("place") + F.col("step")).join(placed, "place").where("host = site")
-    read = unmarked.select("id", "html").join(broadcast_if_small(materialise(near.select("page", "step", "id"))), "id")
-    lines = read.mapInArrow(_line_hashes, f"page {kind}, step int, lines array<long>")
+    placeable = pages.where("url is not null and html is not null")
+    known = placeable.groupBy("id").agg(F.max(place).alias("at")).select("id", "at.*").where("host <> ''")
+    placed = dense_number(known, ["host", "marked", "path", "id"], "place")
+    near = placed.select(F.col("id").alias("page"), F.struct("host", "marked").alias("site"), "place", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("step"))
+    near = near.withColumn("place", F.col("place") + F.col("step")).join(placed, "place").where(F.col("site") == F.struct("host", "marked"))
+    hashed = placeable.select("id", "html").mapInArrow(_line_hashes, f"id {kind}, lines array<long>")
+    lines = hashed.join(broadcast_if_small(materialise(near.select("page", "step", "id"))), "id")
     sides = [F.max(F.when(F.col("step") == step, F.col("lines"))).alias(name) for step, name in ((-1, "before"), (0, "own"), (1, "after"))]
     return lines.groupBy("page").agg(*sides).mapInArrow(_site_lines, f"page {kind}, shared array<int>")
 
@@ -189,7 +198,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for html, shared in zip(batch.column("html").to_pylist(), batch.column("shared").to_pylist(), strict=True):
             gone = set(shared or ())
-            texts.append("\n\n".join(line for i, line in enumerate(page_lines(html)) if i not in gone))
+            texts.append("\n\n".join(line for i, (line, sure) in enumerate(_judged_lines(html)) if sure or i not in gone))
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
 

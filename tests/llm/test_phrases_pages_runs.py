@@ -127,3 +127,11 @@ def test_phrases_equal_brute_force(spark, known):
         found = {tuple(r) for r in collocations(docs, least=least, top=top, known=known).collect()}
         assert found == _phrases([*rows, rows[5]], least, top)
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_site_lines_inside_marked_articles_are_found_by_neighbours(spark):
+    """Made-up pages whose site repeats a line without any telling name inside the article."""
+    page = "<body><article><h1>Title {0}</h1><div>Read on in our app</div><p>Text {0}</p><p>A common saying</p></article></body>"
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", page.format(i)) for i in range(4)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
+    assert found == {i: f"Title {i}\n\nText {i}\n\nA common saying" for i in range(4)}
