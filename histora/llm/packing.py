@@ -20,11 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from histora.llm.common import materialise, small_batches, texts_of
+from histora.llm.common import materialise, small_batches
 from histora.llm.tokens import MAX_WORDS, WordEncoder
 
 LENGTH = 1024
@@ -43,15 +44,15 @@ def tokenise(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, separa
         encoder = WordEncoder.shared(tokenizer)
         encoder.words.most = words
         part, start = TaskContext.get().partitionId(), 0
-        end = np.array([separator], dtype=encoder.dtype).tobytes()
+        end = pa.scalar(np.array([separator], dtype=encoder.dtype).tobytes(), pa.binary())
         with encoder.words:
-            for batch in small_batches(batches):
-                ids = [found + end for found in encoder.encode(texts_of(batch))]
-                n = np.array([len(x) for x in ids], dtype=np.int64) // encoder.dtype.itemsize
+            for batch in small_batches(batches, 1024):
+                ids = pc.binary_join_element_wise(encoder.encode_column(batch.column("text")), end, b"")
+                n = pc.binary_length(ids).to_numpy().astype(np.int64) // encoder.dtype.itemsize
                 starts = start + np.cumsum(n) - n
                 start += int(n.sum())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), pa.array(ids, pa.binary()), pa.array(n), pa.array(starts), pa.array([part] * len(ids), pa.int32()), pa.array([encoder.dtype.itemsize] * len(ids), pa.int32())],
+                    [batch.column("id"), ids, pa.array(n), pa.array(starts), pa.array([part] * len(ids), pa.int32()), pa.array([encoder.dtype.itemsize] * len(ids), pa.int32())],
                     ["id", "ids", "n", "start", "part", "width"],
                 )
 

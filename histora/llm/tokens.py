@@ -3,7 +3,7 @@
 Such a vocabulary never joins a word to the single space-led word after it, so
 a text's ids are those of its words one after another. Words repeat, so every
 worker keeps the ids of the words it has met and asks the library only for the new
-ones of a whole batch. A worker that gets no further texts for some seconds forgets
+ones of a whole batch, many in one text. A worker that gets no further texts for some seconds forgets
 its words, so that the steps after encoding have that memory. Texts that hold one
 of the vocabulary's special tokens are encoded by the library as they are.
 """
@@ -12,14 +12,20 @@ from __future__ import annotations
 
 import re
 from array import array
+from itertools import pairwise
 from threading import Timer
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 MAX_WORDS = 1_000_000
 IDLE_SECONDS = 4.0
 CHUNK = 4096
+JOINED = 1024
+ENDS = ".,;:!?"
+BLANK = "\u0120"  # how byte-level vocabularies write a blank
 _BORDER = re.compile(r"(?<=\S)(?= \S)")
 _shared: dict[str, WordEncoder] = {}
 
@@ -67,6 +73,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.starts_word[[i for token, i in vocabulary.items() if token[0] == BLANK]] = True
         self.words = RecentWords()
 
     @classmethod
@@ -83,28 +92,78 @@ class WordEncoder:
             ids += [array(self.dtype.char, got.ids).tobytes() for got in found]
         return ids
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of words, each with the blank before it, from a few long texts: one result a word takes twice the time."""
+        ids = []
+        for start in range(0, len(words), JOINED):
+            some = ["", *words[start : start + JOINED]]
+            found = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, dtype=self.dtype)
+            starts = np.flatnonzero(self.starts_word[found])
+            if len(starts) != len(some) - 1:  # a vocabulary that joins words, or marks them otherwise
+                ids += self._ids([" " + word for word in some[1:]])
+                continue
+            data, ends = found.tobytes(), [*(starts * self.dtype.itemsize).tolist(), found.nbytes]
+            ids += [data[a:b] for a, b in pairwise(ends)]
+        return ids
+
+    def _learn(self, words: set[str]) -> None:
+        """Make sure that the ids of ``words`` are known."""
+        cut = {}
+        for word in words:
+            if word[-1] in ENDS:  # signs after a letter have their own ids, so the word without them will do
+                stem = word.rstrip(ENDS)
+                if stem and stem[-1] < "\u0250" and stem[-1].isalpha():
+                    cut[word] = stem, " " + word[len(stem) :]
+        joined, alone = [], []
+        for word in self.words.missing(words.union(*cut.values())):
+            if word not in cut:
+                (alone if " " in word or word[-1].isspace() else joined).append(word)
+        known = self.words.known
+        known.update(zip(joined, self._word_ids(joined), strict=True))
+        known.update(zip(alone, self._ids([w[1:] if w[0] == " " else " " + w for w in alone]), strict=True))
+        known.update({word: known[stem] + known[end] for word, (stem, end) in cut.items()})
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers of ``dtype``."""
+        return self.encode_column(pa.array(texts, pa.string())).to_pylist()
+
+    def encode_column(self, texts: pa.Array) -> pa.Array:
+        """``encode`` for a column of texts; a null is an empty text."""
+        texts = texts.fill_null("")
+        parts = pc.split_pattern(texts, " ")
+        at = parts.offsets.to_numpy()
+        sizes = np.diff(at)
         # A text's first word is marked by a blank; all others have one before them in the text.
-        parts = [text.split(" ") if text else [] for text in texts]
-        for words in parts:
-            words[:1] = [" " + word for word in words[:1]]
-        distinct = set().union(*parts)
-        odd = {w for w in distinct.difference(self.words.known) if not w.strip() or w[-1].isspace() or w.removeprefix(" ")[0].isspace()}
-        distinct -= odd
-        whole = {}
-        for i, text in enumerate(texts):
-            if any(token in text for token in self.special):
-                whole[i], parts[i] = text, []
-            elif odd and not odd.isdisjoint(parts[i]):  # several blanks in a row belong together
-                first, *rest = _BORDER.split(text)
-                parts[i] = [" " + first, *[piece[1:] for piece in rest]]
-                distinct.update(parts[i])
-        new = self.words.missing(distinct)
-        if new:
-            self.words.known.update(zip(new, self._ids([w[1:] if w[0] == " " else " " + w for w in new]), strict=True))
-        ids = [b"".join(map(self.words.known.__getitem__, words)) for words in parts]
-        if whole:
-            for i, found in zip(whole, self._ids(list(whole.values())), strict=True):
-                ids[i] = found
-        return ids
+        first = np.zeros(at[-1], dtype=bool)
+        first[at[:-1]] = True
+        marked = pc.binary_join_element_wise("", parts.values.take(pa.array(at[:-1])), " ")
+        words = pc.replace_with_mask(parts.values, pa.array(first), marked).dictionary_encode()
+        names, codes = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
+        ids = list(map(self.words.known.get, names))
+        new = {w for w, known in zip(names, ids, strict=True) if known is None}
+        odd = {w for w in new if len(w.strip()) < len(w) - (w[:1] == " ") or not w.strip()}
+
+        special = np.zeros(len(texts), dtype=bool)
+        for token in self.special:
+            special |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        blanks = np.zeros(len(texts), dtype=bool)
+        if odd:  # several blanks in a row belong together
+            blanks = np.logical_or.reduceat(np.array([w in odd for w in names])[codes], at[:-1]) & ~special
+        pieces = []
+        for text in texts.filter(pa.array(blanks)).to_pylist():
+            start, *rest = _BORDER.split(text)
+            pieces.append([" " + start, *[piece[1:] for piece in rest]])
+        self._learn((new - odd).union(*pieces))
+        known = self.words.known
+
+        plain = ~(special | blanks)
+        ids = [known.get(w, b"") if i is None else i for w, i in zip(names, ids, strict=True)]
+        found = pa.array(ids, pa.binary()).take(pa.array(codes[np.repeat(plain, sizes)]))
+        # The ids of a text's words lie one after another already.
+        borders = np.frombuffer(found.buffers()[1], dtype=np.int32)[np.cumsum([0, *sizes[plain]])]
+        result = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(borders), found.buffers()[2]])
+        if plain.all():
+            return result
+        others = [b"".join(map(known.__getitem__, words)) for words in pieces] + self._ids(texts.filter(pa.array(special)).to_pylist())
+        order = np.argsort(np.concatenate([np.flatnonzero(rows) for rows in (plain, blanks, special)]))
+        return pa.concat_arrays([result, pa.array(others, pa.binary())]).take(pa.array(order))

@@ -144,6 +144,23 @@ def test_encoder_keeps_exact_ids_when_its_memory_turns_over(tokenizer_dir):
             assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_are_encoded_together(tokenizer_dir):
+    """Invented words; one result of the library for each of them would take most of the time."""
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    encoder, tokenizer, asked = tokens.WordEncoder(path), Tokenizer.from_file(path), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    texts = [" ".join(f"w{i}x{j}é{'?!'[: j % 3]}" for j in range(300)) for i in range(10)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(asked) < 50
+
+
 def test_idle_encoders_forget_their_words(tokenizer_dir, monkeypatch):
     monkeypatch.setattr(tokens, "IDLE_SECONDS", 0.05)
     encoder = tokens.WordEncoder(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
