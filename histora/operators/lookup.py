@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histora.operators.dimension import UNKNOWN_KEY
+from histora.session import ensure_checkpoint_dir
 
 # Version tables with at most this many rows are broadcast to the lookup.
 BROADCAST_VERSIONS = 2_000_000
@@ -35,17 +36,13 @@ HOT_SHARE = 0.01
 SALT_BUCKETS = 32
 
 
-def _hot_keys(facts: DataFrame, id_col: str, total: int, share: float) -> list:
-    threshold = max(int(total * share), 1)
-    rows = (
-        facts.where(F.col(id_col).isNotNull())
-        .groupBy(id_col)
-        .count()
-        .where(F.col("count") > threshold)
-        .select(id_col)
-        .collect()
-    )
-    return [r[0] for r in rows]
+def _hot_keys(facts: DataFrame, id_col: str, share: float) -> list:
+    ensure_checkpoint_dir(facts.sparkSession)
+    # The counts give the total too, so the facts are read once for both.
+    counts = facts.groupBy(id_col).count().checkpoint()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    hot = counts.where(F.col(id_col).isNotNull() & (F.col("count") > max(int(total * share), 1)))
+    return [r[0] for r in hot.select(id_col).collect()]
 
 
 @dataclass(frozen=True)
@@ -110,9 +107,8 @@ def lookup_keys(
             joined = _join_versions(joined, side, i, ts_col, None, salt_buckets)
         else:
             large.setdefault(side.id_col, []).append(i)
-    total = facts.count() if large else 0
     for id_col, places in large.items():
-        hot = _hot_keys(facts, id_col, total, hot_share)
+        hot = _hot_keys(facts, id_col, hot_share)
         joined = joined.withColumn("_salt", _salt(id_col, fact_key, hot, salt_buckets))
         for i in places:
             joined = _join_versions(joined, sides[i], i, ts_col, hot, salt_buckets)

@@ -36,3 +36,20 @@ def test_overlapping_versions_prefer_latest_start_then_largest_key(spark):
     for limit in (0, 100):
         out = lookup_keys(facts_df, [Side(versions, "id", "id", "k", "key")], "fid", "ts", broadcast_rows=limit, hot_share=0.1, salt_buckets=3)
         assert sorted((r["fid"], r["key"]) for r in out.collect()) == [(1, 10), (2, 12), (3, 11), (4, 0), (5, 0)]
+
+
+def test_hot_keys_take_one_pass_over_the_facts(spark):
+    # Made-up facts that count how often they are read, and one open version for each of their keys.
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    facts_df = spark.range(100).selectExpr("id AS fid", "id % 7 AS id", "TIMESTAMP_NTZ '2024-01-05' AS ts")
+    facts_df = facts_df.mapInArrow(count, facts_df.schema)
+    versions = spark.range(7).selectExpr("id", "id + 1 AS k", "TIMESTAMP_NTZ '2024-01-01' AS valid_from", "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to")
+    out = lookup_keys(facts_df, [Side(versions, "id", "id", "k", "key")], "fid", "ts", broadcast_rows=0)
+    assert seen.value == 100
+    assert all(r["key"] == r["id"] + 1 for r in out.collect())
