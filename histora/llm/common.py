@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from histora.session import ensure_checkpoint_dir
 
 BROADCAST_ROWS = 200_000
 _BUCKETS = 1_000_000
+_trim = getattr(ctypes.pythonapi, "malloc_trim", None)  # only some C libraries have it
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,12 +65,19 @@ def texts_of(batch: pa.RecordBatch, name: str = "text") -> list[str]:
     return strings(batch.column(name))
 
 
+def release_memory() -> None:
+    """Give free memory back to the machine: a Python worker lives on after its task, beside others."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def small_batches[T: (pa.RecordBatch, pa.Array)](batches: Iterator[T], rows: int = 512) -> Iterator[T]:
     """Cut Arrow batches or columns, so that Python objects are made for few rows at a time.
 
-    After the last one, Arrow's free memory goes back to the machine, since the worker lives on.
+    After the last one, free memory goes back to the machine.
     """
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
-    pa.default_memory_pool().release_unused()
+    release_memory()

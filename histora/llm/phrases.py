@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from histora.llm.common import broadcast_if_small, materialise
+from histora.llm.common import broadcast_if_small, materialise, release_memory
 
 LONGEST = 5  # words
 LEAST = 100  # places
@@ -57,18 +57,21 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, Counter[bytes]] = {}
 
-    def flush() -> pa.RecordBatch:
-        rows = [(lang, word.decode(), n) for lang, found in counts.items() for word, n in found.items()]
-        counts.clear()
-        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.int64()))], ["lang", "word", "n"])
+    def flush() -> Iterator[pa.RecordBatch]:
+        while counts:
+            lang, found = counts.popitem()
+            words = pa.array(found.keys(), pa.binary(), size=len(found)).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang, pa.string()), len(found)), words, pa.array(found.values(), pa.int64(), size=len(found))], ["lang", "word", "n"])
 
     for lang, texts in _chunks(batches):
         found = counts.setdefault(lang, Counter())
         found.update(_words(texts))
         found.pop(_BORDER, None)
         if sum(map(len, counts.values())) >= HELD:
-            yield flush()
-    yield flush()
+            del found
+            yield from flush()
+    yield from flush()
+    release_memory()
 
 
 def _code(lang: str, word: bytes) -> int:
@@ -99,14 +102,14 @@ def pointers(codes: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray
     first that is not hot (two at least), so no task gets more rows than one such word
     has places. Shorter phrases of hot words alone would then be scattered: they are added as rows of their own.
     """
-    rows = np.zeros((LONGEST, len(codes)), dtype=np.uint64)
+    rows = np.zeros((LONGEST, len(codes)), dtype=codes.dtype)
     rows[0] = codes
     for k in range(1, LONGEST):
         rows[k, :-k] = np.where(rows[k - 1, :-k] > 0, codes[k:], 0)
     rows = rows[:, rows[1] > 0]
     is_hot = np.isin(rows, hot)
     length = (rows > 0).sum(axis=0)
-    leading = np.minimum(np.cumprod(is_hot, axis=0).sum(axis=0) + 1, length)
+    leading = np.minimum(np.cumprod(is_hot, axis=0, dtype=np.int8).sum(axis=0) + 1, length)
     leading = np.maximum(leading, 2)
     parts, dealt = [rows], [leading]
     for k in range(2, LONGEST):
@@ -194,18 +197,24 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int = LEAST, know
         hot_words = np.arange(1, len(hot_words) + 1, dtype=np.uint64)
     hot, frequent = context.broadcast(hot_words), context.broadcast(ranked)
 
+    def numbered(lang: str, texts: list[bytes], order: np.ndarray | None) -> np.ndarray:
+        """The words' codes or ranks, without the words themselves."""
+        found = _words(texts)
+        texts.clear()
+        distinct = list(set(found))
+        own = np.fromiter((_code(lang, word) for word in distinct), dtype=np.uint64, count=len(distinct))
+        if order is not None:
+            own = ranks_of(own, frequent.value, order)
+        numbers = dict(zip(distinct, own.tolist(), strict=True))
+        numbers[_BORDER] = 0
+        kind = np.uint64 if order is None or len(order) >= 1 << 32 else np.uint32
+        return np.fromiter(map(numbers.__getitem__, found), dtype=kind, count=len(found))
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = None if frequent.value is None else np.argsort(frequent.value)
         for lang, texts in _chunks(batches):
-            found = _words(texts)
-            distinct = list(set(found))
-            own = np.fromiter((_code(lang, word) for word in distinct), dtype=np.uint64, count=len(distinct))
-            if order is not None:
-                own = ranks_of(own, frequent.value, order)
-            numbers = dict(zip(distinct, own.tolist(), strict=True))
-            numbers[_BORDER] = 0
-            codes = np.fromiter(map(numbers.__getitem__, found), dtype=np.uint64, count=len(found))
-            rows, dealt, counts = merge_equal(*pointers(codes, hot.value))
+            codes = numbered(lang, texts, order)
+            rows, dealt, counts = merge_equal(*pointers(codes, hot.value.astype(codes.dtype)))
             leading = [np.where(k < dealt, rows[k], 0) for k in range(LONGEST)]
             group = (_mix(leading) % np.uint64(groups)).astype(np.int64)
             by_group = np.lexsort((rows[1], rows[0], group))
@@ -215,10 +224,16 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, least: int = LEAST, know
             whole = np.concatenate([rows, [dealt.astype(np.uint64)], [counts.astype(np.uint64)]])
             blocks = [_packed(np.ascontiguousarray(whole[:, a:b])) for a, b in zip(start, end)]
             yield pa.RecordBatch.from_arrays([pa.array(group[start]), pa.array(blocks, pa.binary())], ["group", "block"])
+            del codes, rows, dealt, counts, leading, group, by_group, whole, blocks
+        release_memory()
+
+    def phrases_of(blocks: pa.ChunkedArray) -> list[tuple[list[int], int]]:
+        together = np.concatenate([_unpacked(b.as_buffer(), LONGEST + 2) for b in blocks], axis=1)
+        return sort_pointers(together[:LONGEST], together[LONGEST].astype(np.int64), together[LONGEST + 1].astype(np.int64), least)
 
     def count(table: pa.Table) -> pa.Table:
-        together = np.concatenate([_unpacked(b.as_buffer(), LONGEST + 2) for b in table.column("block")], axis=1)
-        found = sort_pointers(together[:LONGEST], together[LONGEST].astype(np.int64), together[LONGEST + 1].astype(np.int64), least)
+        found = phrases_of(table.column("block"))
+        release_memory()
         if frequent.value is not None:
             back = frequent.value.astype(np.int64)
             found = [(back[np.array(ranks) - 1].tolist(), n) for ranks, n in found]

@@ -7,10 +7,12 @@ import re
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
+from histora.llm.common import small_batches
 from histora.llm.main_text import extract_main_text, page_lines
-from histora.llm.phrases import collocations
+from histora.llm.phrases import collocations, pointers
 from histora.llm.word_runs import mark_word_runs
 
 
@@ -129,6 +131,26 @@ def test_phrases_equal_brute_force(spark, known):
     assert collocations(docs.limit(0)).count() == 0
 
 
+def test_pointers_are_as_narrow_as_their_words():
+    codes, hot = np.arange(1, 1000, dtype=np.uint32), np.array([1], dtype=np.uint32)
+    rows, _ = pointers(codes, hot)
+    assert rows.dtype == np.uint32
+    assert (rows == pointers(codes.astype(np.uint64), hot)[0]).all()
+
+
+def test_free_memory_goes_back_after_the_last_batch():
+    def megabytes() -> float:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * 4096 / 1e6
+
+    held = [bytes([i % 255 + 1]) * 60_000 for i in range(4000)]
+    last = bytes([1]) * 60_000  # lies behind the others, so that they do not go back by themselves
+    full = megabytes()
+    held.clear()
+    assert list(small_batches(iter([]))) == []
+    assert full - megabytes() > 150 and last
+
+
 def test_site_lines_inside_marked_articles_are_found_by_neighbours(spark):
     """Made-up pages whose site repeats a line without any telling name inside the article."""
     page = "<body><article><h1>Title {0}</h1><div>Read on in our app</div><p>Text {0}</p><p>A common saying</p></article></body>"
