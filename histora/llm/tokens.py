@@ -20,13 +20,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from histora.llm.common import release_memory
+
 MAX_WORDS = 1_000_000
 IDLE_SECONDS = 4.0
 CHUNK = 4096
-JOINED = 1024
-ENDS = ".,;:!?"
+JOINED = 128  # in longer texts the library takes more time for each word
 BLANK = "\u0120"  # how byte-level vocabularies write a blank
 _BORDER = re.compile(r"(?<=\S)(?= \S)")
+# Signs after a letter; not the apostrophe, which can belong to the letters that follow.
+_ENDS = re.compile(r"(.*[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f])([!-&(-/:-@\[-`{-~]+)")
 _shared: dict[str, WordEncoder] = {}
 
 
@@ -56,6 +59,7 @@ class RecentWords:
 
     def forget(self) -> None:
         self.known, self.earlier = {}, {}
+        release_memory()
 
     def missing(self, words: set[str]) -> list[str]:
         """The words nothing is known of. All others can be looked up until the next call."""
@@ -77,6 +81,8 @@ class WordEncoder:
         self.starts_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.starts_word[[i for token, i in vocabulary.items() if token[0] == BLANK]] = True
         self.words = RecentWords()
+        rules = self.tokenizer.pre_tokenizer
+        self.parted = rules is not None and len(rules.pre_tokenize_str("a.)\na")) == 4  # signs and line ends have their own ids
 
     @classmethod
     def shared(cls, path: str) -> WordEncoder:
@@ -106,14 +112,24 @@ class WordEncoder:
             ids += [data[a:b] for a, b in pairwise(ends)]
         return ids
 
+    def _parts(self, word: str) -> tuple[str, ...]:
+        """Words whose ids, one after another, are those of ``word``: its lines, and the signs at their ends."""
+        if "\n" not in word:
+            ended = _ENDS.fullmatch(word)
+            return (ended[1], " " + ended[2]) if ended else (word,)
+        first, *lines = word.split("\n")
+        if not all(line and line == line.strip() for line in (first.removeprefix(" "), *lines)):
+            return (word,)
+        parts = self._parts(first)
+        for line in lines:
+            parts += (" \n", *self._parts(" " + line))
+        return parts
+
     def _learn(self, words: set[str]) -> None:
         """Make sure that the ids of ``words`` are known."""
         cut = {}
-        for word in words:
-            if word[-1] in ENDS:  # signs after a letter have their own ids, so the word without them will do
-                stem = word.rstrip(ENDS)
-                if stem and stem[-1] < "\u0250" and stem[-1].isalpha():
-                    cut[word] = stem, " " + word[len(stem) :]
+        if self.parted:
+            cut = {word: parts for word in words if not word.isalpha() and len(parts := self._parts(word)) > 1}
         joined, alone = [], []
         for word in self.words.missing(words.union(*cut.values())):
             if word not in cut:
@@ -121,7 +137,7 @@ class WordEncoder:
         known = self.words.known
         known.update(zip(joined, self._word_ids(joined), strict=True))
         known.update(zip(alone, self._ids([w[1:] if w[0] == " " else " " + w for w in alone]), strict=True))
-        known.update({word: known[stem] + known[end] for word, (stem, end) in cut.items()})
+        known.update({word: b"".join(map(known.__getitem__, parts)) for word, parts in cut.items()})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers of ``dtype``."""

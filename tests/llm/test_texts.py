@@ -161,6 +161,28 @@ def test_new_words_are_encoded_together(tokenizer_dir):
     assert len(asked) < 50
 
 
+def test_lines_and_signs_are_not_encoded_with_every_word(tokenizer_dir):
+    """Invented words that meet at line ends and before signs in ever new pairs."""
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    encoder, tokenizer, asked = tokens.WordEncoder(path), Tokenizer.from_file(path), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    words = ["Haus", "maïs", "don't", "x_y", "A", "naïve", "zwölf", "ß"]
+    signs = [".", "###", "%%%", '."', ")*", "", "'", "'s!", "\u00a0", "1", "\r", "..."]
+    texts = [" ".join(f"{a}{s}\n{b}{s}" for s in signs for b in words) + f"\n{a}" for a in words]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    asked.clear()
+    texts = [" ".join(f"{a}{s}\n{b}" for s in (".", "###") for b in words) for a in reversed(words)]
+    encoder.encode(texts)
+    assert sum(map(len, asked)) < 100
+
+
 def test_idle_encoders_forget_their_words(tokenizer_dir, monkeypatch):
     monkeypatch.setattr(tokens, "IDLE_SECONDS", 0.05)
     encoder = tokens.WordEncoder(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
