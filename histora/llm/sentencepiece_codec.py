@@ -7,9 +7,11 @@ are; a byte-pair model's scores give the order of its merges) and the byte
 pieces for characters outside the vocabulary.
 
 If no piece holds a marker after another character, no piece can cross a word's
-start, so words are encoded one by one: new words in multithreaded batches,
-known ones from memory. Every new word is also encoded with the sentencepiece
-library, and a document tells whether all its words agree.
+start, so a text's ids are those of its words one after another: known words are
+looked up, new ones encoded, many of a byte-pair model in one text. Every new word
+is also encoded with the sentencepiece library, and a document tells whether all
+its words agree. Every document's ids are decoded by putting the texts and bytes of
+their pieces together; the tokenizers library decodes ids that make no valid text.
 
 Defined results: a null or empty text has no ids and decodes to an empty text;
 repeated rows get equal results; an empty table gives an empty table. Columns
@@ -21,9 +23,11 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +39,7 @@ from histora.llm.tokens import RecentWords
 MARKER = "▁"
 UNKNOWN_PIECE, CONTROL_PIECE, BYTE_PIECE = 2, 3, 6  # piece types of the model format
 BYTE_PAIR_MODEL = 2
+JOINED = 128  # new words in one text: one result a word takes longer, and so do the merges of a long text
 _WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 _shared: dict[str, Codec] = {}
 
@@ -118,6 +123,9 @@ class Codec:
         self.normaliser = normalizers.Sequence(steps) if steps else None
         self.tokenizer.decoder = decoders.Sequence([decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()])
         self.by_word = not any(MARKER in p.lstrip(MARKER) for p, _, _ in spec.pieces)
+        self.starts_word = np.array([p.startswith(MARKER) for p, _, _ in spec.pieces])
+        spelled = [bytes([int(p[3:5], 16)]) if kind == BYTE_PIECE else p.replace(MARKER, " ").encode() for p, _, kind in spec.pieces]
+        self.spelled = pa.array([*spelled, b""], pa.large_binary())  # ids that the model does not have are skipped
         self.words = RecentWords()
         self.disputed: set[str] = set()  # words that the two libraries encode differently
 
@@ -132,11 +140,36 @@ class Codec:
         """The text as the model sees it, before blanks become markers."""
         return self.normaliser.normalize_str(text) if self.normaliser else text
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Encode new words with both libraries."""
+        joined, alone = [], []
+        together = self.by_word and self.model.byte_pair  # rounded sums of scores could differ in a longer text
+        for word in self.words.missing(words):
+            (joined if together and len(word) > 1 and word.rfind(MARKER) == 0 else alone).append(word)
+        for start in range(0, len(joined), JOINED):
+            some = joined[start : start + JOINED]
+            if not self._learn_joined(some):
+                alone += some
+        if alone:
+            self._learn_alone(alone)
+
+    def _learn_joined(self, words: list[str]) -> bool:
+        """Encode words, each with the marker before it, as one text; False if the libraries or the words' starts differ."""
+        text = "".join(words)
+        ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        found = np.array(ids, dtype=np.int32)
+        starts = np.flatnonzero(self.starts_word[found])
+        if len(starts) != len(words) or ids != self.reference.encode(text.replace(MARKER, " ")[int(self.model.dummy_prefix) :]):
+            return False
+        data, ends = found.tobytes(), [*(starts * found.itemsize).tolist(), found.nbytes]
+        self.words.known.update(zip(words, [data[a:b] for a, b in pairwise(ends)], strict=True))
+        return True
+
+    def _learn_alone(self, words: list[str]) -> None:
+        """Encode words one by one, and note those that the libraries encode differently."""
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         lead = int(self.model.dummy_prefix)
-        blank = [self.by_word and not w.strip(MARKER) for w in words]  # blanks at a text's end need a word before them
+        blank = [self.by_word and set(w) == {MARKER} for w in words]  # blanks at a text's end need a word before them
         plain = [w.replace(MARKER, " ") for w in words]
         plain = [f"a{p}" if alone else p[lead:] if p.startswith(" ") else p for p, alone in zip(plain, blank, strict=True)]
         checked = [ids[alone:] for ids, alone in zip(self.reference.encode(plain, num_threads=1), blank, strict=True)]
@@ -145,23 +178,43 @@ class Codec:
             if got.ids != wanted:
                 self.disputed.add(word)
 
-    def encode(self, texts: list[str]) -> list[tuple[np.ndarray, bool]]:
-        """Token ids of each text, and whether both libraries agree on all its parts."""
-        lead = MARKER if self.model.dummy_prefix else ""
-        marked = [lead + text.replace(" ", MARKER) if text else "" for text in map(self.normalise, texts)]
-        parts = [_WORD.findall(text) if self.by_word else [text] if text else [] for text in marked]
-        new = self.words.missing(set().union(*parts))
-        if new:
-            self._learn(new)
-        return [
-            (np.frombuffer(b"".join(map(self.words.known.__getitem__, words)), dtype=np.int32), self.disputed.isdisjoint(words))
-            for words in parts
-        ]
-
-    def decode(self, batch: list[list[int]]) -> list[str]:
+    def _parts(self, text: str) -> str:
+        """The marked parts of a normalised text that are encoded by themselves, with blanks between them."""
+        marked = (MARKER if self.model.dummy_prefix else "") + text.replace(" ", MARKER) if text else ""
+        if not self.by_word:
+            return marked
+        if MARKER * 2 in marked:  # several blanks in a row belong together
+            return " ".join(_WORD.findall(marked))
+        return marked.replace(MARKER, f" {MARKER}")
+
+    def encode(self, texts: list[str]) -> tuple[pa.ListArray, pa.Array]:
+        """Token ids of each normalised text, and whether both libraries agree on all its parts."""
+        parts = pc.split_pattern(pa.array(map(self._parts, texts), pa.large_string()), " ")
+        words, starts = parts.values.dictionary_encode(), parts.offsets.to_numpy()[:-1]
+        names = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.words.known.get, names))
+        self._learn({w for w, known in zip(names, ids, strict=True) if known is None})
+        ids = [self.words.known[w] if known is None else known for w, known in zip(names, ids, strict=True)]
+        found = pa.array(ids, pa.large_binary()).take(words.indices)
+        ends = np.cumsum([0, *np.add.reduceat(pc.binary_length(found).to_numpy() // 4, starts)])
+        flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, found.buffers()[2]])  # they lie one after another already
+        disputed = np.array([w in self.disputed for w in names])[words.indices.to_numpy()]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat), pa.array(~np.logical_or.reduceat(disputed, starts))
+
+    def decode(self, column: pa.ListArray) -> list[str]:
         """Texts of token ids, without the blank put before a text."""
-        lead = int(self.model.dummy_prefix)
-        return [t[lead:] if t.startswith(" ") else t for t in self.tokenizer.decode_batch(batch, skip_special_tokens=False)]
+        ids, lead, texts = column.flatten(), int(self.model.dummy_prefix), []
+        found = self.spelled.take(pc.min_element_wise(ids, len(self.spelled) - 1))
+        ends = np.cumsum([0, *pc.list_value_length(column).fill_null(0).to_pylist()])
+        borders = np.append(0, np.cumsum(pc.binary_length(found).to_numpy()))[ends]
+        data = memoryview(found.buffers()[2] or b"")
+        for (start, end), (first, last) in zip(pairwise(borders.tolist()), pairwise(ends.tolist()), strict=True):
+            try:
+                text = str(data[start:end], "utf-8")
+            except UnicodeDecodeError:
+                text = self.tokenizer.decode(ids[first:last].to_pylist(), skip_special_tokens=False)
+            texts.append(text[lead:] if text.startswith(" ") else text)
+        return texts
 
 
 def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -171,18 +224,11 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
         codec = Codec.shared(model_path)
         with codec.words:
             for batch in small_batches(batches):
-                texts = texts_of(batch)
-                encoded = codec.encode(texts)
-                decoded = codec.decode([ids.tolist() for ids, _ in encoded])
-                ends = np.cumsum([0, *[len(ids) for ids, _ in encoded]])
+                texts = list(map(codec.normalise, texts_of(batch)))
+                ids, same = codec.encode(texts)
+                restored = [text == decoded for text, decoded in zip(texts, codec.decode(ids), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("id"),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([ids for ids, _ in encoded]))),
-                        pa.array([same for _, same in encoded]),
-                        pa.array([codec.normalise(t) == d for t, d in zip(texts, decoded, strict=True)]),
-                    ],
-                    ["id", "ids", "parity", "restored"],
+                    [batch.column("id"), ids, same, pa.array(restored)], ["id", "ids", "parity", "restored"]
                 )
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -196,8 +242,8 @@ def decode_documents(encoded: DataFrame, model_path: str, id_col: str = "doc_id"
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.shared(model_path)
         for batch in small_batches(batches):
-            texts = codec.decode([ids or [] for ids in batch.column("ids").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(texts, pa.string())], ["id", "text"])
+            texts = pa.array(codec.decode(batch.column("ids")), pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), texts], ["id", "text"])
 
     kind = encoded.schema[id_col].dataType.simpleString()
     source = encoded.select(F.col(id_col).alias("id"), "ids")

@@ -8,6 +8,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -19,7 +20,7 @@ from histora.llm.line_dedup import drop_boilerplate, host_of, lines_of_html
 from histora.llm.packing import pack
 from histora.llm.personal_data import KINDS, find_personal_data, find_spans, label_windows, mask, mask_personal_data, rule_spans
 from histora.llm.quality import fit_quality, keep_good, score_quality
-from histora.llm.sentencepiece_codec import decode_documents, encode_documents
+from histora.llm.sentencepiece_codec import Codec, decode_documents, encode_documents
 
 
 def test_packed_ids_are_the_tokenizers_ids(docs, no_docs, texts, tokenizer_dir):
@@ -42,6 +43,43 @@ def test_sentencepiece_round_trip(docs, no_docs, texts, tokenizer_dir):
     assert encode_documents(no_docs, path).count() == 0
 
 
+def test_new_words_are_encoded_together(tokenizer_dir):
+    codec = Codec(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
+    tokenizer, reference, asked = codec.tokenizer, codec.reference, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    class Differing:
+        """Gives one more id for each text that holds a certain word."""
+
+        def encode(self, texts, **options):
+            if isinstance(texts, str):
+                return reference.encode(texts) + [0] * ("w7é" in texts)
+            return [self.encode(text) for text in texts]
+
+    codec.tokenizer = Counting()
+    texts = [" ".join(f"w{i * k}é.\n中{k}" for i in range(1, 1000)) for k in (1, 1001)] + ["", "end"]
+    ids, same = codec.encode(texts)
+    assert ids.to_pylist() == reference.encode(texts) and same.to_pylist() == [True] * 4
+    assert len(asked) < 50  # of 1999 words
+
+    codec.reference = Differing()
+    ids, same = codec.encode(["w5é w6é", "w6é w7é w8é", "", "w8é"])
+    assert ids.to_pylist()[1] == reference.encode("w6é w7é w8é") and same.to_pylist() == [True, False, True, True]
+
+
+def test_any_ids_are_decoded_as_by_the_library(tokenizer_dir):
+    """Random ids, many of them bytes that make no valid text."""
+    codec = Codec(os.path.join(tokenizer_dir, "piece_bpe_32k.model"))
+    rng = random.Random(3)
+    ids = [[rng.choice((rng.randrange(32_000), rng.randrange(3, 259), 32_005)) for _ in range(rng.randrange(9))] for _ in range(3000)]
+    wanted = [t.removeprefix(" ") for t in codec.tokenizer.decode_batch(ids, skip_special_tokens=False)]
+    assert codec.decode(pa.array([None, *ids], pa.list_(pa.int32()))) == ["", *wanted]
+
+
 def test_chat_text_gives_back_every_turn(spark):
     """Made-up turns that hold control strings, escapes and odd roles."""
     sources = {
